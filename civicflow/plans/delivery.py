@@ -117,7 +117,9 @@ WHERE contains(lower(complaint_type), 'elevator') AND closed_date IS NULL GROUP
 
 def open_backlog(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Open category requests per borough after collapsing to latest versions."""
-    return versions.open_backlog(versions.latest_versions(extract(spark, tables_dir)), p.category)
+    used = ["unique_key", "updated_at", "complaint_type", "closed_date", "borough", "created_date"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    return versions.open_backlog(latest, p.category)
 
 
 DUPLICATE_ROWS_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM request_extract),

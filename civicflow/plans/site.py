@@ -210,16 +210,25 @@ class SiteAnalysis:
 
 
 def run_site_analysis(
-    spark: SparkSession, tables_dir: str, out_dir: str, p: Params = DEFAULT, k: int = 10
+    clean_df: DataFrame, history_df: DataFrame, out_dir: str, p: Params = DEFAULT, k: int = 10
 ) -> SiteAnalysis:
     """Pick the site, deliver the heat map and ring, count nearby demand,
-    write the type-by-year matrix as CSV and rank from the copy read back."""
-    pts = points(spark, tables_dir, p)
-    site = find_site(spark, tables_dir, p)
+    write the type-by-year matrix as CSV and rank from the copy read back.
+
+    Fails when there are no points, and when the ranking year has no column.
+    """
+    spark = clean_df.sparkSession
+    pts = geo.geo_points(clean_df, p.borough, p.point_type)
+    row = geo.hotspot(pts, p.digits).first()
+    if row is None:
+        raise geo.NoPoints("no points to analyse")
+    site = Site(row.lat_bin, row.lon_bin, int(row.complaints_in_bin), row.avg_lat, row.avg_lon)
     site_df = table_replace(_site_frame(spark, site), f"{out_dir}/site")
     cells = table_replace(geo.density_cells(pts, p.digits), f"{out_dir}/density_cells")
     ring = table_replace(geo.service_ring(site_df, p.miles), f"{out_dir}/service_ring")
-    matrix = matrix_csv_roundtrip(_matrix(spark, tables_dir, p, site), f"{out_dir}/year_matrix_csv")
+    inside = spatial.within_radius(history_df, site.lat, site.lon, p.miles)
+    counts = trends.year_type_counts(inside, name="requests_in_radius")
+    matrix = matrix_csv_roundtrip(trends.year_matrix(counts, list(p.years)), f"{out_dir}/year_matrix_csv")
     top = trends.top_types_for_year(matrix, p.rank_year, k)
     series = trends.trend_series(top, list(p.years), "requests")
     return SiteAnalysis(site_df, cells, ring, matrix, top, series)
@@ -235,7 +244,7 @@ SELECT complaint_type, year, requests FROM (UNPIVOT top ON {", ".join(f'"{y}"' f
 def site_analysis(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Trends of the top request types near the site, with every step written."""
     out = output_dir(spark, tables_dir, "site_analysis")
-    return run_site_analysis(spark, tables_dir, out, p).trends
+    return run_site_analysis(clean(spark, tables_dir, p), history(spark, tables_dir), out, p).trends
 
 
 def _top_sites(spark: SparkSession, tables_dir: str, p: Params, k: int) -> list:

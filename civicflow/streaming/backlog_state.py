@@ -1,0 +1,40 @@
+"""Per-request state for the open-backlog stream.
+
+Each request keeps its newest version seen: whether its update time is
+known, the time in microseconds, whether it counts as open, and its
+borough. A newer version emits -1 for the borough it stopped counting in
+and +1 for the borough it now counts in; an older or equal one changes
+nothing, whatever order versions arrive in.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def step(key, batches, state: GroupState):
+    """Per request: keep the newest version seen; emit -1 for the borough it
+    stopped counting in and +1 for the borough it now counts in."""
+    best = None
+    for pdf in batches:
+        has = pdf["ts"].notna()
+        order = pd.DataFrame({"has": has, "ts": pdf["ts"].fillna(0)})
+        i = order.sort_values(["has", "ts"], kind="stable").index[-1]
+        cand = (bool(has[i]), int(order["ts"][i]), bool(pdf["is_open"][i]), pdf["borough"][i])
+        if best is None or cand[:2] > best[:2]:
+            best = cand
+    if best is None:
+        return
+    out = []
+    if state.exists:
+        old = state.get
+        if (bool(old[0]), int(old[1])) >= best[:2]:
+            return
+        if old[2]:
+            out.append((old[3], -1))
+    if best[2]:
+        out.append((best[3], 1))
+    state.update((best[0], best[1], best[2], None if pd.isna(best[3]) else best[3]))
+    if out:
+        yield pd.DataFrame(out, columns=["borough", "delta"])
