@@ -78,6 +78,17 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
         raise
 
 
+def read_batches_with_id(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Every batch folder under ``table`` with its ``batch_id``."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(table)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], full)
+        raise
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)

@@ -14,12 +14,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civicflow.functions import contains_ci, haversine_miles, ntz_literal, type_key
 from civicflow.operators.clean import year_bounds
@@ -29,7 +27,6 @@ from civicflow.plans.common import DEFAULT, EXTRACT, PAGES, Params, output_dir
 from civicflow.schema import RAW_NAMES, RAW_SCHEMA
 from civicflow.sources import pages as P
 from civicflow.sources.tables import work_path
-from civicflow.streaming import backlog_state
 from civicflow.streaming.core import (
     as_instant,
     as_wall_clock,
@@ -37,6 +34,7 @@ from civicflow.streaming.core import (
     extract_stream,
     pages_stream,
     read_batches,
+    read_batches_with_id,
     read_or_empty,
     run_available,
 )
@@ -117,32 +115,34 @@ def _bucket(n: int):
     return F.pmod(F.xxhash64("unique_key"), F.lit(n)).cast("int")
 
 
-def merge_latest(batch: DataFrame, table: str, staging: str, buckets: int = _BUCKETS) -> None:
+def merge_latest(batch: DataFrame, table: str, staging: str, buckets: int = _BUCKETS) -> tuple[list[int], DataFrame | None]:
     """Merge a batch into the keyed table at ``table``, latest version winning.
 
     The table is partitioned by a hash bucket of the key; only buckets the
     batch touches are read, merged and rewritten (dynamic partition
     overwrite, through ``staging``). Merging the same batch twice gives the
-    same table, so a replayed batch changes nothing.
+    same table, so a replayed batch changes nothing. Returns the touched
+    buckets and their merged rows.
     """
     spark = batch.sparkSession
     incoming = latest_versions(batch.select(*RAW_NAMES)).withColumn("key_bucket", _bucket(buckets))
     touched = [r.key_bucket for r in incoming.select("key_bucket").distinct().collect()]
     if not touched:
-        return
+        return [], None
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
     existing = read_or_empty(spark, table, schema).where(F.col("key_bucket").isin(touched))
     merged = latest_versions(existing.unionByName(incoming).drop("key_bucket")).withColumn(
         "key_bucket", _bucket(buckets)
     )
     merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     (
-        spark.read.schema(schema).parquet(staging)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("key_bucket")
         .parquet(table)
     )
+    return touched, staged
 
 
 def start_upsert_requests(rows: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -239,9 +239,9 @@ def stream_daily_intake(spark: SparkSession, tables_dir: str, p: Params = DEFAUL
 def hourly_intake(rows: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly requests per type with a lateness bound on creation time.
 
-    A row whose hour window has already closed (the latest creation time
-    seen, minus ``lateness``, is past the window's end) is dropped; each
-    window is written once, when it closes.
+    The watermark trails the latest creation time seen by ``lateness``. A
+    row whose hour window ends before the watermark of the earlier batches
+    is dropped; each window is written once, when the watermark passes it.
     """
     timed = rows.where(F.col("complaint_type").isNotNull() & F.col("created_date").isNotNull()).select(
         as_instant("created_date").alias("event_time"), type_key("complaint_type").alias("type")
@@ -344,52 +344,59 @@ def stream_radius_alerts(spark: SparkSession, tables_dir: str, p: Params = DEFAU
 
 # ---------------------------------------------------------------- open backlog
 
-_BACKLOG_STATE = "has_ts boolean, ts long, is_open boolean, borough string"
-_BACKLOG_OUT = "borough string, delta long"
-
-# The state function runs in Python workers; ship it by value so executors
-# need only pandas, not this package.
-cloudpickle.register_pickle_by_value(backlog_state)
+BUCKET_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("key_bucket", T.IntegerType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("open_requests", T.LongType()),
+    ]
+)
 
 
-def backlog_deltas(rows: DataFrame, category: str = "elevator") -> DataFrame:
-    """Changes to the open count per borough as request versions arrive."""
-    slim = rows.select(
-        "unique_key",
-        F.unix_micros("updated_at").alias("ts"),
-        F.coalesce(contains_ci("complaint_type", category) & F.col("closed_date").isNull(), F.lit(False)).alias("is_open"),
-        "borough",
-    )
-    return slim.groupBy("unique_key").applyInPandasWithState(
-        backlog_state.step, _BACKLOG_OUT, _BACKLOG_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def _latest_snapshot(spark: SparkSession, folder: str, before: int) -> DataFrame:
+    """The newest per-batch snapshot under ``folder`` written before batch ``before``."""
+    if not os.path.isdir(folder) and "://" not in folder:
+        return spark.createDataFrame([], BUCKET_COUNTS_SCHEMA)
+    snaps = read_batches_with_id(spark, folder, BUCKET_COUNTS_SCHEMA).where(F.col("batch_id") < before)
+    last = snaps.agg(F.max("batch_id").alias("b")).first().b
+    if last is None:
+        return spark.createDataFrame([], BUCKET_COUNTS_SCHEMA)
+    return snaps.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def start_open_backlog(rows: DataFrame, out_dir: str, p: Params = DEFAULT, available_now: bool = True) -> StreamingQuery:
-    """Per batch, the summed count changes per borough go to their own folder."""
+    """Keep open category requests per borough current as versions arrive.
+
+    Each batch is merged into the keyed latest-version table (only touched
+    key buckets are rewritten); the open counts of those buckets are then
+    recounted from their merged rows and combined with the previous
+    snapshot's other buckets into this batch's snapshot. Every step is a
+    function of the previous state and the batch, so a replay rewrites the
+    same snapshot.
+    """
+    table, counts = f"{out_dir}/requests", f"{out_dir}/bucket_counts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("borough").agg(F.sum("delta").alias("delta"))
-        sums.write.mode("overwrite").parquet(batch_path(f"{out_dir}/deltas", batch_id))
+        spark = batch.sparkSession
+        touched, merged = merge_latest(batch, table, f"{out_dir}/_staging")
+        if merged is None:
+            return
+        is_open = contains_ci("complaint_type", p.category) & F.col("closed_date").isNull()
+        fresh = merged.where(is_open).groupBy("key_bucket", "borough").agg(
+            F.count(F.lit(1)).alias("open_requests")
+        )
+        kept = _latest_snapshot(spark, counts, batch_id).where(~F.col("key_bucket").isin(touched))
+        kept.unionByName(fresh).write.mode("overwrite").parquet(batch_path(counts, batch_id))
 
-    writer = (
-        backlog_deltas(rows, p.category)
-        .writeStream.outputMode("append")
-        .foreachBatch(per_batch)
-        .option("checkpointLocation", _checkpoint(out_dir))
-    )
+    writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", _checkpoint(out_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def open_backlog_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("borough", T.StringType()), T.StructField("delta", T.LongType())])
-    deltas = read_batches(spark, f"{out_dir}/deltas", schema)
-    return (
-        deltas.groupBy("borough")
-        .agg(F.sum("delta").cast("long").alias("open_requests"))
-        .where(F.col("open_requests") > 0)
-    )
+    """Open requests per borough from the newest snapshot."""
+    snap = _latest_snapshot(spark, f"{out_dir}/bucket_counts", 1 << 62)
+    return snap.groupBy("borough").agg(F.sum("open_requests").cast("long").alias("open_requests"))
 
 
 def stream_open_backlog(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
