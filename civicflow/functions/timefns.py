@@ -35,21 +35,37 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(MICROS_PER_HOUR)
 
 
+# Formatting a zone-less time goes through the session time zone, where a
+# wall-clock time can fall in a daylight-saving gap. Labels are therefore
+# built from the calendar date's parts, which need no zone.
+
+# English month names, January first.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+
+
 def month_name(ts: Column | str) -> Column:
     """Full English month name, such as ``January``."""
-    return F.date_format(col(ts), "MMMM")
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    month = F.month(F.to_date(col(ts)))
+    return F.when(month.isNotNull(), F.element_at(names, month))
 
 
 def year_label(ts: Column | str) -> Column:
     """Four-digit year as text."""
-    return F.date_format(col(ts), "yyyy")
+    return F.lpad(F.year(F.to_date(col(ts))).cast("string"), 4, "0")
 
 
 def year_month_label(ts: Column | str) -> Column:
     """Year and month as ``yyyy-MM`` text."""
-    return F.date_format(col(ts), "yyyy-MM")
+    d = F.to_date(col(ts))
+    return F.concat(
+        F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0")
+    )
 
 
 def quarter_label(ts: Column | str) -> Column:
     """``Q1`` to ``Q4``; NULL stays NULL."""
-    return F.concat(F.lit("Q"), F.quarter(col(ts)).cast("string"))
+    return F.concat(F.lit("Q"), F.quarter(F.to_date(col(ts))).cast("string"))

@@ -63,38 +63,22 @@ def trend_series(matrix: DataFrame, years: list[str], value: str = "requests") -
     )
 
 
-def zero_filled_series(counts: DataFrame, years: list[str], value: str) -> DataFrame:
-    """Long (complaint_type, year, value) for every type with counts and every
-    year in ``years``, 0 where absent. The type list is joined with a literal
-    year list, so the size is types x years."""
-    types = counts.select("complaint_type").distinct()
-    year_list = F.explode(F.array(*[F.lit(y) for y in years])).alias("year")
-    grid = types.select("complaint_type", year_list)
-    filled = grid.join(
-        counts.select("complaint_type", "year", value),
-        [grid.complaint_type.eqNullSafe(counts.complaint_type), grid.year == counts.year],
-        "left",
-    ).select(grid.complaint_type, grid.year, F.coalesce(counts[value], F.lit(0)).cast("long").alias(value))
-    return filled
-
-
-def type_year_growth(series: DataFrame, value: str = "requests") -> DataFrame:
-    """Year-over-year change per type from a zero-filled long series.
-
-    The previous year is found by an equi-join on (type, year - 1), so each
-    type's years are never gathered into one task.
+def type_year_growth(matrix: DataFrame, years: list[str]) -> DataFrame:
+    """Year-over-year change per type, from the type x year matrix.
+
+    One row per type and year after the first: that year's count, the year
+    before, the change and the change in percent to 2 places (NULL when the
+    year before is 0). A projection over the matrix rows; nothing is shuffled.
     """
-    cur = series.select("complaint_type", "year", F.col(value).alias("requests"))
-    prev = series.select(
-        F.col("complaint_type").alias("_t"),
-        (F.col("year").cast("int") + 1).cast("string").alias("_y"),
-        F.col(value).alias("prev_requests"),
-    )
-    joined = cur.join(
-        prev, cur.complaint_type.eqNullSafe(prev._t) & (cur.year == prev._y), "inner"
+    pairs = F.array(
+        *[
+            F.struct(F.lit(cur).alias("year"), F.col(f"`{cur}`").alias("requests"), F.col(f"`{prev}`").alias("prev_requests"))
+            for prev, cur in zip(years, years[1:])
+        ]
     )
+    rows = matrix.select("complaint_type", F.explode(pairs).alias("g")).select("complaint_type", "g.*")
     change = F.col("requests") - F.col("prev_requests")
-    return joined.select(
+    return rows.select(
         "complaint_type",
         "year",
         "requests",
@@ -107,30 +91,27 @@ def type_year_growth(series: DataFrame, value: str = "requests") -> DataFrame:
     )
 
 
-def linear_trend(series: DataFrame, value: str = "requests", next_year: int = 2024) -> DataFrame:
-    """Ordinary least squares ``y = a + b*x`` per type over a long series
-    (x = year as a number), with the projection for ``next_year``.
+def linear_trend_wide(matrix: DataFrame, years: list[str], next_year: int) -> DataFrame:
+    """Ordinary least squares ``y = a + b*x`` per matrix row (x = year, y = the
+    year's count, zeros included) and the projection for ``next_year``.
 
-    Years are shifted by ``next_year`` before summing, which keeps the sums
-    small and the projection equal to the fitted intercept. One aggregate of
-    running totals per type; no group is gathered.
+    The x values are the same for every row, so the fit is a fixed linear
+    combination of the year columns: a projection with no shuffle.
     """
-    x = F.col("year").cast("double") - F.lit(float(next_year))
-    y = F.col(value).cast("double")
-    stats = series.groupBy("complaint_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("mx"),
-        F.avg(y).alias("my"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-    )
-    cov = F.col("sxy") - F.col("n") * F.col("mx") * F.col("my")
-    var = F.col("sxx") - F.col("n") * F.col("mx") * F.col("mx")
-    slope = F.when(var != 0, cov / var)
-    return stats.select(
+    xs = [float(y) - next_year for y in years]
+    mx = sum(xs) / len(xs)
+    sxx = sum((x - mx) ** 2 for x in xs)
+    ys = [F.col(f"`{y}`").cast("double") for y in years]
+    my = sum(ys[1:], ys[0]) / F.lit(float(len(ys)))
+    cov = None
+    for x, y in zip(xs, ys):
+        term = F.lit(x - mx) * y
+        cov = term if cov is None else cov + term
+    slope = cov / F.lit(sxx)
+    return matrix.select(
         "complaint_type",
         slope.alias("slope"),
-        (F.col("my") - slope * F.col("mx")).alias(f"forecast_{next_year}"),
+        (my - slope * F.lit(mx)).alias(f"forecast_{next_year}"),
     )
 
 

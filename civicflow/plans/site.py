@@ -366,15 +366,13 @@ FROM series a JOIN series b
 
 def type_year_growth(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Year-over-year change of nearby demand for each request type."""
-    series = trends.trend_series(_matrix(spark, tables_dir, p), list(p.years), "requests")
-    return trends.type_year_growth(series)
+    return trends.type_year_growth(_matrix(spark, tables_dir, p), list(p.years))
 
 
 def demand_trend_forecast(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Straight-line yearly trend of nearby demand per type and next year's projection."""
-    series = trends.trend_series(_matrix(spark, tables_dir, p), list(p.years), "requests")
     next_year = int(max(p.years)) + 1
-    return trends.linear_trend(series, "requests", next_year)
+    return trends.linear_trend_wide(_matrix(spark, tables_dir, p), list(p.years), next_year)
 
 
 HOTSPOT_BY_BOROUGH_SQL = f"""WITH {clean_rows()},

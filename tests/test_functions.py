@@ -107,3 +107,21 @@ def test_site_link_never_prints_null(spark):
     assert rows[0].q == "40.822139,-73.940240"
     assert rows[0].l == "https://maps.example/?q=40.822139,-73.940240"
     assert rows[1].q is None and rows[1].l is None
+
+
+def test_calendar_labels_do_not_depend_on_session_zone(spark):
+    times = [(dt.datetime(2024, 3, 10, 2, 30),), (dt.datetime(2023, 12, 31, 23, 59, 59),), (dt.datetime(2024, 11, 1, 0, 0),)]
+    df = spark.createDataFrame(times, "t timestamp_ntz")
+    from civicflow.functions import year_month_label
+
+    cols = [month_name("t"), quarter_label("t"), year_label("t"), year_month_label("t")]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ["UTC", "America/New_York", "America/Sao_Paulo", "Pacific/Kiritimati"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.append([tuple(r) for r in df.select(*cols).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert all(s == seen[0] for s in seen)
+    assert seen[0][1] == ("December", "Q4", "2023", "2023-12")
