@@ -7,6 +7,7 @@ from civicflow.functions.geo import (
     degrees_per_mile_lon,
     haversine_miles,
     site_link,
+    to_double,
 )
 from civicflow.functions.rounding import round_half_away, round_half_even, zero_fill
 from civicflow.functions.text import (
@@ -48,6 +49,7 @@ __all__ = [
     "round_half_away",
     "round_half_even",
     "site_link",
+    "to_double",
     "type_key",
     "year_label",
     "year_month_label",

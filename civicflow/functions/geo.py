@@ -13,6 +13,11 @@ EARTH_RADIUS_MILES = 3958.7613
 MILES_PER_DEGREE = 69.0
 
 
+def to_double(c: Column | str) -> Column:
+    """Strict cast of a coordinate to double (under ANSI mode bad text fails)."""
+    return col(c).cast("double")
+
+
 def haversine_miles(
     lat: Column | str,
     lon: Column | str,

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from civicflow.functions import contains_ci, days_between, normalize_names, ntz_literal
 
 
+def select_columns(df: DataFrame, columns: dict[str, Column | str] | list[str]) -> DataFrame:
+    """Project columns, each optionally renamed: ``{"new": expr_or_name}``."""
+    if isinstance(columns, list):
+        return df.select(*columns)
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column by :func:`civicflow.functions.normalize_name`;
     collisions get ``_2``, ``_3``. One projection, no data movement."""

@@ -23,6 +23,26 @@ def _negative():
     return F.col("closed_in_days") < 0
 
 
+def check_timestamps_present(clean: DataFrame) -> DataFrame:
+    """Rows missing a creation or close time."""
+    return clean.agg(F.count_if(_missing()).alias("violations"))
+
+
+def check_closed_after_created(clean: DataFrame) -> DataFrame:
+    """Rows closed strictly before they were created (equal times pass)."""
+    return clean.agg(F.count_if(_closed_before()).alias("violations"))
+
+
+def check_non_negative_duration(clean: DataFrame) -> DataFrame:
+    """Rows with a negative ``closed_in_days``."""
+    return clean.agg(F.count_if(_negative()).alias("violations"))
+
+
+def check_min_rows(clean: DataFrame, n: int = 1) -> DataFrame:
+    """1 when there are fewer than ``n`` rows, else 0."""
+    return clean.agg(F.when(F.count(F.lit(1)) >= n, 0).otherwise(1).cast("long").alias("violations"))
+
+
 def quality_report(clean: DataFrame, min_rows: int = 1) -> DataFrame:
     """Four checks with violation counts and verdicts, from one aggregate."""
     counts = clean.agg(

@@ -71,6 +71,36 @@ def within_radius(
     )
 
 
+def _site_coords(site) -> tuple[float, float]:
+    """(lat, lon) of a literal site or of a one-row DataFrame with ``avg_lat``
+    and ``avg_lon`` (such as a hotspot); only that one row is fetched."""
+    if isinstance(site, DataFrame):
+        rows = site.select("avg_lat", "avg_lon").limit(2).collect()
+        if len(rows) != 1:
+            raise ValueError(f"expected one site row, got {len(rows)}")
+        return float(rows[0].avg_lat), float(rows[0].avg_lon)
+    lat0, lon0 = site
+    return float(lat0), float(lon0)
+
+
+def filter_within_radius(df: DataFrame, site, miles: float = 1.0, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Rows within ``miles`` of ``site`` (a (lat, lon) pair or a one-row
+    DataFrame), equality included, with ``distance_miles``."""
+    lat0, lon0 = _site_coords(site)
+    return within_radius(df, lat0, lon0, miles, lat, lon)
+
+
+def attach_site(df: DataFrame, site, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Every row with the site's coordinates and its distance from them."""
+    lat0, lon0 = _site_coords(site)
+    return df.select(
+        "*",
+        F.lit(lat0).alias("site_lat"),
+        F.lit(lon0).alias("site_lon"),
+        haversine_miles(lat, lon, F.lit(lat0), F.lit(lon0)).alias("distance_miles"),
+    )
+
+
 def _cell_size(miles: float) -> tuple[float, int]:
     """Grid step in degrees (a whole fraction of 360) no smaller than the radius."""
     step = max(math.degrees(miles / EARTH_RADIUS_MILES), 1e-4)

@@ -26,6 +26,16 @@ def year_type_counts(df: DataFrame, name: str = "requests", ts: str = "created_d
     )
 
 
+def radius_counts_by_year(history: DataFrame, site, miles: float = 1.0) -> DataFrame:
+    """History rows within ``miles`` of ``site`` per year and type, ordered by both."""
+    from civicflow.operators.spatial import filter_within_radius
+
+    inside = filter_within_radius(history, site, miles)
+    return year_type_counts(inside, name="requests_in_radius").orderBy(
+        F.asc_nulls_last("year"), F.asc_nulls_last("complaint_type")
+    )
+
+
 def year_matrix(counts: DataFrame, years: list[str], value: str = "requests_in_radius") -> DataFrame:
     """Type x year matrix with one bigint column per year in ``years``, zero-filled.
 

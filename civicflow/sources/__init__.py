@@ -14,6 +14,7 @@ from civicflow.sources.tables import (
     parquet_sink,
     read_table,
     table_replace,
+    table_scan,
     work_path,
 )
 
@@ -31,6 +32,7 @@ __all__ = [
     "read_table",
     "require_delivered",
     "table_replace",
+    "table_scan",
     "type_raw_records",
     "work_path",
 ]

@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name, local (``t``) or catalog-qualified (``cat.db.t``)."""
+    return spark.table(name)
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

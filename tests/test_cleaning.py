@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.operators import quality
@@ -107,3 +108,19 @@ def test_csv_copy_round_trips_hard_text(spark, scratch):
 def test_export_writes_both_copies(spark):
     ranking = jobs.export_and_verify(spark, SF01).collect()
     assert ranking and ranking == sorted(ranking, key=lambda r: (-r.issues, r.complaint_type))
+
+
+def test_single_checks_agree_with_the_report(spark):
+    clean = jobs.clean_requests(spark, SF01)
+    report = {r.check_name: r.violations for r in quality.quality_report(clean).collect()}
+    assert quality.check_timestamps_present(clean).first().violations == report["timestamps_present"]
+    assert quality.check_closed_after_created(clean).first().violations == report["closed_after_created"]
+    assert quality.check_non_negative_duration(clean).first().violations == report["non_negative_duration"]
+    assert quality.check_min_rows(clean, 10**9).first().violations == 1
+
+
+def test_select_columns_projects_and_renames(spark):
+    from civicflow.operators.clean import select_columns
+
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    assert select_columns(df, {"key": "k", "upper_v": F.upper("v")}).collect() == [(1, "A")]

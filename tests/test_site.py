@@ -131,3 +131,17 @@ def test_site_analysis_fails_when_ranking_year_missing(spark, scratch):
     p = Params(rank_year="1999")
     with pytest.raises(trends.MissingYear):
         jobs.run_site_analysis(clean(spark, SF01, p), history(spark, SF01), scratch, p)
+
+
+def test_radius_filter_takes_a_site_frame_or_pair(spark):
+    from civicflow.operators.trends import radius_counts_by_year
+
+    hist = spark.read.parquet(f"{SF01}/request_history.parquet")
+    site_df = jobs.find_hotspot(spark, SF01)
+    r = site_df.first()
+    a = spatial.filter_within_radius(hist, site_df).count()
+    b = spatial.filter_within_radius(hist, (r.avg_lat, r.avg_lon)).count()
+    attached = spatial.attach_site(hist, site_df).where("distance_miles <= 1.0").count()
+    assert a == b == attached == jobs.requests_within_radius(spark, SF01).count()
+    counts = radius_counts_by_year(hist, site_df).collect()
+    assert [tuple(x) for x in counts] == [tuple(x) for x in jobs.radius_year_counts(spark, SF01).collect()]
