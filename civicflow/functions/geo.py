@@ -27,15 +27,16 @@ def haversine_miles(
     """Haversine distance in miles between (lat, lon) and (lat0, lon0), in degrees.
 
     The haversine term is clamped to 1 so antipodes give half the circumference
-    instead of NaN; a NULL coordinate stays NULL (a plain ``least`` would turn
-    it into 1 and invent a distance).
+    instead of NaN. A NULL coordinate gives NULL: ``least`` alone would turn a
+    NULL term into 1 and invent a distance, so the inputs are checked first.
+    Each term appears once, which keeps the generated code small.
     """
     lat, lon, lat0, lon0 = col(lat), col(lon), val(lat0), val(lon0)
     h = F.pow(F.sin(F.radians((lat - lat0) / 2)), 2) + F.cos(F.radians(lat0)) * F.cos(
         F.radians(lat)
     ) * F.pow(F.sin(F.radians((lon - lon0) / 2)), 2)
-    h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
-    return F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(h))
+    present = lat.isNotNull() & lon.isNotNull() & lat0.isNotNull() & lon0.isNotNull()
+    return F.when(present, F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(F.least(h, F.lit(1.0)))))
 
 
 def degrees_per_mile_lat() -> Column:

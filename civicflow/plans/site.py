@@ -254,24 +254,23 @@ def _top_sites(spark: SparkSession, tables_dir: str, p: Params, k: int) -> list:
 
 
 def _site_distances(rows: DataFrame, sites: list, miles: float) -> DataFrame:
-    """Adds ``_near``: the (distance, site_rank) pairs of sites within ``miles``.
+    """Adds ``_r<rank>``, the distance to each site, and ``_d<rank>``, the same
+    but NULL when beyond ``miles``.
 
-    The sites are a short literal list, so this is one projection over the
-    rows; the union of the site boxes is pushed to the scan first.
+    The sites are a short literal list, so this is one codegen'd projection
+    over the rows; the union of the site boxes is pushed to the scan first.
     """
     la, lo = F.col("latitude"), F.col("longitude")
     box = None
     for _, lat0, lon0 in sites:
         term = spatial.box_condition(la, lo, lat0, lon0, miles)
         box = term if box is None else box | term
-    pairs = F.array(
-        *[
-            F.struct(haversine_miles(la, lo, F.lit(lat0), F.lit(lon0)).alias("d"), F.lit(rank).alias("site_rank"))
-            for rank, lat0, lon0 in sites
-        ]
+    kept = rows.where(la.isNotNull() & lo.isNotNull() & box)
+    raw = kept.select(
+        "*", *[haversine_miles(la, lo, F.lit(lat0), F.lit(lon0)).alias(f"_r{rank}") for rank, lat0, lon0 in sites]
     )
-    near = F.filter(pairs, lambda s: s["d"] <= miles)
-    return rows.where(la.isNotNull() & lo.isNotNull() & box).withColumn("_near", near)
+    near = [F.when(F.col(f"_r{r}") <= miles, F.col(f"_r{r}")).alias(f"_d{r}") for r, _, _ in sites]
+    return raw.select("*", *near)
 
 
 _SITES_SQL = f"""WITH {clean_rows()},\n{points_cte()},\n{CELLS_CTE},
@@ -301,9 +300,12 @@ def multi_site_radius_counts(
 
         raise NoPoints("no points to analyse")
     rows = _site_distances(history(spark, tables_dir), sites, p.miles)
-    exploded = rows.select(F.explode("_near").alias("s"), "created_date", "complaint_type")
+    ranks = F.array(*[F.when(F.col(f"_d{r}").isNotNull(), F.lit(r)) for r, _, _ in sites])
+    exploded = rows.select(F.explode(ranks).alias("site_rank"), "created_date", "complaint_type").where(
+        F.col("site_rank").isNotNull()
+    )
     return exploded.groupBy(
-        F.col("s.site_rank").cast("int").alias("site_rank"),
+        F.col("site_rank").cast("int").alias("site_rank"),
         year_label("created_date").alias("year"),
         "complaint_type",
     ).agg(F.count(F.lit(1)).alias("requests_in_radius"))
@@ -325,9 +327,16 @@ def nearest_site_assignment(
 
         raise NoPoints("no points to analyse")
     rows = _site_distances(history(spark, tables_dir), sites, p.miles)
-    nearest = rows.where(F.size("_near") > 0).select(
-        F.array_min("_near")["site_rank"].cast("int").alias("site_rank"), "complaint_type"
-    )
+    # The nearest site overall is inside the radius exactly when the smallest
+    # distance is; filtering on that keeps the pushed-down filter small.
+    raw = [F.col(f"_r{r}") for r, _, _ in sites]
+    rows = rows.withColumn("_closest", F.least(*raw) if len(raw) > 1 else raw[0])
+    rows = rows.where(F.col("_closest") <= p.miles)
+    rank = None
+    for (r, _, _), c in zip(sites, raw):
+        hit = c == F.col("_closest")
+        rank = F.when(hit, F.lit(r)) if rank is None else rank.when(hit, F.lit(r))
+    nearest = rows.select(rank.cast("int").alias("site_rank"), "complaint_type")
     return nearest.groupBy("site_rank", "complaint_type").agg(F.count(F.lit(1)).alias("requests"))
 
 
