@@ -54,7 +54,7 @@ def _seed_centres(pos: DataFrame, k: int, seed: int) -> list[tuple[float, float]
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pos)
-    model = KMeans(k=k, seed=seed, weightCol="w", maxIter=50, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, weightCol="w", maxIter=30, tol=1e-10).fit(vec)
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,16 +126,28 @@ def merge_latest(batch: DataFrame, table: str, staging: str, buckets: int = _BUC
     buckets and their merged rows.
     """
     spark = batch.sparkSession
-    incoming = latest_versions(batch.select(*RAW_NAMES)).withColumn("key_bucket", _bucket(buckets))
-    touched = [r.key_bucket for r in incoming.select("key_bucket").distinct().collect()]
-    if not touched:
-        return [], None
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
-    existing = read_or_empty(spark, table, schema).where(F.col("key_bucket").isin(touched))
-    merged = latest_versions(existing.unionByName(incoming).drop("key_bucket")).withColumn(
-        "key_bucket", _bucket(buckets)
+    incoming = (
+        latest_versions(batch.select(*RAW_NAMES))
+        .withColumn("key_bucket", _bucket(buckets))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+    try:
+        touched = [r.key_bucket for r in incoming.select("key_bucket").distinct().collect()]
+        if not touched:
+            return [], None
+        existing = read_or_empty(spark, table, schema).where(F.col("key_bucket").isin(touched))
+        if existing.isEmpty():
+            incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "key_bucket"
+            ).parquet(table)
+            return touched, spark.read.schema(schema).parquet(table).where(F.col("key_bucket").isin(touched))
+        merged = latest_versions(existing.unionByName(incoming).drop("key_bucket")).withColumn(
+            "key_bucket", _bucket(buckets)
+        )
+        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+    finally:
+        incoming.unpersist()
     staged = spark.read.schema(schema).parquet(staging)
     (
         staged.write.mode("overwrite")
