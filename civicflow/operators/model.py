@@ -51,8 +51,9 @@ def close_time_pipeline(reg: float = 1e-3) -> Pipeline:
     """
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep"),
-            StringIndexer(inputCol="borough_key", outputCol="borough_ix", handleInvalid="keep"),
+            StringIndexer(
+                inputCols=["type", "borough_key"], outputCols=["type_ix", "borough_ix"], handleInvalid="keep"
+            ),
             OneHotEncoder(
                 inputCols=CATEGORICAL, outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
             ),

@@ -60,3 +60,19 @@ def open_backlog(latest: DataFrame, category: str = "elevator") -> DataFrame:
             F.min("created_date").alias("oldest_open_created"),
         )
     )
+
+
+def status_mismatches(latest: DataFrame) -> DataFrame:
+    """Count rows whose status and close date disagree, per kind and status."""
+    closed_text = F.upper(F.trim("status")) == "CLOSED"
+    has_close = F.col("closed_date").isNotNull()
+    kind = (
+        F.when(F.coalesce(closed_text, F.lit(False)) & ~has_close, F.lit("closed_status_without_close_date"))
+        .when(~F.coalesce(closed_text, F.lit(False)) & has_close, F.lit("close_date_without_closed_status"))
+    )
+    return (
+        latest.select(kind.alias("mismatch"), "status")
+        .where(F.col("mismatch").isNotNull())
+        .groupBy("mismatch", "status")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )

@@ -134,3 +134,25 @@ SELECT (SELECT COUNT(*) FROM request_extract) AS total_rows,
 def duplicate_rows_report(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Repeated rows and repeated request numbers in the raw extract."""
     return versions.duplicate_rows_report(extract(spark, tables_dir))
+
+
+STATUS_MISMATCH_REPORT_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+tagged AS (
+    SELECT status, CASE
+        WHEN upper(trim(status)) = 'CLOSED' AND closed_date IS NULL THEN 'closed_status_without_close_date'
+        WHEN upper(trim(status)) IS DISTINCT FROM 'CLOSED' AND closed_date IS NOT NULL THEN 'close_date_without_closed_status'
+    END AS mismatch
+    FROM latest
+)
+SELECT mismatch, status, COUNT(*) AS requests FROM tagged WHERE mismatch IS NOT NULL GROUP BY 1, 2"""
+
+
+def status_mismatch_report(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Latest request versions whose status text disagrees with the close date.
+
+    A 'Closed' status (any case or padding) without a close date, or a close
+    date under any other status, per status as entered.
+    """
+    used = ["unique_key", "updated_at", "status", "closed_date"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    return versions.status_mismatches(latest)

@@ -267,3 +267,23 @@ def citywide_year_counts(spark: SparkSession, tables_dir: str, p: Params = DEFAU
     from civicflow.operators.trends import year_type_counts
 
     return year_type_counts(history(spark, tables_dir))
+
+
+WEEKLY_INTAKE_SEASONALITY_SQL = """SELECT CAST(weekofyear(created_date) AS INTEGER) AS iso_week, lower(trim(complaint_type)) AS type,
+       COUNT(*) AS requests, COUNT(DISTINCT year(created_date)) AS years
+FROM request_history WHERE complaint_type IS NOT NULL GROUP BY 1, 2"""
+
+
+def weekly_intake_seasonality(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """History requests per ISO week of the year and type, pooled over years,
+    with the number of years that had any; the seasonal shape of demand."""
+    rows = history(spark, tables_dir).where(F.col("complaint_type").isNotNull())
+    week_rows = rows.select(
+        F.weekofyear(F.to_date("created_date")).alias("iso_week"),
+        type_key("complaint_type").alias("type"),
+        F.year(F.to_date("created_date")).alias("y"),
+    )
+    per_year = week_rows.groupBy("iso_week", "type", "y").agg(F.count(F.lit(1)).alias("n"))
+    return per_year.groupBy(F.col("iso_week").cast("int").alias("iso_week"), "type").agg(
+        F.sum("n").cast("long").alias("requests"), F.count(F.lit(1)).alias("years")
+    )

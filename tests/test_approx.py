@@ -58,3 +58,27 @@ def test_heavy_hitters_include_and_exclude_by_share(spark):
             assert (y, t) not in got
         if (y, t) in got:
             assert abs(got[(y, t)] - n) <= 0.005 * totals[y]
+
+
+def test_agency_close_times_within_rank_bound(spark):
+    got = {(r.agency, r.type): r for r in approx.close_time_by_agency(spark, SF01).collect()}
+    rows = _duck(
+        "SELECT agency, lower(trim(complaint_type)), CAST(datediff('day', created_date, closed_date) AS INTEGER) "
+        "FROM request_extract WHERE created_date >= TIMESTAMP '2024-01-01' AND created_date < TIMESTAMP '2025-01-01' "
+        "AND complaint_type IS NOT NULL"
+    )
+    groups = {}
+    for a, t, d in rows:
+        groups.setdefault((a, t), []).append(d)
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        closed = sorted(v for v in vals if v is not None)
+        r = got[key]
+        assert (r.requests, r.closed_requests) == (len(vals), len(closed))
+        if not closed:
+            assert r.p50_days is None
+            continue
+        n = len(closed)
+        target = math.ceil(0.5 * n)
+        ranks = [i + 1 for i, x in enumerate(closed) if x == r.p50_days]
+        assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1

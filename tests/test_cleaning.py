@@ -124,3 +124,14 @@ def test_select_columns_projects_and_renames(spark):
 
     df = spark.createDataFrame([(1, "a")], "k bigint, v string")
     assert select_columns(df, {"key": "k", "upper_v": F.upper("v")}).collect() == [(1, "A")]
+
+
+def test_closed_window_keeps_both_bounds(spark):
+    from civicflow.operators.clean import filter_time_between
+
+    lo, hi = dt.datetime(2024, 1, 1, 9, 42, 31), dt.datetime(2024, 12, 31, 9, 42, 31)
+    df = spark.createDataFrame(
+        [(1, lo), (2, hi), (3, lo - dt.timedelta(microseconds=1)), (4, hi + dt.timedelta(microseconds=1))],
+        "k bigint, t timestamp_ntz",
+    )
+    assert sorted(r.k for r in filter_time_between(df, "t", lo, hi).collect()) == [1, 2]

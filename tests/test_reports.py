@@ -74,3 +74,15 @@ def test_describe_columns_lists_clean_table(spark):
 def test_counts_sum_to_table(spark):
     total = sum(r.requests for r in jobs.citywide_year_counts(spark, SF01).collect())
     assert total == spark.read.parquet(f"{SF01}/request_history.parquet").count()
+
+
+def test_published_month_and_quarter_shares(spark):
+    july = dt.datetime(2024, 7, 15)
+    other = dt.datetime(2024, 2, 15)
+    rows = [(i, july, None, "A") for i in range(2431)] + [(i, other, None, "A") for i in range(22507 - 2431)]
+    months = {r.month: r.pct_complaints for r in reports.share_by_month(_requests(spark, rows)).collect()}
+    assert months["July"] == 10.8
+    q3 = dt.datetime(2024, 8, 1)
+    rows = [(i, q3, None, "A") for i in range(6514)] + [(i, other, None, "A") for i in range(22507 - 6514)]
+    quarters = {r.quarter_name: r.pct_complaints for r in reports.share_by_quarter(_requests(spark, rows)).collect()}
+    assert quarters["Q3"] == 28.94
