@@ -108,8 +108,10 @@ def density_matrix(cells: DataFrame) -> DataFrame:
     """Zero-filled long grid over observed bins: every (lat_bin, lon_bin)
     pair of the observed axes, with 0 where no point falls.
 
-    The grid is the product of the two axes, so its size is the grid the
-    heat map draws; the observed cells are joined onto it by key.
+    Every pair of the two axes is a cell of the requested grid, so the axes
+    are crossed on purpose; each axis holds distinct bins of one coordinate,
+    bounded by the area covered (not by the row count). The observed cells
+    are then joined onto the grid by key.
     """
     lat_axis = cells.select("lat_bin").distinct()
     lon_axis = cells.select("lon_bin").distinct()

@@ -60,6 +60,7 @@ def with_share(
         totals = counts.groupBy(*within).agg(F.sum(count_col).alias("_total"))
         joined = counts.join(totals, within)
     else:
+        # A global aggregate is exactly one row, so broadcasting it is safe.
         totals = counts.agg(F.sum(count_col).alias("_total"))
         joined = counts.crossJoin(F.broadcast(totals))
     return joined.withColumn(

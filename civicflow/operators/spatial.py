@@ -24,22 +24,23 @@ from civicflow.functions import EARTH_RADIUS_MILES, haversine_miles
 BOX_MARGIN_DEG = 1e-6
 
 
-def radius_box(lat0: float, lon0: float, miles: float) -> tuple[float, float, float | None]:
-    """Half-sizes of the box around (lat0, lon0) holding every point within
-    ``miles``: (dlat, dlon) in degrees, dlon None when the circle reaches a pole."""
+def radius_box(lat0: float, miles: float) -> tuple[float, float | None]:
+    """Half-sizes in degrees of the box around a site at latitude ``lat0``
+    that holds every point within ``miles``: (dlat, dlon), with dlon None
+    when the circle reaches a pole and every longitude qualifies."""
     a = miles / EARTH_RADIUS_MILES
     dlat = math.degrees(a) + BOX_MARGIN_DEG
     if a >= math.pi / 2 or abs(lat0) + math.degrees(a) >= 90.0:
-        return lat0, dlat, None
+        return dlat, None
     s = math.sin(a) / math.cos(math.radians(lat0))
     if s >= 1.0:
-        return lat0, dlat, None
-    return lat0, dlat, math.degrees(math.asin(s)) + BOX_MARGIN_DEG
+        return dlat, None
+    return dlat, math.degrees(math.asin(s)) + BOX_MARGIN_DEG
 
 
 def box_condition(lat: Column, lon: Column, lat0: float, lon0: float, miles: float) -> Column:
     """A literal bounding-box predicate, wrapping across the antimeridian."""
-    _, dlat, dlon = radius_box(lat0, lon0, miles)
+    dlat, dlon = radius_box(lat0, miles)
     cond = lat.between(lat0 - dlat, lat0 + dlat)
     if dlon is None:
         return cond

@@ -10,7 +10,7 @@ from civicflow.operators import quality, reports
 from civicflow.operators.clean import clean_all_requests, clean_requests as _clean
 from civicflow.plans.common import DEFAULT, Params, clean, extract, output_dir
 from civicflow.plans.sqlparts import clean_rows
-from civicflow.sources.csv_io import csv_scan, csv_sink
+from civicflow.sources.csv_io import csv_sink
 from civicflow.sources.tables import parquet_scan, parquet_sink, table_replace
 
 _CLEAN = clean_rows()
@@ -112,7 +112,3 @@ def export_and_verify(spark: SparkSession, tables_dir: str, p: Params = DEFAULT)
     out = output_dir(spark, tables_dir, "export_and_verify")
     return export_clean(clean(spark, tables_dir, p), out)
 
-
-def read_csv_copy(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The CSV copy written by :func:`export_clean`, typed by ``schema``."""
-    return csv_scan(spark, f"{out_dir}/csv", schema=schema)

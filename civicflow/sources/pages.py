@@ -8,8 +8,6 @@ quotes and quoted line breaks, and splits the work by file.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,13 +108,6 @@ def parse_landed_pages(
     return records.select(F.col("page_id").cast("long").alias("page_id"), *renamed)
 
 
-def empty_text_records(spark: SparkSession) -> DataFrame:
-    fields = [T.StructField("page_id", T.LongType(), True)] + [
-        T.StructField(n, T.StringType(), True) for n, _ in RAW_COLUMNS
-    ]
-    return spark.createDataFrame([], T.StructType(fields))
-
-
 def type_raw_records(text: DataFrame) -> DataFrame:
     """Type text records to the raw extract schema.
 
@@ -133,6 +124,3 @@ def type_raw_records(text: DataFrame) -> DataFrame:
             cols.append(c.cast(dtype).alias(name))
     return text.select(*cols)
 
-
-def landed_path(base: str, name: str) -> str:
-    return os.path.join(base, name)

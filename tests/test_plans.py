@@ -6,7 +6,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicflow.operators import spatial
 from civicflow.plans import cleaning, delivery, reports, site

@@ -11,9 +11,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
-from civicflow.operators.versions import latest_versions
 from civicflow.plans import delivery, reports
 from civicflow.schema import RAW_SCHEMA
 from civicflow.streaming import core, jobs
