@@ -76,3 +76,48 @@ def status_mismatches(latest: DataFrame) -> DataFrame:
         .groupBy("mismatch", "status")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
+
+
+def repeat_requests(latest: DataFrame, window_days: int = 30) -> DataFrame:
+    """Flags requests opened within ``window_days`` after another request of the
+    same building (``bbl``) and type was closed, strictly before this one opened.
+
+    Only closes at or after their own creation count, so a request never
+    repeats itself. It is an as-of lookup, "latest earlier close per building
+    and type", done as a scan over events rather than a self-join, so no
+    pairs are formed even for the building that holds most requests:
+
+    * each close and each creation is an event keyed by (bbl, type, day);
+    * within a day, a running maximum gives the latest close before each
+      creation (creations sort before closes at the same instant);
+    * across days, the latest close of all earlier days comes from a running
+      maximum over one row per (bbl, type, day).
+
+    No task sorts more than one building-day of events.
+    """
+    from civicflow.functions import type_key
+    from pyspark.sql import Window
+
+    base = latest.where(F.col("bbl").isNotNull() & F.col("complaint_type").isNotNull()).select(
+        "unique_key", "bbl", type_key("complaint_type").alias("type"), "created_date", "closed_date"
+    )
+    closes = base.where(F.col("closed_date") >= F.col("created_date")).select(
+        "bbl", "type", F.col("closed_date").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("unique_key")
+    )
+    opens = base.select("bbl", "type", F.col("created_date").alias("t"), F.lit(0).alias("kind"), "unique_key")
+    events = closes.unionByName(opens).withColumn("day", F.to_date("t"))
+    close_t = F.when(F.col("kind") == 1, F.col("t"))
+
+    in_day = Window.partitionBy("bbl", "type", "day").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = events.withColumn("_before_in_day", F.max(close_t).over(in_day))
+
+    day_last = events.groupBy("bbl", "type", "day").agg(F.max(close_t).alias("_day_last"))
+    earlier = Window.partitionBy("bbl", "type").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = day_last.withColumn("_before_day", F.max("_day_last").over(earlier)).drop("_day_last")
+
+    creations = scanned.where(F.col("kind") == 0).join(carry, ["bbl", "type", "day"])
+    last_close = F.greatest("_before_in_day", "_before_day")
+    is_repeat = F.coalesce(
+        last_close >= F.col("t") - F.expr(f"INTERVAL {int(window_days)} DAYS"), F.lit(False)
+    )
+    return creations.select("unique_key", "bbl", "type", F.col("t").alias("created_date"), is_repeat.alias("is_repeat"))

@@ -9,6 +9,7 @@ from civicflow.functions import equals_ci
 from civicflow.operators import ordering, versions
 from civicflow.operators.clean import filter_time_between
 from civicflow.plans.common import DEFAULT, Params, extract, output_dir, pages
+from civicflow.plans.sqlparts import r2
 from civicflow.schema import RAW_NAMES
 from civicflow.sources import pages as P
 from civicflow.sources.tables import table_replace, work_path
@@ -156,3 +157,33 @@ def status_mismatch_report(spark: SparkSession, tables_dir: str, p: Params = DEF
     used = ["unique_key", "updated_at", "status", "closed_date"]
     latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
     return versions.status_mismatches(latest)
+
+
+REPEAT_REQUESTS_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+base AS (SELECT unique_key, bbl, lower(trim(complaint_type)) AS type, created_date, closed_date FROM latest
+         WHERE bbl IS NOT NULL AND complaint_type IS NOT NULL),
+flagged AS (
+    SELECT r.type, EXISTS (
+        SELECT 1 FROM base c WHERE c.bbl = r.bbl AND c.type = r.type AND c.closed_date >= c.created_date
+          AND c.closed_date < r.created_date AND c.closed_date >= r.created_date - INTERVAL 30 DAY
+    ) AS is_repeat
+    FROM base r
+)
+SELECT type, COUNT(*) AS requests, COUNT(*) FILTER (WHERE is_repeat) AS repeat_requests,
+       {r2("CAST(COUNT(*) FILTER (WHERE is_repeat) AS DOUBLE) * 100 / CAST(COUNT(*) AS DOUBLE)")} AS repeat_pct
+FROM flagged GROUP BY type"""
+
+
+def repeat_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, window_days: int = 30) -> DataFrame:
+    """Per request type: requests with a building, how many were opened within
+    ``window_days`` after another request of the same building and type
+    closed, and their share; a sign of problems fixed only for a while."""
+    used = ["unique_key", "updated_at", "bbl", "complaint_type", "created_date", "closed_date"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    flagged = versions.repeat_requests(latest, window_days)
+    from civicflow.functions import round_half_away
+
+    return flagged.groupBy("type").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("is_repeat").alias("repeat_requests"),
+    ).withColumn("repeat_pct", round_half_away(F.col("repeat_requests") * 100 / F.col("requests"), 2))

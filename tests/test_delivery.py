@@ -133,3 +133,22 @@ def test_merge_is_idempotent_and_keeps_every_key(spark):
     keys_pages = {r.unique_key for r in jobs.ingest_extract(spark, SF01).select("unique_key").collect()}
     assert {r.unique_key for r in merged.select("unique_key").collect()} == keys_extract | keys_pages
     assert merged.count() == len(keys_extract | keys_pages)
+
+
+def test_repeat_requests_window_edges(spark):
+    t = dt.datetime
+    rows = [
+        # key, updated, bbl, type, created, closed
+        (1, None, "1000010001", "Elevator", t(2024, 1, 1), t(2024, 1, 5)),
+        (2, None, "1000010001", "ELEVATOR ", t(2024, 2, 4), None),          # exactly 30 days after key 1 closed
+        (3, None, "1000010001", "Elevator", t(2024, 2, 4, 0, 0, 0, 1), None),  # 30 days and 1 microsecond
+        (4, None, "1000010002", "Elevator", t(2024, 1, 6), None),           # other building
+        (5, None, "1000010003", "Heat", t(2024, 3, 1), t(2024, 3, 1)),      # closes the instant it opens
+        (6, None, "1000010003", "Heat", t(2024, 3, 1), None),              # opened at that same instant
+        (7, None, "1000010003", "Heat", t(2024, 3, 2), None),
+    ]
+    df = spark.createDataFrame(
+        rows, "unique_key bigint, updated_at timestamp, bbl string, complaint_type string, created_date timestamp_ntz, closed_date timestamp_ntz"
+    )
+    flags = {r.unique_key: r.is_repeat for r in versions.repeat_requests(df).collect()}
+    assert flags == {1: False, 2: True, 3: False, 4: False, 5: False, 6: False, 7: True}
