@@ -1,14 +1,16 @@
 """Choosing service sites: k-means hubs, greedy radius cover, dense regions.
 
 All three are iterative. Each round is a distributed job over
-pre-aggregated positions or cells, only a bounded handful of rows (k
-centres, one chosen site, a changed-label count) reaches the driver, and
-the working set is checkpointed to the shared folder so a lost executor
-costs one round, not the whole lineage.
+pre-aggregated positions or cells, and only a bounded handful of rows (k
+centres, one chosen site, a changed-label count) reaches the driver.
+Inputs reused by every round are persisted; state that each round derives
+from the last is checkpointed to the shared folder, so its lineage stays
+one round long and a lost executor costs one round, not the whole history.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _reused(df: DataFrame) -> DataFrame:
+    """Keep an input that every round reads; recomputed from lineage if lost."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def weighted_positions(points: DataFrame) -> DataFrame:
     """Distinct (lat, lon) positions with their multiplicity ``w``."""
     return points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
@@ -67,9 +74,10 @@ def kmeans_fixed_point(
     nearest to it (ties to the lower hub). Fewer than k centres only when
     there are fewer distinct positions. Hubs are numbered 1..k by lat, then lon.
     """
-    pos = _checkpoint(weighted_positions(points))
+    pos = _reused(weighted_positions(points))
     distinct = pos.count()
     if distinct == 0:
+        pos.unpersist()
         from civicflow.operators.geo import NoPoints
 
         raise NoPoints("no points to cluster")
@@ -108,6 +116,7 @@ def kmeans_fixed_point(
     hub_of = {old: n + 1 for n, old in enumerate(order)}
     idx, _ = _nearest(centres)
     counts = {r.i: r.n for r in pos.groupBy(idx.alias("i")).agg(F.sum("w").alias("n")).collect()}
+    pos.unpersist()
     rows = [(hub_of[i], centres[i][0], centres[i][1], int(counts.get(i, 0))) for i in range(k)]
     spark = points.sparkSession
     return spark.createDataFrame(sorted(rows), "hub int, lat double, lon double, points bigint")
@@ -127,7 +136,7 @@ def greedy_cover(points: DataFrame, cells: DataFrame, k: int = 5, miles: float =
     """
     spark = points.sparkSession
     pos = weighted_positions(points).withColumn("pos_id", F.monotonically_increasing_id())
-    pos = _checkpoint(pos)
+    pos = _checkpoint(pos)  # ids must not change if a partition is recomputed
     cands = cells.select("lat_bin", "lon_bin", F.col("avg_lat").alias("site_lat"), F.col("avg_lon").alias("site_lon"))
     pairs = radius_join(pos, cands, miles, lat="lat", lon="lon").select("lat_bin", "lon_bin", "pos_id", "w")
     pairs = _checkpoint(pairs)
@@ -183,7 +192,7 @@ def dense_regions(cells: DataFrame, min_points: int = 3, digits: int = 3) -> Dat
         "id", (F.col("i") + F.col("o.di")).alias("ni"), (F.col("j") + F.col("o.dj")).alias("nj")
     )
     nodes = dense.select(F.col("i").alias("ni"), F.col("j").alias("nj"), F.col("id").alias("nbr"))
-    edges = _checkpoint(probes.join(nodes, ["ni", "nj"]).select("id", "nbr"))
+    edges = _reused(probes.join(nodes, ["ni", "nj"]).select("id", "nbr"))
     labels = _checkpoint(dense.select("id", F.col("id").alias("label")))
     while True:
         spread = (
@@ -207,6 +216,7 @@ def dense_regions(cells: DataFrame, min_points: int = 3, digits: int = 3) -> Dat
         labels = jumped
         if changed == 0:
             break
+    edges.unpersist()
     tagged = dense.join(labels, "id")
     regions = tagged.groupBy("label").agg(
         F.min(F.struct("lat_bin", "lon_bin")).alias("first"),
