@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -121,3 +121,25 @@ def repeat_requests(latest: DataFrame, window_days: int = 30) -> DataFrame:
         last_close >= F.col("t") - F.expr(f"INTERVAL {int(window_days)} DAYS"), F.lit(False)
     )
     return creations.select("unique_key", "bbl", "type", F.col("t").alias("created_date"), is_repeat.alias("is_repeat"))
+
+
+# Age buckets of open requests, in days since creation: (label, lowest age).
+AGE_BUCKETS = [("0-7", 0), ("8-30", 8), ("31-90", 31), ("over 90", 91)]
+
+
+def backlog_aging(latest: DataFrame, as_of: Column) -> DataFrame:
+    """Open requests (no close date) per agency and age bucket at ``as_of``.
+
+    Age is whole calendar days from creation to ``as_of``; requests created
+    after ``as_of`` are not yet part of the backlog.
+    """
+    age = F.datediff(F.to_date(as_of), F.to_date("created_date"))
+    bucket = None
+    for label, low in reversed(AGE_BUCKETS):  # oldest first: each age takes its highest bucket
+        bucket = F.when(age >= low, F.lit(label)) if bucket is None else bucket.when(age >= low, F.lit(label))
+    return (
+        latest.where(F.col("closed_date").isNull() & (age >= 0))
+        .select("agency", bucket.alias("age_bucket"))
+        .groupBy("agency", "age_bucket")
+        .agg(F.count(F.lit(1)).alias("open_requests"))
+    )

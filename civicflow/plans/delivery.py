@@ -187,3 +187,24 @@ def repeat_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, w
         F.count(F.lit(1)).alias("requests"),
         F.count_if("is_repeat").alias("repeat_requests"),
     ).withColumn("repeat_pct", round_half_away(F.col("repeat_requests") * 100 / F.col("requests"), 2))
+
+
+AGENCY_BACKLOG_AGING_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+cut AS (SELECT CAST(max(updated_at) AT TIME ZONE 'UTC' AS DATE) AS d FROM request_extract),
+aged AS (SELECT agency, datediff('day', CAST(created_date AS DATE), cut.d) AS age FROM latest, cut
+         WHERE closed_date IS NULL)
+SELECT agency, CASE WHEN age >= 91 THEN 'over 90' WHEN age >= 31 THEN '31-90' WHEN age >= 8 THEN '8-30' ELSE '0-7' END AS age_bucket,
+       COUNT(*) AS open_requests
+FROM aged WHERE age >= 0 GROUP BY 1, 2"""
+
+
+def agency_backlog_aging(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Open requests per agency by age (0-7, 8-30, 31-90, over 90 days) at the
+    extract's cut-off, the latest record change it holds (as a UTC date)."""
+    raw = extract(spark, tables_dir)
+    used = ["unique_key", "updated_at", "agency", "created_date", "closed_date"]
+    latest = versions.latest_versions(raw.select(*used))
+    utc_day = F.floor(F.unix_micros(F.max("updated_at")) / F.lit(86_400_000_000)).cast("int")
+    cut = raw.agg(F.date_from_unix_date(utc_day).alias("_cut"))
+    # The cut-off is a one-row aggregate, so broadcasting it is safe.
+    return versions.backlog_aging(latest.crossJoin(F.broadcast(cut)), F.col("_cut"))

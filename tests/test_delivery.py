@@ -152,3 +152,15 @@ def test_repeat_requests_window_edges(spark):
     )
     flags = {r.unique_key: r.is_repeat for r in versions.repeat_requests(df).collect()}
     assert flags == {1: False, 2: True, 3: False, 4: False, 5: False, 6: False, 7: True}
+
+
+def test_backlog_age_buckets(spark):
+    from pyspark.sql import functions as F
+
+    cut = dt.date(2024, 12, 31)
+    ages = [0, 7, 8, 30, 31, 90, 91, -1]
+    rows = [(i, "HUO", dt.datetime.combine(cut - dt.timedelta(days=a), dt.time(12)), None) for i, a in enumerate(ages)]
+    rows.append((99, "HUO", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)))
+    df = spark.createDataFrame(rows, "unique_key bigint, agency string, created_date timestamp_ntz, closed_date timestamp_ntz")
+    got = {r.age_bucket: r.open_requests for r in versions.backlog_aging(df, F.lit(cut)).collect()}
+    assert got == {"0-7": 2, "8-30": 2, "31-90": 2, "over 90": 1}
