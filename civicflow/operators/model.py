@@ -25,9 +25,9 @@ def _label(c):
     return F.coalesce(F.nullif(c, F.lit("")), F.lit("(none)"))
 
 
-def close_time_examples(latest: DataFrame) -> DataFrame:
-    """Feature rows and the label ``days`` from the latest request versions."""
-    return latest.where(F.col("complaint_type").isNotNull() & F.col("closed_date").isNotNull()).select(
+def _features(rows: DataFrame) -> list:
+    """Type, borough, month, weekday, hour and whether a position is known."""
+    return [
         "unique_key",
         "created_date",
         _label(type_key("complaint_type")).alias("type"),
@@ -35,11 +35,24 @@ def close_time_examples(latest: DataFrame) -> DataFrame:
         F.month("created_date").cast("double").alias("month_ix"),
         F.dayofweek("created_date").cast("double").alias("weekday_ix"),
         F.hour("created_date").cast("double").alias("hour"),
-        F.coalesce("latitude", F.lit(0.0)).alias("lat"),
-        F.coalesce("longitude", F.lit(0.0)).alias("lon"),
         F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), 1.0).otherwise(0.0).alias("has_position"),
-        days_between("created_date", "closed_date").cast("double").alias("days"),
-    ).where(F.col("days") >= 0).withColumn("log_days", F.log1p("days"))
+    ]
+
+
+def open_request_features(latest: DataFrame) -> DataFrame:
+    """Feature rows of requests still open (no close date), to be forecast."""
+    return latest.where(F.col("complaint_type").isNotNull() & F.col("closed_date").isNull()).select(*_features(latest))
+
+
+def close_time_examples(latest: DataFrame) -> DataFrame:
+    """Feature rows and the label ``days`` from the latest request versions."""
+    closed = latest.where(F.col("complaint_type").isNotNull() & F.col("closed_date").isNotNull())
+    days = days_between("created_date", "closed_date").cast("double").alias("days")
+    return (
+        closed.select(*_features(closed), days)
+        .where(F.col("days") >= 0)
+        .withColumn("log_days", F.log1p("days"))
+    )
 
 
 def close_time_pipeline(reg: float = 1e-3) -> Pipeline:
