@@ -143,3 +143,31 @@ def backlog_aging(latest: DataFrame, as_of: Column) -> DataFrame:
         .groupBy("agency", "age_bucket")
         .agg(F.count(F.lit(1)).alias("open_requests"))
     )
+
+
+def due_date_breaches(latest: DataFrame) -> DataFrame:
+    """Per agency and request type: closed requests with a due date, how many
+    closed after it, their share, and their mean overrun in calendar days."""
+    from civicflow.functions import days_between, round_half_away, type_key
+
+    rows = latest.where(
+        F.col("closed_date").isNotNull() & F.col("due_date").isNotNull() & F.col("complaint_type").isNotNull()
+    ).select(
+        "agency",
+        type_key("complaint_type").alias("type"),
+        (F.col("closed_date") > F.col("due_date")).alias("_late"),
+        days_between("due_date", "closed_date").alias("_overrun"),
+    )
+    grouped = rows.groupBy("agency", "type").agg(
+        F.count(F.lit(1)).alias("closed_with_due"),
+        F.count_if("_late").alias("breaches"),
+        F.avg(F.when(F.col("_late"), F.col("_overrun"))).alias("_mean_overrun"),
+    )
+    return grouped.select(
+        "agency",
+        "type",
+        "closed_with_due",
+        "breaches",
+        round_half_away(F.col("breaches") * 100 / F.col("closed_with_due"), 2).alias("breach_pct"),
+        round_half_away("_mean_overrun", 2).alias("avg_overrun_days"),
+    )

@@ -208,3 +208,20 @@ def agency_backlog_aging(spark: SparkSession, tables_dir: str, p: Params = DEFAU
     cut = raw.agg(F.date_from_unix_date(utc_day).alias("_cut"))
     # The cut-off is a one-row aggregate, so broadcasting it is safe.
     return versions.backlog_aging(latest.crossJoin(F.broadcast(cut)), F.col("_cut"))
+
+
+CLOSE_TIME_SLA_BREACHES_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+rows AS (SELECT agency, lower(trim(complaint_type)) AS type, closed_date > due_date AS late,
+                datediff('day', due_date, closed_date) AS overrun
+         FROM latest WHERE closed_date IS NOT NULL AND due_date IS NOT NULL AND complaint_type IS NOT NULL)
+SELECT agency, type, COUNT(*) AS closed_with_due, COUNT(*) FILTER (WHERE late) AS breaches,
+       {r2("CAST(COUNT(*) FILTER (WHERE late) AS DOUBLE) * 100 / CAST(COUNT(*) AS DOUBLE)")} AS breach_pct,
+       {r2("avg(overrun) FILTER (WHERE late)")} AS avg_overrun_days
+FROM rows GROUP BY 1, 2"""
+
+
+def close_time_sla_breaches(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Requests closed after their due date, per agency and request type."""
+    used = ["unique_key", "updated_at", "agency", "complaint_type", "closed_date", "due_date"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    return versions.due_date_breaches(latest)

@@ -164,3 +164,17 @@ def test_backlog_age_buckets(spark):
     df = spark.createDataFrame(rows, "unique_key bigint, agency string, created_date timestamp_ntz, closed_date timestamp_ntz")
     got = {r.age_bucket: r.open_requests for r in versions.backlog_aging(df, F.lit(cut)).collect()}
     assert got == {"0-7": 2, "8-30": 2, "31-90": 2, "over 90": 1}
+
+
+def test_due_date_breaches_count_late_closes_only(spark):
+    t = dt.datetime
+    rows = [
+        (1, "HUO", "Heat", t(2024, 1, 10), t(2024, 1, 12)),  # two days late
+        (2, "HUO", " HEAT", t(2024, 1, 10), t(2024, 1, 10)),  # on time, same instant
+        (3, "HUO", "Heat", t(2024, 1, 10), t(2024, 1, 16)),  # six days late
+        (4, "HUO", "Heat", None, t(2024, 1, 16)),            # no due date
+        (5, "HUO", "Heat", t(2024, 1, 10), None),            # still open
+    ]
+    df = spark.createDataFrame(rows, "unique_key bigint, agency string, complaint_type string, due_date timestamp_ntz, closed_date timestamp_ntz")
+    r = versions.due_date_breaches(df).first()
+    assert (r.type, r.closed_with_due, r.breaches, r.breach_pct, r.avg_overrun_days) == ("heat", 3, 2, 66.67, 4.0)
