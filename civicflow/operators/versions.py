@@ -29,19 +29,26 @@ def merge_versions(current: DataFrame, incoming: DataFrame, key: str = "unique_k
 
 def duplicate_rows_report(df: DataFrame, key: str = "unique_key") -> DataFrame:
     """Totals of rows, distinct rows (NULLs equal), repeated rows, distinct
-    keys, and keys that appear in at least two distinct rows."""
-    distinct_rows = df.distinct()
-    per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    key_stats = per_key.agg(
+    keys, and keys that appear in at least two distinct rows.
+
+    One scan: rows are grouped by every column (map-side combined, so exact
+    repeats collapse before the shuffle) with their multiplicity, and the
+    distinct rows are then rolled up per key and overall.
+    """
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct_rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_rows")
+    )
+    totals = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("distinct_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("_versions") >= 2).alias("keys_with_versions"),
-        F.sum("_versions").alias("distinct_rows"),
     )
-    totals = df.agg(F.count(F.lit(1)).alias("total_rows"))
-    return totals.crossJoin(key_stats).select(
+    return totals.select(
         "total_rows",
-        F.coalesce("distinct_rows", F.lit(0)).cast("long").alias("distinct_rows"),
-        (F.col("total_rows") - F.coalesce("distinct_rows", F.lit(0))).cast("long").alias("repeated_rows"),
+        "distinct_rows",
+        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "distinct_keys",
         "keys_with_versions",
     )
