@@ -109,6 +109,9 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str, p: Params = DEFAUL
 
 # ---------------------------------------------------------------- upsert
 
+# Hash buckets of the keyed table. A batch rewrites only the buckets it
+# touches, so size buckets to a few hundred MB each: 16 suits these tables,
+# a 100 TB table wants thousands.
 _BUCKETS = 16
 
 
@@ -158,11 +161,16 @@ def merge_latest(batch: DataFrame, table: str, staging: str, buckets: int = _BUC
     return touched, staged
 
 
-def start_upsert_requests(rows: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``out_dir/requests`` holding the latest version of every request."""
+def start_upsert_requests(
+    rows: DataFrame, out_dir: str, available_now: bool = True, buckets: int = _BUCKETS
+) -> StreamingQuery:
+    """Keep ``out_dir/requests`` holding the latest version of every request.
+
+    ``buckets`` must stay the same across restarts of one table.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, f"{out_dir}/requests", f"{out_dir}/_staging")
+        merge_latest(batch, f"{out_dir}/requests", f"{out_dir}/_staging", buckets)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", _checkpoint(out_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -377,7 +385,9 @@ def _latest_snapshot(spark: SparkSession, folder: str, before: int) -> DataFrame
     return snaps.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def start_open_backlog(rows: DataFrame, out_dir: str, p: Params = DEFAULT, available_now: bool = True) -> StreamingQuery:
+def start_open_backlog(
+    rows: DataFrame, out_dir: str, p: Params = DEFAULT, available_now: bool = True, buckets: int = _BUCKETS
+) -> StreamingQuery:
     """Keep open category requests per borough current as versions arrive.
 
     Each batch is merged into the keyed latest-version table (only touched
@@ -391,7 +401,7 @@ def start_open_backlog(rows: DataFrame, out_dir: str, p: Params = DEFAULT, avail
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched, merged = merge_latest(batch, table, f"{out_dir}/_staging")
+        touched, merged = merge_latest(batch, table, f"{out_dir}/_staging", buckets)
         if merged is None:
             return
         is_open = contains_ci("complaint_type", p.category) & F.col("closed_date").isNull()

@@ -153,3 +153,17 @@ def test_page_stream_appends_and_records_failures(spark, scratch):
     failed = jobs.failed_attempts_table(spark, f"{scratch}/out")
     pages = spark.read.parquet(f"{SF01}/extract_pages.parquet")
     assert failed.count() == pages.where("http_status != 200").count()
+
+
+def test_registered_streams_on_odd_rows_equal_batch_results(spark):
+    from conftest import ODD
+
+    assert _same(jobs.stream_upsert_requests(spark, ODD), delivery.latest_request_versions(spark, ODD))
+    assert _same(
+        jobs.stream_open_backlog(spark, ODD), delivery.open_backlog(spark, ODD).select("borough", "open_requests")
+    )
+    assert _same(
+        jobs.stream_borough_counts(spark, ODD),
+        reports.share_by_borough(spark, ODD).select("borough", "total_complaints"),
+    )
+    assert _same(jobs.stream_ingest_pages(spark, ODD), delivery.ingest_extract(spark, ODD))
