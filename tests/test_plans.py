@@ -24,6 +24,8 @@ BATCH_JOBS = [
     site.grid_cells, site.density_matrix, site.radius_year_matrix, site.multi_site_radius_counts,
     site.nearest_site_assignment, site.type_year_growth, site.hotspot_by_borough,
     cleaning.quality_report, delivery.latest_request_versions, delivery.duplicate_rows_report,
+    delivery.repeat_requests, delivery.agency_backlog_aging, delivery.close_time_sla_breaches,
+    delivery.status_mismatch_report, reports.weekly_intake_seasonality,
 ]
 
 

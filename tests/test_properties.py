@@ -60,3 +60,41 @@ def test_radius_box_keeps_every_point_inside(spark, lat0, lon0, miles):
     ).where(F.col("latitude").between(-90, 90))
     d = haversine_miles("latitude", "longitude", F.lit(lat0), F.lit(lon0))
     assert spatial.within_radius(pts, lat0, lon0, miles).count() == pts.where(d <= miles).count()
+
+
+events = st.lists(
+    st.tuples(
+        st.sampled_from(["b1", "b2"]),
+        st.sampled_from(["Heat", "heat ", "Noise"]),
+        st.integers(min_value=0, max_value=60 * 24 * 45),  # minutes after the start
+        st.one_of(st.none(), st.integers(min_value=-60 * 24, max_value=60 * 24 * 40)),  # minutes open
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(events)
+def test_repeat_scan_equals_pairwise_check(spark, evs):
+    import datetime as dt
+
+    from civicflow.operators.versions import repeat_requests
+
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i, (b, t, c, d) in enumerate(evs):
+        created = start + dt.timedelta(minutes=c)
+        closed = None if d is None else created + dt.timedelta(minutes=d)
+        rows.append((i, b, t, created, closed))
+    df = spark.createDataFrame(rows, "unique_key bigint, bbl string, complaint_type string, created_date timestamp_ntz, closed_date timestamp_ntz")
+    got = {r.unique_key: r.is_repeat for r in repeat_requests(df).collect()}
+    window = dt.timedelta(days=30)
+    want = {}
+    for i, b, t, created, _ in rows:
+        want[i] = any(
+            b2 == b and t2.strip().lower() == t.strip().lower() and cl is not None and cl >= cr2
+            and cl < created and cl >= created - window
+            for j, b2, t2, cr2, cl in rows
+        )
+    assert got == want
