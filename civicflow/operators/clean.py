@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.functions import contains_ci, days_between, normalize_names, ntz_literal
+from civicflow.functions import contains_ci, days_between, equals_ci, normalize_names, ntz_literal
 
 
 def select_columns(df: DataFrame, columns: dict[str, Column | str] | list[str]) -> DataFrame:
@@ -35,8 +35,6 @@ def filter_contains_ci(df: DataFrame, column: str, text: str) -> DataFrame:
 
 def filter_one_of_ci(df: DataFrame, column: str, values: list[str] | str) -> DataFrame:
     """Rows whose ``column`` equals one of ``values`` ignoring case only."""
-    from civicflow.functions import equals_ci
-
     return df.where(equals_ci(column, values))
 
 

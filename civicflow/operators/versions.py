@@ -1,10 +1,14 @@
-"""Request versions: collapse to the latest, merge deliveries, measure repeats."""
+"""Request versions and request history per building: latest versions,
+merges, repeated rows, open backlog and its age, status mismatches, due-date
+breaches and repeat requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow.functions import contains_ci, days_between, round_half_away, type_key
+
 
 def version_order(updated: str = "updated_at"):
     """Sort key where a NULL update time ranks below every real one."""
@@ -14,8 +18,8 @@ def version_order(updated: str = "updated_at"):
 def latest_versions(df: DataFrame, key: str = "unique_key", updated: str = "updated_at") -> DataFrame:
     """One row per ``key``: the version with the greatest ``updated`` (NULL lowest).
 
-    A hash aggregate with a map-side partial step, so repeats and older
-    versions are dropped before the shuffle.
+    An aggregate with a map-side partial step (sort-based, as the buffer is
+    a row), so repeats and older versions are dropped before the shuffle.
     """
     cols = df.columns
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), version_order(updated))
@@ -57,8 +61,6 @@ def duplicate_rows_report(df: DataFrame, key: str = "unique_key") -> DataFrame:
 def open_backlog(latest: DataFrame, category: str = "elevator") -> DataFrame:
     """Open requests of a category per borough as entered, with the oldest
     creation time. Open means no close date; the status text is ignored."""
-    from civicflow.functions import contains_ci
-
     return (
         latest.where(contains_ci("complaint_type", category) & F.col("closed_date").isNull())
         .groupBy("borough")
@@ -102,9 +104,6 @@ def repeat_requests(latest: DataFrame, window_days: int = 30) -> DataFrame:
 
     No task sorts more than one building-day of events.
     """
-    from civicflow.functions import type_key
-    from pyspark.sql import Window
-
     base = latest.where(F.col("bbl").isNotNull() & F.col("complaint_type").isNotNull()).select(
         "unique_key", "bbl", type_key("complaint_type").alias("type"), "created_date", "closed_date"
     )
@@ -155,8 +154,6 @@ def backlog_aging(latest: DataFrame, as_of: Column) -> DataFrame:
 def due_date_breaches(latest: DataFrame) -> DataFrame:
     """Per agency and request type: closed requests with a due date, how many
     closed after it, their share, and their mean overrun in calendar days."""
-    from civicflow.functions import days_between, round_half_away, type_key
-
     rows = latest.where(
         F.col("closed_date").isNotNull() & F.col("due_date").isNotNull() & F.col("complaint_type").isNotNull()
     ).select(

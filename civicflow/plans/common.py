@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators.clean import clean_requests
-from civicflow.operators.geo import geo_points, hotspot, require_rows
+from civicflow.operators.geo import NoPoints, geo_points, hotspot, require_rows
 from civicflow.sources.tables import read_table, work_path
 
 EXTRACT = "request_extract"
@@ -72,8 +72,6 @@ def find_site(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> Site
     """
     row = hotspot(points(spark, tables_dir, p), p.digits).first()
     if row is None:
-        from civicflow.operators.geo import NoPoints
-
         raise NoPoints("no points to analyse")
     return Site(row.lat_bin, row.lon_bin, int(row.complaints_in_bin), row.avg_lat, row.avg_lon)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions import equals_ci
+from civicflow.functions import equals_ci, round_half_away
 from civicflow.operators import ordering, versions
 from civicflow.operators.clean import filter_time_between
 from civicflow.plans.common import DEFAULT, Params, extract, output_dir, pages
@@ -181,8 +181,6 @@ def repeat_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, w
     used = ["unique_key", "updated_at", "bbl", "complaint_type", "created_date", "closed_date"]
     latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
     flagged = versions.repeat_requests(latest, window_days)
-    from civicflow.functions import round_half_away
-
     return flagged.groupBy("type").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if("is_repeat").alias("repeat_requests"),

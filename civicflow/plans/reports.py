@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions import type_key, year_label, year_month_label
+from civicflow.functions import contains_ci, days_between, type_key, year_label, year_month_label
 from civicflow.functions.timefns import ntz_literal
 from civicflow.operators import ordering, reports
+from civicflow.operators.trends import year_type_counts
 from civicflow.operators.clean import year_bounds
 from civicflow.plans.common import DEFAULT, Params, clean, extract, history
 from civicflow.plans.sqlparts import clean_rows, r2
@@ -86,8 +87,6 @@ SHARE_BY_YEAR_SQL = _share_sql(
 
 def share_by_year(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Yearly count and share of one category across the history."""
-    from civicflow.functions import contains_ci
-
     return reports.share_by_year(history(spark, tables_dir).where(contains_ci("complaint_type", p.category)))
 
 
@@ -192,8 +191,6 @@ FROM yr GROUP BY type ORDER BY type"""
 
 def days_to_close_by_type(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """How long requests of every type take to close in one year."""
-    from civicflow.functions import days_between
-
     rows = _year_rows(spark, tables_dir, p).where(F.col("complaint_type").isNotNull())
     rows = rows.withColumn("days", days_between("created_date", "closed_date"))
     return reports.close_days_summary(rows, [type_key("complaint_type").alias("type")], days="days")
@@ -220,8 +217,6 @@ FROM sel GROUP BY year_month ORDER BY year_month"""
 
 def monthly_close_days(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Monthly trend of days to close for the category across every year."""
-    from civicflow.functions import contains_ci, days_between
-
     rows = extract(spark, tables_dir).where(contains_ci("complaint_type", p.category))
     rows = rows.withColumn("days", days_between("created_date", "closed_date"))
     return reports.close_days_summary(
@@ -264,8 +259,6 @@ FROM request_history GROUP BY 1, 2 ORDER BY 1, 2"""
 
 def citywide_year_counts(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """History requests per year and request type across the whole city."""
-    from civicflow.operators.trends import year_type_counts
-
     return year_type_counts(history(spark, tables_dir))
 
 

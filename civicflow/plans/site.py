@@ -296,9 +296,7 @@ def multi_site_radius_counts(
     """Nearby history demand per year and type for each of the ``k`` densest sites."""
     sites = _top_sites(spark, tables_dir, p, k)
     if not sites:
-        from civicflow.operators.geo import NoPoints
-
-        raise NoPoints("no points to analyse")
+        raise geo.NoPoints("no points to analyse")
     rows = _site_distances(history(spark, tables_dir), sites, p.miles)
     ranks = F.array(*[F.when(F.col(f"_d{r}").isNotNull(), F.lit(r)) for r, _, _ in sites])
     exploded = rows.select(F.explode(ranks).alias("site_rank"), "created_date", "complaint_type").where(
@@ -311,8 +309,21 @@ def multi_site_radius_counts(
     ).agg(F.count(F.lit(1)).alias("requests_in_radius"))
 
 
-NEAREST_SITE_ASSIGNMENT_SQL = f"""{_SITES_SQL.replace("SELECT s.site_rank, h.*", "SELECT s.site_rank, h.rid, h.complaint_type").replace("FROM request_history h, sites s", "FROM (SELECT row_number() OVER () AS rid, * FROM request_history) h, sites s")},
-best AS (SELECT rid, arg_min(site_rank, (d, site_rank)) AS site_rank, any_value(complaint_type) AS complaint_type FROM pairs GROUP BY rid)
+NEAREST_SITE_ASSIGNMENT_SQL = f"""WITH {clean_rows()},\n{points_cte()},\n{CELLS_CTE},
+sites AS (
+    SELECT CAST(row_number() OVER (ORDER BY complaints_in_bin DESC, lat_bin, lon_bin) AS INTEGER) AS site_rank, *
+    FROM cells ORDER BY complaints_in_bin DESC, lat_bin, lon_bin LIMIT 5
+),
+hist AS (SELECT row_number() OVER () AS rid, * FROM request_history),
+pairs AS (
+    SELECT s.site_rank, h.rid, h.complaint_type,
+           {distance('h.latitude', 'h.longitude', 's.avg_lat', 's.avg_lon')} AS d
+    FROM hist h, sites s
+    WHERE h.latitude IS NOT NULL AND h.longitude IS NOT NULL
+      AND {distance('h.latitude', 'h.longitude', 's.avg_lat', 's.avg_lon')} <= 1.0
+),
+best AS (SELECT rid, arg_min(site_rank, (d, site_rank)) AS site_rank, any_value(complaint_type) AS complaint_type
+         FROM pairs GROUP BY rid)
 SELECT site_rank, complaint_type, COUNT(*) AS requests FROM best GROUP BY 1, 2"""
 
 
@@ -323,9 +334,7 @@ def nearest_site_assignment(
     rank) and count per site and type."""
     sites = _top_sites(spark, tables_dir, p, k)
     if not sites:
-        from civicflow.operators.geo import NoPoints
-
-        raise NoPoints("no points to analyse")
+        raise geo.NoPoints("no points to analyse")
     rows = _site_distances(history(spark, tables_dir), sites, p.miles)
     # The nearest site overall is inside the radius exactly when the smallest
     # distance is; filtering on that keeps the pushed-down filter small.
