@@ -25,6 +25,8 @@ from civicflow.operators.clean import year_bounds
 from civicflow.operators.spatial import box_condition
 from civicflow.operators.versions import latest_versions
 from civicflow.plans.common import DEFAULT, EXTRACT, PAGES, Params, output_dir
+from civicflow.plans.delivery import LATEST_REQUEST_VERSIONS_SQL
+from civicflow.plans.sqlparts import clean_rows, distance
 from civicflow.schema import RAW_NAMES, RAW_SCHEMA
 from civicflow.sources import pages as P
 from civicflow.sources.tables import work_path
@@ -182,6 +184,9 @@ def upserted_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{out_dir}/requests", schema).select(*RAW_NAMES)
 
 
+STREAM_UPSERT_REQUESTS_SQL = LATEST_REQUEST_VERSIONS_SQL
+
+
 def stream_upsert_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Latest version of every request, kept current as extract rows stream in."""
     out = _run_dir(spark, tables_dir, "stream_upsert_requests")
@@ -225,6 +230,10 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
+STREAM_BOROUGH_COUNTS_SQL = f"""WITH {clean_rows()}
+SELECT borough, COUNT(*) AS total_complaints FROM clean GROUP BY borough"""
+
+
 def stream_borough_counts(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Running count of clean category requests per borough over the stream."""
     out = _run_dir(spark, tables_dir, "stream_borough_counts")
@@ -250,6 +259,11 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
+STREAM_DAILY_INTAKE_SQL = """SELECT CAST(created_date AS DATE) AS day, lower(trim(complaint_type)) AS type,
+       COUNT(*) AS requests
+FROM request_extract WHERE complaint_type IS NOT NULL GROUP BY 1, 2"""
+
+
 def stream_daily_intake(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Daily intake per request type from the stream, late rows included."""
     out = _run_dir(spark, tables_dir, "stream_daily_intake")
@@ -356,6 +370,13 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+STREAM_RADIUS_ALERTS_SQL = f"""SELECT unique_key, created_date, complaint_type, borough,
+       {distance("latitude", "longitude", "40.822139", "-73.940240")} AS distance_miles
+FROM request_extract
+WHERE contains(lower(complaint_type), 'elevator') AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND {distance("latitude", "longitude", "40.822139", "-73.940240")} <= 1.0"""
+
+
 def stream_radius_alerts(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Streamed category requests within the radius of a fixed site."""
     out = _run_dir(spark, tables_dir, "stream_radius_alerts")
@@ -422,6 +443,11 @@ def open_backlog_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return snap.groupBy("borough").agg(F.sum("open_requests").cast("long").alias("open_requests"))
 
 
+STREAM_OPEN_BACKLOG_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL})
+SELECT borough, COUNT(*) AS open_requests FROM latest
+WHERE contains(lower(complaint_type), 'elevator') AND closed_date IS NULL GROUP BY borough"""
+
+
 def stream_open_backlog(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Open category requests per borough, kept current as versions stream in."""
     out = _run_dir(spark, tables_dir, "stream_open_backlog")

@@ -9,9 +9,10 @@ from __future__ import annotations
 import pytest
 
 from civicflow.plans import cleaning, delivery, placement, reports, site
+from civicflow.streaming import jobs as streaming
 from conftest import ODD, SF01, assert_matches_sql
 
-MODULES = [reports, site, cleaning, delivery, placement]
+MODULES = [reports, site, cleaning, delivery, placement, streaming]
 CASES = [
     (m, n[: -len("_SQL")].lower())
     for m in MODULES
