@@ -25,7 +25,7 @@ from civicflow.operators.clean import year_bounds
 from civicflow.operators.spatial import box_condition
 from civicflow.operators.versions import latest_versions
 from civicflow.plans.common import DEFAULT, EXTRACT, PAGES, Params, output_dir
-from civicflow.plans.delivery import LATEST_REQUEST_VERSIONS_SQL
+from civicflow.plans import delivery
 from civicflow.plans.sqlparts import clean_rows, distance
 from civicflow.schema import RAW_NAMES, RAW_SCHEMA
 from civicflow.sources import pages as P
@@ -184,7 +184,7 @@ def upserted_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{out_dir}/requests", schema).select(*RAW_NAMES)
 
 
-STREAM_UPSERT_REQUESTS_SQL = LATEST_REQUEST_VERSIONS_SQL
+STREAM_UPSERT_REQUESTS_SQL = delivery.LATEST_REQUEST_VERSIONS_SQL
 
 
 def stream_upsert_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
@@ -443,7 +443,7 @@ def open_backlog_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return snap.groupBy("borough").agg(F.sum("open_requests").cast("long").alias("open_requests"))
 
 
-STREAM_OPEN_BACKLOG_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL})
+STREAM_OPEN_BACKLOG_SQL = f"""WITH latest AS ({delivery.LATEST_REQUEST_VERSIONS_SQL})
 SELECT borough, COUNT(*) AS open_requests FROM latest
 WHERE contains(lower(complaint_type), 'elevator') AND closed_date IS NULL GROUP BY borough"""
 
