@@ -40,12 +40,14 @@ def haversine_miles(
 
 
 def degrees_per_mile_lat() -> Column:
+    """Latitude degrees per mile on the flat map approximation."""
     return F.lit(1.0 / MILES_PER_DEGREE)
 
 
 def degrees_per_mile_lon(lat: Column | str | float) -> Column:
     """Longitude degrees per mile at a latitude, on the flat map approximation."""
-    return F.lit(1.0) / (F.lit(MILES_PER_DEGREE) * F.cos(F.radians(val(lat) if not isinstance(lat, str) else col(lat))))
+    c = col(lat) if isinstance(lat, str) else val(lat)
+    return F.lit(1.0) / (F.lit(MILES_PER_DEGREE) * F.cos(F.radians(c)))
 
 
 def site_link(lat: Column | str, lon: Column | str, prefix: str) -> tuple[Column, Column]:

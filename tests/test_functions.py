@@ -125,3 +125,11 @@ def test_calendar_labels_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert all(s == seen[0] for s in seen)
     assert seen[0][1] == ("December", "Q4", "2023", "2023-12")
+
+
+def test_degrees_per_mile(spark):
+    from civicflow.functions import degrees_per_mile_lat, degrees_per_mile_lon
+
+    r = spark.range(1).select(degrees_per_mile_lat().alias("a"), degrees_per_mile_lon(60.0).alias("b")).first()
+    assert r.a == pytest.approx(1 / 69.0)
+    assert r.b == pytest.approx(2 / 69.0)
