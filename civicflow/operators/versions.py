@@ -175,3 +175,29 @@ def due_date_breaches(latest: DataFrame) -> DataFrame:
         round_half_away(F.col("breaches") * 100 / F.col("closed_with_due"), 2).alias("breach_pct"),
         round_half_away("_mean_overrun", 2).alias("avg_overrun_days"),
     )
+
+
+def resolution_phrasings(latest: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most common closing texts per request type, with their share.
+
+    Texts are compared as phrasings: digits masked as ``#``, runs of white
+    space collapsed, trimmed and lower-cased, so the same template with
+    different numbers counts once. Counts combine on the map side; the
+    ranking window sorts one type's distinct phrasings, not its rows.
+    """
+    text = F.col("resolution_description")
+    phrasing = F.lower(F.trim(F.regexp_replace(F.regexp_replace(text, "[0-9]+", "#"), r"\s+", " ")))
+    counts = (
+        latest.where(text.isNotNull() & F.col("complaint_type").isNotNull())
+        .groupBy(type_key("complaint_type").alias("type"), phrasing.alias("phrasing"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    per_type = Window.partitionBy("type")
+    ranked = counts.select(
+        "type",
+        F.row_number().over(per_type.orderBy(F.desc("requests"), F.asc("phrasing"))).cast("int").alias("phrasing_rank"),
+        "phrasing",
+        "requests",
+        round_half_away(F.col("requests") * 100 / F.sum("requests").over(per_type), 2).alias("share_pct"),
+    )
+    return ranked.where(F.col("phrasing_rank") <= k)

@@ -223,3 +223,27 @@ def close_time_sla_breaches(spark: SparkSession, tables_dir: str, p: Params = DE
     used = ["unique_key", "updated_at", "agency", "complaint_type", "closed_date", "due_date"]
     latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
     return versions.due_date_breaches(latest)
+
+
+RESOLUTION_TEXT_TOPICS_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+c AS (
+    SELECT lower(trim(complaint_type)) AS type,
+           lower(trim(regexp_replace(regexp_replace(resolution_description, '[0-9]+', '#', 'g'), '\\s+', ' ', 'g'))) AS phrasing,
+           COUNT(*) AS requests
+    FROM latest WHERE resolution_description IS NOT NULL AND complaint_type IS NOT NULL GROUP BY 1, 2
+),
+r AS (
+    SELECT type, CAST(row_number() OVER (PARTITION BY type ORDER BY requests DESC, phrasing) AS INTEGER) AS phrasing_rank,
+           phrasing, requests,
+           {r2("CAST(requests AS DOUBLE) * 100 / CAST(SUM(requests) OVER (PARTITION BY type) AS DOUBLE)")} AS share_pct
+    FROM c
+)
+SELECT * FROM r WHERE phrasing_rank <= 5"""
+
+
+def resolution_text_topics(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, k: int = 5) -> DataFrame:
+    """The most common closing-text phrasings per request type (latest
+    versions), to see how requests are actually resolved."""
+    used = ["unique_key", "updated_at", "complaint_type", "resolution_description"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    return versions.resolution_phrasings(latest, k)

@@ -178,3 +178,17 @@ def test_due_date_breaches_count_late_closes_only(spark):
     df = spark.createDataFrame(rows, "unique_key bigint, agency string, complaint_type string, due_date timestamp_ntz, closed_date timestamp_ntz")
     r = versions.due_date_breaches(df).first()
     assert (r.type, r.closed_with_due, r.breaches, r.breach_pct, r.avg_overrun_days) == ("heat", 3, 2, 66.67, 4.0)
+
+
+def test_resolution_phrasings_mask_numbers_and_space(spark):
+    # Made-up closing texts: one template with different numbers and spacing.
+    rows = [
+        (1, "Heat", "Fixed on floor 3.  Closed."),
+        (2, "heat", "fixed on floor 12. closed."),
+        (3, "Heat", "Fixed on floor 7.\nClosed. "),
+        (4, "Heat", "No access."),
+        (5, "Heat", None),
+    ]
+    df = spark.createDataFrame(rows, "unique_key bigint, complaint_type string, resolution_description string")
+    got = [tuple(r) for r in versions.resolution_phrasings(df, 5).orderBy("phrasing_rank").collect()]
+    assert got == [("heat", 1, "fixed on floor #. closed.", 3, 75.0), ("heat", 2, "no access.", 1, 25.0)]
