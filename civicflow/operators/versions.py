@@ -87,7 +87,7 @@ def status_mismatches(latest: DataFrame) -> DataFrame:
     )
 
 
-def repeat_requests(latest: DataFrame, window_days: int = 30) -> DataFrame:
+def repeat_requests(latest: DataFrame, window_days: int = 30, carry: list[str] | None = None) -> DataFrame:
     """Flags requests opened within ``window_days`` after another request of the
     same building (``bbl``) and type was closed, strictly before this one opened.
 
@@ -102,15 +102,19 @@ def repeat_requests(latest: DataFrame, window_days: int = 30) -> DataFrame:
     * across days, the latest close of all earlier days comes from a running
       maximum over one row per (bbl, type, day).
 
-    No task sorts more than one building-day of events.
+    No task sorts more than one building-day of events. ``carry`` names
+    columns of each request to keep on its output row.
     """
+    carry = carry or []
     base = latest.where(F.col("bbl").isNotNull() & F.col("complaint_type").isNotNull()).select(
-        "unique_key", "bbl", type_key("complaint_type").alias("type"), "created_date", "closed_date"
+        "unique_key", "bbl", type_key("complaint_type").alias("type"), "created_date", "closed_date", *carry
     )
+    types = dict(base.dtypes)
     closes = base.where(F.col("closed_date") >= F.col("created_date")).select(
-        "bbl", "type", F.col("closed_date").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("unique_key")
+        "bbl", "type", F.col("closed_date").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("unique_key"),
+        *[F.lit(None).cast(types[c]).alias(c) for c in carry],
     )
-    opens = base.select("bbl", "type", F.col("created_date").alias("t"), F.lit(0).alias("kind"), "unique_key")
+    opens = base.select("bbl", "type", F.col("created_date").alias("t"), F.lit(0).alias("kind"), "unique_key", *carry)
     events = closes.unionByName(opens).withColumn("day", F.to_date("t"))
     close_t = F.when(F.col("kind") == 1, F.col("t"))
 
@@ -119,14 +123,16 @@ def repeat_requests(latest: DataFrame, window_days: int = 30) -> DataFrame:
 
     day_last = events.groupBy("bbl", "type", "day").agg(F.max(close_t).alias("_day_last"))
     earlier = Window.partitionBy("bbl", "type").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_last.withColumn("_before_day", F.max("_day_last").over(earlier)).drop("_day_last")
+    day_carry = day_last.withColumn("_before_day", F.max("_day_last").over(earlier)).drop("_day_last")
 
-    creations = scanned.where(F.col("kind") == 0).join(carry, ["bbl", "type", "day"])
+    creations = scanned.where(F.col("kind") == 0).join(day_carry, ["bbl", "type", "day"])
     last_close = F.greatest("_before_in_day", "_before_day")
     is_repeat = F.coalesce(
         last_close >= F.col("t") - F.expr(f"INTERVAL {int(window_days)} DAYS"), F.lit(False)
     )
-    return creations.select("unique_key", "bbl", "type", F.col("t").alias("created_date"), is_repeat.alias("is_repeat"))
+    return creations.select(
+        "unique_key", "bbl", "type", F.col("t").alias("created_date"), *carry, is_repeat.alias("is_repeat")
+    )
 
 
 # Age buckets of open requests, in days since creation: (label, lowest age).

@@ -159,19 +159,24 @@ def status_mismatch_report(spark: SparkSession, tables_dir: str, p: Params = DEF
     return versions.status_mismatches(latest)
 
 
-REPEAT_REQUESTS_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
-base AS (SELECT unique_key, bbl, lower(trim(complaint_type)) AS type, created_date, closed_date FROM latest
+def _repeat_sql(group: str, extra: str = "") -> str:
+    """Statement for repeat counts grouped by ``group`` (a column of ``base``)."""
+    return f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+base AS (SELECT unique_key, bbl, lower(trim(complaint_type)) AS type, created_date, closed_date{extra} FROM latest
          WHERE bbl IS NOT NULL AND complaint_type IS NOT NULL),
 flagged AS (
-    SELECT r.type, EXISTS (
+    SELECT r.{group}, EXISTS (
         SELECT 1 FROM base c WHERE c.bbl = r.bbl AND c.type = r.type AND c.closed_date >= c.created_date
           AND c.closed_date < r.created_date AND c.closed_date >= r.created_date - INTERVAL 30 DAY
     ) AS is_repeat
     FROM base r
 )
-SELECT type, COUNT(*) AS requests, COUNT(*) FILTER (WHERE is_repeat) AS repeat_requests,
+SELECT {group}, COUNT(*) AS requests, COUNT(*) FILTER (WHERE is_repeat) AS repeat_requests,
        {r2("CAST(COUNT(*) FILTER (WHERE is_repeat) AS DOUBLE) * 100 / CAST(COUNT(*) AS DOUBLE)")} AS repeat_pct
-FROM flagged GROUP BY type"""
+FROM flagged GROUP BY {group}"""
+
+
+REPEAT_REQUESTS_SQL = _repeat_sql("type")
 
 
 def repeat_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, window_days: int = 30) -> DataFrame:
@@ -247,3 +252,19 @@ def resolution_text_topics(spark: SparkSession, tables_dir: str, p: Params = DEF
     used = ["unique_key", "updated_at", "complaint_type", "resolution_description"]
     latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
     return versions.resolution_phrasings(latest, k)
+
+
+REOPEN_RATE_BY_CHANNEL_SQL = _repeat_sql("open_data_channel_type", ", open_data_channel_type")
+
+
+def reopen_rate_by_channel(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, window_days: int = 30) -> DataFrame:
+    """Per intake channel as entered: requests with a building, how many
+    came within ``window_days`` after another request of the same building
+    and type closed, and their share; which channels bring problems back."""
+    used = ["unique_key", "updated_at", "bbl", "complaint_type", "created_date", "closed_date", "open_data_channel_type"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    flagged = versions.repeat_requests(latest, window_days, carry=["open_data_channel_type"])
+    return flagged.groupBy("open_data_channel_type").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("is_repeat").alias("repeat_requests"),
+    ).withColumn("repeat_pct", round_half_away(F.col("repeat_requests") * 100 / F.col("requests"), 2))
