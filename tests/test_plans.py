@@ -26,6 +26,7 @@ BATCH_JOBS = [
     cleaning.quality_report, delivery.latest_request_versions, delivery.duplicate_rows_report,
     delivery.repeat_requests, delivery.agency_backlog_aging, delivery.close_time_sla_breaches,
     delivery.status_mismatch_report, reports.weekly_intake_seasonality,
+    delivery.resolution_text_topics, delivery.reopen_rate_by_channel,
 ]
 
 
