@@ -207,10 +207,8 @@ def agency_backlog_aging(spark: SparkSession, tables_dir: str, p: Params = DEFAU
     raw = extract(spark, tables_dir)
     used = ["unique_key", "updated_at", "agency", "created_date", "closed_date"]
     latest = versions.latest_versions(raw.select(*used))
-    utc_day = F.floor(F.unix_micros(F.max("updated_at")) / F.lit(86_400_000_000)).cast("int")
-    cut = raw.agg(F.date_from_unix_date(utc_day).alias("_cut"))
     # The cut-off is a one-row aggregate, so broadcasting it is safe.
-    return versions.backlog_aging(latest.crossJoin(F.broadcast(cut)), F.col("_cut"))
+    return versions.backlog_aging(latest.crossJoin(F.broadcast(_cut_off(raw))), F.col("_cut"))
 
 
 CLOSE_TIME_SLA_BREACHES_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
@@ -268,3 +266,39 @@ def reopen_rate_by_channel(spark: SparkSession, tables_dir: str, p: Params = DEF
         F.count(F.lit(1)).alias("requests"),
         F.count_if("is_repeat").alias("repeat_requests"),
     ).withColumn("repeat_pct", round_half_away(F.col("repeat_requests") * 100 / F.col("requests"), 2))
+
+
+OPEN_REQUESTS_BY_COMMUNITY_BOARD_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+cut AS (SELECT CAST(max(updated_at) AT TIME ZONE 'UTC' AS DATE) AS d FROM request_extract),
+aged AS (SELECT community_board, datediff('day', CAST(created_date AS DATE), cut.d) AS age FROM latest, cut
+         WHERE closed_date IS NULL)
+SELECT community_board, COUNT(*) AS open_requests, {r2("avg(age)")} AS mean_age_days,
+       CAST(max(age) AS INTEGER) AS oldest_age_days
+FROM aged WHERE age >= 0 GROUP BY 1"""
+
+
+def _cut_off(raw: DataFrame) -> DataFrame:
+    """One row: the UTC date of the extract's latest record change."""
+    utc_day = F.floor(F.unix_micros(F.max("updated_at")) / F.lit(86_400_000_000)).cast("int")
+    return raw.agg(F.date_from_unix_date(utc_day).alias("_cut"))
+
+
+def open_requests_by_community_board(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Open requests per community district as entered, with their mean and
+    oldest age in days at the extract's cut-off; local backlogs side by side."""
+    raw = extract(spark, tables_dir)
+    used = ["unique_key", "updated_at", "community_board", "created_date", "closed_date"]
+    latest = versions.latest_versions(raw.select(*used))
+    # The cut-off is a one-row aggregate, so broadcasting it is safe.
+    aged = latest.crossJoin(F.broadcast(_cut_off(raw))).select(
+        "community_board", "closed_date", F.datediff("_cut", F.to_date("created_date")).alias("age")
+    )
+    return (
+        aged.where(F.col("closed_date").isNull() & (F.col("age") >= 0))
+        .groupBy("community_board")
+        .agg(
+            F.count(F.lit(1)).alias("open_requests"),
+            round_half_away(F.avg("age"), 2).alias("mean_age_days"),
+            F.max("age").cast("int").alias("oldest_age_days"),
+        )
+    )
