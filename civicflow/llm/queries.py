@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import line_dedup, quality_ledger, source_mix, token_prefixes, url_rules
+from civicflow.llm import (
+    decontaminate,
+    lattice_lm,
+    line_dedup,
+    near_duplicates,
+    quality_ledger,
+    repeats,
+    source_mix,
+    token_prefixes,
+    toxicity,
+    url_rules,
+)
 from civicflow.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -71,3 +82,37 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
         "target",
         (F.col("size") * F.col("copies")).alias("taken"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity per document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels").filter(~held_out))
+    scores = toxicity.score(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability per document, learned from six sevenths of them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 2"
+    return lattice_lm.score_documents(read_table(spark, sf_dir, "documents"), vocabulary, held_out=held_out)
+
+
+def unrepeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words per document, how many lie in passages with an earlier copy, and a digest of the rest."""
+    cut = repeats.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item, its place and its similarity."""
+    return decontaminate.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))

@@ -20,3 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_row(df: DataFrame, without: str | None = None) -> Column:
     """All columns as one struct, so that no name can clash with a new column."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns if c != without])
+
+
+def slot_bits(df: DataFrame) -> int:
+    """Bits of a hash that deal rows to about as many slots as the session's shuffle partitions."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
