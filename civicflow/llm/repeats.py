@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.tables import slot_bits
-from civicflow.llm.words import covered, doc_groups, words_of
+from civicflow.llm.words import covered, doc_groups, mix, words_of
 
 WINDOW = 20
 BLOCK = 10
@@ -51,27 +51,42 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
 
-def _marked(packed: DataFrame, dtype: type, mark: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``id`` and ``keys`` of the documents whose keys are settled or marked by ``mark(keys, ids)`` within a slot."""
+def _unpack(slot: pd.DataFrame, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of packed rows, the entry that each belongs to, and the entries' ids."""
+    ids, sizes, keys = (
+        np.concatenate([np.frombuffer(x, t) for x in slot[c]])
+        for c, t in (("docs", np.int64), ("sizes", np.int32), ("keys", dtype))
+    )
+    return keys, np.repeat(np.arange(len(ids)), sizes), ids
 
-    def run(slot: pd.DataFrame) -> pd.DataFrame:
+
+def _marked(packed: DataFrame, bits: int, dtype: type, mark: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """``id`` and ``keys`` of the documents whose keys are settled or marked by ``mark(keys, ids)`` within a slot.
+
+    The answers travel packed too, now by slots of documents.
+    """
+
+    def judge(slot: pd.DataFrame) -> pd.DataFrame:
         slot = slot.sort_values("settled")
-        ids, sizes, keys = (
-            np.concatenate([np.frombuffer(x, t) for x in slot[c]])
-            for c, t in (("docs", np.int64), ("sizes", np.int32), ("keys", dtype))
-        )
-        open_keys = sum(map(len, slot.loc[~slot["settled"], "keys"])) // np.dtype(dtype).itemsize
-        owner = np.repeat(np.arange(len(ids)), sizes)
+        keys, owner, ids = _unpack(slot, dtype)
+        unsettled = sum(map(len, slot.loc[~slot["settled"], "keys"])) // np.dtype(dtype).itemsize
         found = np.ones(len(keys), bool)
-        found[:open_keys] = mark(keys[:open_keys], ids[owner[:open_keys]])
-        keys, owner = keys[found], owner[found]
-        cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1).tolist(), len(owner)] if len(owner) else [0]
-        return pd.DataFrame(
-            {"id": ids[owner[cuts[:-1]]], "keys": [keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]}
-        )
+        found[:unsettled] = mark(keys[:unsettled], ids[owner[:unsettled]])
+        home = (mix(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
+        owner = owner[found]
+        return pd.DataFrame(_pack(home[owner], owner, keys[found], ids, True), columns=columns)
+
+    def gather(slot: pd.DataFrame) -> pd.DataFrame:
+        keys, owner, ids = _unpack(slot, dtype)
+        order = np.argsort(ids[owner], kind="stable")
+        keys, own = keys[order], ids[owner][order]
+        starts = _runs(own)
+        ends = [*starts[1:].tolist(), len(own)]
+        return pd.DataFrame({"id": own[starts], "keys": [keys[a:b].tobytes() for a, b in zip(starts.tolist(), ends)]})
 
-    found = packed.groupBy("slot").applyInPandas(run, "id long, keys binary")
-    return found.groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    columns = packed.columns
+    answers = packed.groupBy("slot").applyInPandas(judge, _PACKED)
+    return answers.groupBy("slot").applyInPandas(gather, "id long, keys binary")
 
 
 def _short(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -119,16 +134,16 @@ def _block_hits(docs: DataFrame, bits: int) -> DataFrame:
             hit[order] = np.repeat((sizes > 1) & flags, sizes)
         return hit
 
-    return _marked(docs.mapInArrow(probe, _PACKED), np.uint32, mark)
+    return _marked(docs.mapInArrow(probe, _PACKED), bits, np.uint32, mark)
 
 
 def _member(lists: pa.Array, doc: np.ndarray, keys: np.ndarray, clear: int = 0) -> np.ndarray:
-    """Which of ``keys`` are among those that ``lists`` has for their own document, without the bits ``clear``."""
+    """Which of ``keys`` are among those that ``lists`` packs for their own document, without the bits ``clear``."""
     cuts = np.searchsorted(doc, np.arange(len(lists) + 1))
     found = np.zeros(len(keys), bool)
     for i, listed in enumerate(lists.to_pylist()):
         if listed and cuts[i] < cuts[i + 1]:
-            own = np.frombuffer(b"".join(listed), keys.dtype) & ~keys.dtype.type(clear)
+            own = np.frombuffer(listed, keys.dtype) & ~keys.dtype.type(clear)
             found[cuts[i] : cuts[i + 1]] = np.isin(keys[cuts[i] : cuts[i + 1]], own)
     return found
 
@@ -169,7 +184,7 @@ def _earlier_copies(docs: DataFrame, hits: DataFrame, bits: int) -> DataFrame:
         return later
 
     near = docs.join(hits, "id").select("id", "keys", "text")
-    return _marked(near.mapInArrow(extend, _PACKED), np.uint64, mark)
+    return _marked(near.mapInArrow(extend, _PACKED), bits, np.uint64, mark)
 
 
 def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
