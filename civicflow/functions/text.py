@@ -38,8 +38,8 @@ def equals_ci(c: Column | str, values: str | Iterable[str]) -> Column:
 
 
 def type_key(c: Column | str) -> Column:
-    """Request type as a grouping key: trimmed and lower-cased."""
-    return F.lower(F.trim(col(c)))
+    """Request type as a grouping key: without white space around it, in lower case."""
+    return F.lower(F.btrim(col(c), F.lit(" \t\n\x0b\f\r")))
 
 
 _LEADING_NON_ALPHA = re.compile(r"^[^a-z]+")

@@ -67,7 +67,7 @@ def _seed_centres(pos: DataFrame, k: int, seed: int) -> list[tuple[float, float]
 
 
 def kmeans_fixed_point(
-    points: DataFrame, k: int = 5, seed: int = 7, rel_tol: float = 1e-12, max_rounds: int = 500
+    points: DataFrame, k: int = 5, seed: int = 7, rel_tol: float = 1e-9, max_rounds: int = 500
 ) -> DataFrame:
     """k centres on (lat, lon) in degrees that are a fixed point of Lloyd's step.
 
@@ -81,7 +81,7 @@ def kmeans_fixed_point(
         pos.unpersist()
         raise NoPoints("no points to cluster")
     k = min(k, distinct)
-    centres = _seed_centres(pos, k, seed)
+    centres = sorted(_seed_centres(pos, k, seed))
     for _ in range(max_rounds):
         idx, dist = _nearest(centres)
         assigned = pos.select("lat", "lon", "w", idx.alias("i"), dist.alias("d"))
@@ -102,6 +102,7 @@ def kmeans_fixed_point(
             else:
                 far = assigned.orderBy(F.desc("d"), "lat", "lon").first()
                 new.append((far.lat, far.lon))
+        new.sort()  # ties go to the lower hub in every round
         moved = max(
             max(abs(a - c) / max(abs(c), 1e-300), abs(b - e) / max(abs(e), 1e-300))
             for (a, b), (c, e) in zip(new, centres)

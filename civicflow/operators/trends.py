@@ -38,9 +38,12 @@ def radius_counts_by_year(history: DataFrame, site, miles: float = 1.0) -> DataF
 def year_matrix(counts: DataFrame, years: list[str], value: str = "requests_in_radius") -> DataFrame:
     """Type x year matrix with one bigint column per year in ``years``, zero-filled.
 
-    Counts for years outside the list are left out; NULL years never become
-    a column.
+    Fails if a count belongs to a year outside the list; NULL years never
+    become a column.
     """
+    year = F.col("year").cast("string")
+    outside = F.raise_error(F.concat(F.lit("no column for year "), year)).cast("string")
+    counts = counts.withColumn("year", F.when(year.isNull() | year.isin(years), year).otherwise(outside))
     wide = counts.groupBy("complaint_type").pivot("year", years).agg(F.sum(value))
     return wide.select(
         "complaint_type",

@@ -162,7 +162,7 @@ def status_mismatch_report(spark: SparkSession, tables_dir: str, p: Params = DEF
 def _repeat_sql(group: str, extra: str = "") -> str:
     """Statement for repeat counts grouped by ``group`` (a column of ``base``)."""
     return f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
-base AS (SELECT unique_key, bbl, lower(trim(complaint_type)) AS type, created_date, closed_date{extra} FROM latest
+base AS (SELECT unique_key, bbl, lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type, created_date, closed_date{extra} FROM latest
          WHERE bbl IS NOT NULL AND complaint_type IS NOT NULL),
 flagged AS (
     SELECT r.{group}, EXISTS (
@@ -212,7 +212,7 @@ def agency_backlog_aging(spark: SparkSession, tables_dir: str, p: Params = DEFAU
 
 
 CLOSE_TIME_SLA_BREACHES_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
-rows AS (SELECT agency, lower(trim(complaint_type)) AS type, closed_date > due_date AS late,
+rows AS (SELECT agency, lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type, closed_date > due_date AS late,
                 datediff('day', due_date, closed_date) AS overrun
          FROM latest WHERE closed_date IS NOT NULL AND due_date IS NOT NULL AND complaint_type IS NOT NULL)
 SELECT agency, type, COUNT(*) AS closed_with_due, COUNT(*) FILTER (WHERE late) AS breaches,
@@ -230,7 +230,7 @@ def close_time_sla_breaches(spark: SparkSession, tables_dir: str, p: Params = DE
 
 RESOLUTION_TEXT_TOPICS_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
 c AS (
-    SELECT lower(trim(complaint_type)) AS type,
+    SELECT lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type,
            lower(trim(regexp_replace(regexp_replace(resolution_description, '[0-9]+', '#', 'g'), '\\s+', ' ', 'g'))) AS phrasing,
            COUNT(*) AS requests
     FROM latest WHERE resolution_description IS NOT NULL AND complaint_type IS NOT NULL GROUP BY 1, 2

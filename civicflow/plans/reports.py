@@ -136,7 +136,7 @@ def _year_rows(spark: SparkSession, tables_dir: str, p: Params) -> DataFrame:
 
 
 _YEAR_ROWS = """yr AS (
-    SELECT *, lower(trim(complaint_type)) AS type,
+    SELECT *, lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type,
            CAST(datediff('day', created_date, closed_date) AS INTEGER) AS days
     FROM request_extract
     WHERE created_date >= TIMESTAMP '2024-01-01 00:00:00' AND created_date < TIMESTAMP '2025-01-01 00:00:00'
@@ -159,7 +159,7 @@ def share_by_borough_per_type(spark: SparkSession, tables_dir: str, p: Params =
     )
 
 
-MONTHLY_VOLUME_BY_TYPE_SQL = """SELECT strftime(created_date, '%Y-%m') AS year_month, lower(trim(complaint_type)) AS type,
+MONTHLY_VOLUME_BY_TYPE_SQL = """SELECT strftime(created_date, '%Y-%m') AS year_month, lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type,
        COUNT(*) AS requests
 FROM request_extract WHERE complaint_type IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 
@@ -262,7 +262,7 @@ def citywide_year_counts(spark: SparkSession, tables_dir: str, p: Params = DEFAU
     return year_type_counts(history(spark, tables_dir))
 
 
-WEEKLY_INTAKE_SEASONALITY_SQL = """SELECT CAST(weekofyear(created_date) AS INTEGER) AS iso_week, lower(trim(complaint_type)) AS type,
+WEEKLY_INTAKE_SEASONALITY_SQL = """SELECT CAST(weekofyear(created_date) AS INTEGER) AS iso_week, lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type,
        COUNT(*) AS requests, COUNT(DISTINCT year(created_date)) AS years
 FROM request_history WHERE complaint_type IS NOT NULL GROUP BY 1, 2"""
 

@@ -415,7 +415,7 @@ def hotspot_by_borough(spark: SparkSession, tables_dir: str, p: Params = DEFAULT
 
 
 HOTSPOTS_BY_TYPE_SQL = f"""WITH pts AS (
-    SELECT lower(trim(complaint_type)) AS type, latitude AS lat, longitude AS lon FROM request_extract
+    SELECT lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type, latitude AS lat, longitude AS lon FROM request_extract
     WHERE created_date >= TIMESTAMP '2024-01-01 00:00:00' AND created_date < TIMESTAMP '2025-01-01 00:00:00'
       AND complaint_type IS NOT NULL AND upper(borough) = 'MANHATTAN'
       AND latitude IS NOT NULL AND longitude IS NOT NULL),

@@ -47,7 +47,7 @@ def http_fetch(url: str, headers: dict[str, str]) -> tuple[int, str]:
 
 
 def _fmt(t: dt.datetime) -> str:
-    return t.strftime("%Y-%m-%dT%H:%M:%S")
+    return t.isoformat()  # with fractions of a second, if any
 
 
 def slice_bounds(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime, bool]]:
@@ -68,7 +68,8 @@ def soql_params(columns: list[str], time_col: str, lo: dt.datetime, hi: dt.datet
     op = "<=" if closed else "<"
     where = f"{time_col} >= '{_fmt(lo)}' AND {time_col} {op} '{_fmt(hi)}'"
     if category:
-        where += f" AND caseless_one_of(complaint_type, '{category}')"
+        quoted = category.replace("'", "''")
+        where += f" AND caseless_one_of(complaint_type, '{quoted}')"
     return {
         "$select": ",".join(columns),
         "$where": where,

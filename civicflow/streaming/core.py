@@ -40,6 +40,30 @@ def pages_stream(
     return _file_stream(spark, PAGES_SCHEMA, folder, pattern, files_per_batch)
 
 
+def table_stream(spark: SparkSession, schema: T.StructType, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a table folder as a stream, be it one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return _file_stream(spark, schema, path.toString(), None, None)
+    return _file_stream(spark, schema, tables_dir, f"{name}.parquet", None)
+
+
+def newest_batch(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """The folder of the last batch completely written under ``table``, or the last before ``before``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    found = []
+    for status in files.listStatus(path):
+        name, done = status.getPath().getName(), spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("batch_id=") and files.exists(done):
+            found.append(int(name.partition("=")[2]))
+    found = [b for b in found if before is None or b < before]
+    return batch_path(table, max(found)) if found else None
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until the query has processed everything available, then fail
     loudly if it stopped with an error."""
@@ -78,17 +102,6 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
         raise
 
 
-def read_batches_with_id(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Every batch folder under ``table`` with its ``batch_id``."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], full)
-        raise
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)

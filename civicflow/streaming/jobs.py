@@ -6,13 +6,14 @@ checkpoint, a ``*_table`` reader for what the sink holds, and a
 available is processed and returns the sink's contents.
 
 Sinks are exactly-once: file sinks commit through the checkpoint, and
-``foreachBatch`` sinks rewrite one folder per batch id (or merge
-idempotently), so a batch replayed after a failure changes nothing.
+``foreachBatch`` sinks write one folder per batch id, or new folders that a
+record names last, so a batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,24 +28,23 @@ from civicflow.operators.versions import latest_versions
 from civicflow.plans.common import DEFAULT, EXTRACT, PAGES, Params, output_dir
 from civicflow.plans import delivery
 from civicflow.plans.sqlparts import clean_rows, distance
-from civicflow.schema import RAW_NAMES, RAW_SCHEMA
+from civicflow.schema import PAGES_SCHEMA, RAW_NAMES, RAW_SCHEMA
 from civicflow.sources import pages as P
 from civicflow.sources.tables import work_path
 from civicflow.streaming.core import (
     as_instant,
     as_wall_clock,
     batch_path,
-    extract_stream,
-    pages_stream,
+    newest_batch,
     read_batches,
-    read_batches_with_id,
     read_or_empty,
     run_available,
+    table_stream,
 )
 
 
 def _extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_stream(spark, tables_dir, f"{EXTRACT}.parquet")
+    return table_stream(spark, RAW_SCHEMA, tables_dir, EXTRACT)
 
 
 def _run_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -105,7 +105,7 @@ def failed_attempts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_ingest_pages(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Parse delivery pages as they land, appending typed request rows."""
     out = _run_dir(spark, tables_dir, "stream_ingest_pages")
-    run_available(start_ingest_pages(pages_stream(spark, tables_dir, f"{PAGES}.parquet"), out))
+    run_available(start_ingest_pages(table_stream(spark, PAGES_SCHEMA, tables_dir, PAGES), out))
     return ingested_table(spark, out)
 
 
@@ -121,46 +121,44 @@ def _bucket(n: int):
     return F.pmod(F.xxhash64("unique_key"), F.lit(n)).cast("int")
 
 
-def merge_latest(batch: DataFrame, table: str, staging: str, buckets: int = _BUCKETS) -> tuple[list[int], DataFrame | None]:
+def _current_folders(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """The folder that holds each key bucket, by the newest record (or the newest before a batch)."""
+    record = newest_batch(spark, f"{table}/record", before)
+    return {r["key_bucket"]: r["folder"] for r in spark.read.parquet(record).collect()} if record else {}
+
+
+def _read_folders(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA).parquet(*[f"{table}/{f}" for f in folders])
+
+
+def merge_latest(batch: DataFrame, table: str, batch_id: int, buckets: int = _BUCKETS) -> tuple[list[int], DataFrame]:
     """Merge a batch into the keyed table at ``table``, latest version winning.
 
-    The table is partitioned by a hash bucket of the key; only buckets the
-    batch touches are read, merged and rewritten (dynamic partition
-    overwrite, through ``staging``). Merging the same batch twice gives the
-    same table, so a replayed batch changes nothing. Returns the touched
-    buckets and their merged rows.
+    The table is split by a hash bucket of the key. Buckets that the batch
+    touches are merged into new folders; a record of every bucket's current
+    folder is written last. A stop before that leaves the earlier record and
+    its folders as they were, and a replayed batch starts from the record
+    before it, so nothing is lost or repeated. Returns the touched buckets and
+    their merged rows, with ``key_bucket``.
     """
     spark = batch.sparkSession
-    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
-    incoming = (
-        latest_versions(batch.select(*RAW_NAMES))
-        .withColumn("key_bucket", _bucket(buckets))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    incoming = latest_versions(batch.select(*RAW_NAMES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = [r.key_bucket for r in incoming.select("key_bucket").distinct().collect()]
-        if not touched:
-            return [], None
-        existing = read_or_empty(spark, table, schema).where(F.col("key_bucket").isin(touched))
-        if existing.isEmpty():
-            incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "key_bucket"
-            ).parquet(table)
-            return touched, spark.read.schema(schema).parquet(table).where(F.col("key_bucket").isin(touched))
-        merged = latest_versions(existing.unionByName(incoming).drop("key_bucket")).withColumn(
-            "key_bucket", _bucket(buckets)
-        )
-        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+        touched = [r.b for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect()]
+        folders = _current_folders(spark, table, batch_id)
+        existing = _read_folders(spark, table, [folders[b] for b in touched if b in folders])
+        merged = latest_versions(existing.unionByName(incoming)).withColumn("key_bucket", _bucket(buckets))
+        written = f"data/{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.repartition("key_bucket").write.partitionBy("key_bucket").parquet(f"{table}/{written}")
     finally:
         incoming.unpersist()
-    staged = spark.read.schema(schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(table)
-    )
-    return touched, staged
+    folders |= {b: f"{written}/key_bucket={b}" for b in touched}
+    record = spark.createDataFrame(list(folders.items()), "key_bucket int, folder string").coalesce(1)
+    record.write.mode("overwrite").parquet(batch_path(f"{table}/record", batch_id))
+    new = _read_folders(spark, table, [folders[b] for b in touched])
+    return touched, new.withColumn("key_bucket", _bucket(buckets))
 
 
 def start_upsert_requests(
@@ -172,7 +170,7 @@ def start_upsert_requests(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, f"{out_dir}/requests", f"{out_dir}/_staging", buckets)
+        merge_latest(batch, f"{out_dir}/requests", batch_id, buckets)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", _checkpoint(out_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -180,8 +178,8 @@ def start_upsert_requests(
 
 
 def upserted_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
-    return read_or_empty(spark, f"{out_dir}/requests", schema).select(*RAW_NAMES)
+    table = f"{out_dir}/requests"
+    return _read_folders(spark, table, list(_current_folders(spark, table).values()))
 
 
 STREAM_UPSERT_REQUESTS_SQL = delivery.LATEST_REQUEST_VERSIONS_SQL
@@ -259,7 +257,7 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-STREAM_DAILY_INTAKE_SQL = """SELECT CAST(created_date AS DATE) AS day, lower(trim(complaint_type)) AS type,
+STREAM_DAILY_INTAKE_SQL = """SELECT CAST(created_date AS DATE) AS day, lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type,
        COUNT(*) AS requests
 FROM request_extract WHERE complaint_type IS NOT NULL GROUP BY 1, 2"""
 
@@ -395,15 +393,12 @@ BUCKET_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _latest_snapshot(spark: SparkSession, folder: str, before: int) -> DataFrame:
-    """The newest per-batch snapshot under ``folder`` written before batch ``before``."""
-    if not os.path.isdir(folder) and "://" not in folder:
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The newest per-batch snapshot under ``folder``, or the newest before a batch; it may be empty."""
+    newest = newest_batch(spark, folder, before)
+    if newest is None:
         return spark.createDataFrame([], BUCKET_COUNTS_SCHEMA)
-    snaps = read_batches_with_id(spark, folder, BUCKET_COUNTS_SCHEMA).where(F.col("batch_id") < before)
-    last = snaps.agg(F.max("batch_id").alias("b")).first().b
-    if last is None:
-        return spark.createDataFrame([], BUCKET_COUNTS_SCHEMA)
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.schema(BUCKET_COUNTS_SCHEMA).parquet(newest)
 
 
 def start_open_backlog(
@@ -422,9 +417,7 @@ def start_open_backlog(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched, merged = merge_latest(batch, table, f"{out_dir}/_staging", buckets)
-        if merged is None:
-            return
+        touched, merged = merge_latest(batch, table, batch_id, buckets)
         is_open = contains_ci("complaint_type", p.category) & F.col("closed_date").isNull()
         fresh = merged.where(is_open).groupBy("key_bucket", "borough").agg(
             F.count(F.lit(1)).alias("open_requests")
@@ -439,7 +432,7 @@ def start_open_backlog(
 
 def open_backlog_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Open requests per borough from the newest snapshot."""
-    snap = _latest_snapshot(spark, f"{out_dir}/bucket_counts", 1 << 62)
+    snap = _latest_snapshot(spark, f"{out_dir}/bucket_counts")
     return snap.groupBy("borough").agg(F.sum("open_requests").cast("long").alias("open_requests"))
 
 

@@ -68,12 +68,45 @@ def test_upsert_restarts_and_ends_at_latest_versions(spark, scratch):
     assert _same(final, delivery.latest_request_versions(spark, SF01))
 
 
-def test_merging_a_batch_twice_changes_nothing(spark, scratch):
-    batch = spark.read.parquet(f"{SF01}/request_extract.parquet").limit(500)
-    jobs.merge_latest(batch, f"{scratch}/t", f"{scratch}/s")
-    once = sorted(norm_rows(spark.read.parquet(f"{scratch}/t").collect()), key=repr)
-    jobs.merge_latest(batch, f"{scratch}/t", f"{scratch}/s")
-    assert sorted(norm_rows(spark.read.parquet(f"{scratch}/t").collect()), key=repr) == once
+def test_a_stop_during_a_merge_and_its_replay_lose_nothing(spark, scratch):
+    rows = spark.read.parquet(f"{SF01}/request_extract.parquet")
+    table = f"{scratch}/requests"
+    jobs.merge_latest(rows.filter("unique_key % 2 = 0"), table, 0)
+    before = jobs.upserted_table(spark, scratch).count()
+    jobs.merge_latest(rows, table, 1)
+    os.rename(f"{table}/record/batch_id=1", f"{scratch}/unwritten")  # as if stopped before the record
+    assert jobs.upserted_table(spark, scratch).count() == before
+    jobs.merge_latest(rows, table, 1)
+    jobs.merge_latest(rows, table, 1)
+    assert _same(jobs.upserted_table(spark, scratch), delivery.latest_request_versions(spark, SF01))
+
+
+def test_backlog_is_empty_once_the_last_request_closes(spark, scratch):
+    row = spark.read.schema(RAW_SCHEMA).parquet(f"{SF01}/request_extract.parquet").filter(
+        "closed_date IS NULL AND lower(complaint_type) LIKE '%elevator%' AND updated_at IS NOT NULL"
+    ).limit(1)
+    closed = row.withColumn("closed_date", row["created_date"]).withColumn(
+        "updated_at", row["updated_at"] + dt.timedelta(days=1)
+    )
+    for i, version in enumerate((row, closed)):
+        version.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        src = core.extract_stream(spark, f"{scratch}/in")
+        core.run_available(jobs.start_open_backlog(src, f"file:{scratch}/out"))
+        assert jobs.open_backlog_table(spark, f"file:{scratch}/out").count() == 1 - i
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, scratch):
+    for name in ("request_extract", "extract_pages"):
+        spark.read.parquet(f"{SF01}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (
+        jobs.stream_ingest_pages,
+        jobs.stream_upsert_requests,
+        jobs.stream_borough_counts,
+        jobs.stream_daily_intake,
+        jobs.stream_radius_alerts,
+        jobs.stream_open_backlog,
+    ):
+        assert _same(job(spark, scratch), job(spark, SF01)), job.__name__
 
 
 def test_open_backlog_with_newest_versions_first(spark, scratch):
