@@ -302,3 +302,23 @@ def open_requests_by_community_board(spark: SparkSession, tables_dir: str, p: Pa
             F.max("age").cast("int").alias("oldest_age_days"),
         )
     )
+
+
+INTAKE_BY_CHANNEL_AND_HOUR_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL})
+SELECT open_data_channel_type AS channel,
+       CASE WHEN CAST(created_date AS TIME) <> TIME '00:00:00' THEN CAST(hour(created_date) AS INTEGER) END AS hour,
+       COUNT(*) AS requests
+FROM latest GROUP BY 1, 2"""
+
+
+def intake_by_channel_and_hour(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Requests per intake channel and hour of day, to staff phone lines at the right times.
+
+    A request logged at exactly midnight has no time of day; its hour is NULL.
+    """
+    used = ["unique_key", "updated_at", "open_data_channel_type", "created_date"]
+    latest = versions.latest_versions(extract(spark, tables_dir).select(*used))
+    timed = F.col("created_date") != F.date_trunc("DAY", "created_date").cast("timestamp_ntz")
+    return latest.groupBy(
+        F.col("open_data_channel_type").alias("channel"), F.when(timed, F.hour("created_date")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("requests"))

@@ -43,7 +43,7 @@ _READ_OPTIONS = {
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write comma-separated CSV with a header and no index column, replacing ``path``.
 
-    Quoted empty strings stay distinct from NULL (written as nothing).
+    An empty string and NULL are both read back as NULL.
     """
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
