@@ -11,6 +11,7 @@ import pytest
 
 from civicflow.llm import decontaminate, lattice_lm, near_duplicates, repeats, toxicity
 from civicflow.llm.components import components
+from corpus_rows import no_docs, odd_docs
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 

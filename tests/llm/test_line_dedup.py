@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from civicflow.llm.line_dedup import drop_repeated_lines
+from corpus_rows import no_docs, odd_docs
 
 
 def by_hand(docs):

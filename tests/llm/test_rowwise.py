@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from civicflow.llm import quality_ledger, source_mix, token_prefixes, url_rules
 from civicflow.llm.queries import URL_RULES
+from corpus_rows import no_docs, odd_docs
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
