@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions import equals_ci, round_half_away
+from civicflow.functions import equals_ci, round_half_away, type_key
 from civicflow.operators import ordering, versions
 from civicflow.operators.clean import filter_time_between
 from civicflow.plans.common import DEFAULT, Params, extract, output_dir, pages
 from civicflow.plans.sqlparts import r2
 from civicflow.schema import RAW_NAMES
 from civicflow.sources import pages as P
-from civicflow.sources.tables import table_replace, work_path
+from civicflow.sources.csv_io import inferred_types, typed
+from civicflow.sources.tables import named_table_replace, table_replace, work_path
 
 
 def final_status(pages_df: DataFrame) -> DataFrame:
@@ -22,55 +23,36 @@ def final_status(pages_df: DataFrame) -> DataFrame:
     )
 
 
-def parse_delivery(spark: SparkSession, pages_df: DataFrame, landing: str) -> DataFrame:
-    """Text records of every page's final attempt, with their ``page_id``.
+def parse_delivery(pages_df: DataFrame) -> DataFrame:
+    """Text records of every page's final attempt.
 
     Fails before anything is written unless every final attempt is 200.
-    Bodies are landed under ``landing`` as one file per page.
     """
     P.require_delivered(final_status(pages_df))
-    finals = P.final_attempts(pages_df)
-    P.land_page_bodies(finals, landing)
-    return P.parse_landed_pages(spark, landing)
+    return P.parse_pages(P.final_attempts(pages_df)).drop("page_id")
 
 
-def ingest_pages(spark: SparkSession, pages_df: DataFrame, out_dir: str) -> DataFrame:
-    """Landed pages -> text records (landed) -> typed raw table (replaced)."""
-    text = parse_delivery(spark, pages_df, f"{out_dir}/page_bodies").drop("page_id")
-    landed = table_replace(text, f"{out_dir}/records_text")
+def ingest_pages(pages_df: DataFrame, out_dir: str) -> DataFrame:
+    """Delivered pages -> text records (landed) -> typed raw table (replaced)."""
+    landed = table_replace(parse_delivery(pages_df), f"{out_dir}/records_text")
     return table_replace(P.type_raw_records(landed), f"{out_dir}/raw")
 
 
 def ingest_extract(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Turn the delivered pages into the typed raw request table."""
-    out = output_dir(spark, tables_dir, "ingest_extract")
-    return ingest_pages(spark, pages(spark, tables_dir), out)
+    return ingest_pages(pages(spark, tables_dir), output_dir(spark, tables_dir, "ingest_extract"))
 
 
 def page_fetch_report(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Attempts, failures, final status and record count per page."""
-    pages_df = pages(spark, tables_dir)
-    finals = P.final_attempts(pages_df)
-    landing = work_path(spark, "page_fetch_report", "bodies", unique=True)
-    delivered = finals.where(F.col("final_status") == 200)
-    P.land_page_bodies(delivered, landing)
-    if delivered.isEmpty():
-        counts = spark.createDataFrame([], "page_id long, records long")
-    else:
-        counts = (
-            P.parse_landed_pages(spark, landing)
-            .groupBy("page_id")
-            .agg(F.count(F.lit(1)).alias("records"))
-        )
-    joined = finals.drop("body").join(counts, "page_id", "left")
-    return joined.select(
+    delivered = F.col("final_status") == 200
+    finals = P.final_attempts(pages(spark, tables_dir)).withColumn("body", F.when(delivered, F.col("body")))
+    return P.page_records(finals).select(
         *P.PAGE_KEY,
         "attempts",
         "failed_attempts",
         "final_status",
-        F.when(F.col("final_status") == 200, F.coalesce("records", F.lit(0)))
-        .cast("long")
-        .alias("records"),
+        F.when(delivered, F.size("records")).cast("long").alias("records"),
     )
 
 
@@ -83,9 +65,7 @@ def api_window_extract(
     end: str = "2024-12-31 09:42:31",
 ) -> DataFrame:
     """The delivery's requests of one category in a closed window, newest first."""
-    landing = work_path(spark, "api_window_extract", "bodies", unique=True)
-    text = parse_delivery(spark, pages(spark, tables_dir), landing).drop("page_id")
-    typed = P.type_raw_records(text)
+    typed = P.type_raw_records(parse_delivery(pages(spark, tables_dir)))
     kept = filter_time_between(typed.where(equals_ci("complaint_type", category)), "created_date", start, end)
     return ordering.global_row_number(
         kept,
@@ -93,13 +73,39 @@ def api_window_extract(
     )
 
 
-def merge_pages_into_extract(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
-    """Upsert the delivery into the raw table by request number, latest version winning."""
-    out = output_dir(spark, tables_dir, "merge_pages_into_extract")
-    text = parse_delivery(spark, pages(spark, tables_dir), f"{out}/page_bodies").drop("page_id")
-    incoming = P.type_raw_records(text)
-    merged = versions.merge_versions(extract(spark, tables_dir).select(*RAW_NAMES), incoming)
-    return table_replace(merged, f"{out}/request_extract")
+def merge_pages_into_extract(
+    spark: SparkSession, tables_dir: str, p: Params = DEFAULT, base: DataFrame | None = None
+) -> DataFrame:
+    """Upsert the delivery into the raw table by request number, latest version winning.
+
+    ``base`` is the table to merge into, such as the result of the delivery
+    before; by default the original extract. Each run writes a table of its own,
+    so ``base`` may be any earlier result.
+    """
+    base = extract(spark, tables_dir) if base is None else base
+    incoming = P.type_raw_records(parse_delivery(pages(spark, tables_dir)))
+    merged = versions.merge_versions(base.select(*RAW_NAMES), incoming)
+    return table_replace(merged, work_path(spark, "merge_pages_into_extract", unique=True))
+
+
+def load_csv_as_table(
+    spark: SparkSession,
+    tables_dir: str,
+    p: Params = DEFAULT,
+    name: str = "delivered_requests",
+    keep_text: tuple[str, ...] = ("incident_zip", "bbl"),
+) -> DataFrame:
+    """Load the delivery into the table ``name`` without a written schema.
+
+    Types come from all values; the identifiers in ``keep_text`` stay text.
+    Returns each column's position, name, type and number of non-empty values.
+    """
+    landed = work_path(spark, "load_csv_as_table", unique=True)
+    text = table_replace(parse_delivery(pages(spark, tables_dir)), landed)
+    types = inferred_types(text, keep_text)
+    named_table_replace(typed(text, types), name)
+    rows = [(i, column, kind, filled) for i, (column, (kind, filled)) in enumerate(types.items(), start=1)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, filled bigint")
 
 
 LATEST_REQUEST_VERSIONS_SQL = """SELECT * FROM request_extract
@@ -322,3 +328,42 @@ def intake_by_channel_and_hour(spark: SparkSession, tables_dir: str, p: Params =
     return latest.groupBy(
         F.col("open_data_channel_type").alias("channel"), F.when(timed, F.hour("created_date")).alias("hour")
     ).agg(F.count(F.lit(1)).alias("requests"))
+
+
+TIME_TO_CLOSE_CURVE_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+cut AS (SELECT CAST(max(updated_at) AT TIME ZONE 'UTC' AS DATE) AS d FROM request_extract),
+timed AS (SELECT lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type, closed_date IS NOT NULL AS is_closed,
+                 datediff('day', CAST(created_date AS DATE), coalesce(CAST(closed_date AS DATE), cut.d)) AS days
+          FROM latest, cut WHERE complaint_type IS NOT NULL),
+per_day AS (SELECT type, days, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_closed) AS closed
+            FROM timed WHERE days >= 0 GROUP BY 1, 2),
+risk AS (SELECT *, SUM(n) OVER (PARTITION BY type ORDER BY days DESC) AS at_risk FROM per_day)
+SELECT type, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, closed,
+       product(1 - CAST(closed AS DOUBLE) / CAST(at_risk AS DOUBLE)) OVER (PARTITION BY type ORDER BY days) AS still_open
+FROM risk WHERE closed > 0"""
+
+
+def time_to_close_curve(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Share of each request type still open after so many days (Kaplan-Meier).
+
+    Open requests count as at risk up to the extract's cut-off, so slow types
+    don't look fast just because their hard cases are still open. Windows run
+    over one row per type and day, not over requests.
+    """
+    raw = extract(spark, tables_dir)
+    used = ["unique_key", "updated_at", "complaint_type", "created_date", "closed_date"]
+    latest = versions.latest_versions(raw.select(*used)).where(F.col("complaint_type").isNotNull())
+    # The cut-off is a one-row aggregate, so broadcasting it is safe.
+    timed = latest.crossJoin(F.broadcast(_cut_off(raw))).select(
+        type_key("complaint_type").alias("type"),
+        "closed_date",
+        F.datediff(F.coalesce(F.to_date("closed_date"), "_cut"), F.to_date("created_date")).alias("days"),
+    )
+    per_day = timed.where("days >= 0").groupBy("type", "days").agg(
+        F.count(F.lit(1)).alias("n"), F.count("closed_date").alias("closed")
+    )
+    by_type = Window.partitionBy("type")
+    at_risk = F.sum("n").over(by_type.orderBy(F.desc("days")))
+    closing = per_day.withColumn("at_risk", at_risk).where("closed > 0")
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_type.orderBy("days"))
+    return closing.select("type", "days", "at_risk", "closed", still_open.alias("still_open"))

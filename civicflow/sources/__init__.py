@@ -3,8 +3,8 @@
 from civicflow.sources.csv_io import csv_scan, csv_sink, land_raw, matrix_csv_roundtrip
 from civicflow.sources.pages import (
     final_attempts,
-    land_page_bodies,
-    parse_landed_pages,
+    page_records,
+    parse_pages,
     require_delivered,
     type_raw_records,
 )
@@ -23,12 +23,12 @@ __all__ = [
     "csv_sink",
     "describe_columns",
     "final_attempts",
-    "land_page_bodies",
+    "page_records",
     "land_raw",
     "matrix_csv_roundtrip",
     "parquet_scan",
     "parquet_sink",
-    "parse_landed_pages",
+    "parse_pages",
     "read_table",
     "require_delivered",
     "table_replace",

@@ -1,14 +1,13 @@
-"""Delivered CSV pages: pick each page's final attempt, land, parse and type.
+"""Delivered CSV pages: pick each page's final attempt, parse and type it.
 
 A delivery arrives as fetch attempts of pages of daily slices. Each final
-page body is a CSV file with a header; bodies are landed as one text file
-per page and parsed by Spark's CSV reader, which keeps quoted commas, doubled
-quotes and quoted line breaks, and splits the work by file.
+page body is a CSV file with a header. Bodies are split into records and
+parsed where they are, so a delivery of any number of pages makes no files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +15,19 @@ from civicflow.schema import CSV_HEADER, RAW_COLUMNS, SYSTEM_FIELDS
 
 PAGE_KEY = ["slice_start", "page_no"]
 
+#: One CSV record: text outside quotes up to a line break, and whole quoted fields.
+_RECORD = r'((?:[^"\n]++|"[^"]*+")++)'
+_CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "maxCharsPerColumn": "-1",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
 
 class DeliveryIncomplete(RuntimeError):
     """A page's latest attempt did not return status 200."""
@@ -63,49 +75,35 @@ def require_delivered(finals: DataFrame) -> None:
         raise DeliveryIncomplete(f"pages not delivered: {shown}")
 
 
-def land_page_bodies(bodies: DataFrame, path: str) -> None:
-    """Write each page body as its own text file under ``path/page_id=<id>/``."""
-    (
-        bodies.select("page_id", "body")
-        .write.mode("overwrite")
-        .partitionBy("page_id")
-        .text(path)
-    )
-
+def page_records(pages: DataFrame, header: list[str] | None = None) -> DataFrame:
+    """``pages`` with ``records``, the CSV records of each ``body``, in its place.
 
-def _header_schema(header: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in header])
+    A record ends at a line break outside quotes. The first one must be
+    ``header`` (by default the extract's 43 columns) and is dropped; another
+    header fails the job. A NULL or empty body has no records.
+    """
+    expected = ",".join(header or CSV_HEADER)
+    lines = F.regexp_extract_all(F.coalesce("body", F.lit("")), F.lit(_RECORD), F.lit(1))
+    records = F.filter(F.transform(lines, lambda r: F.rtrim(r, F.lit("\r"))), lambda r: r != "")
+    found = pages.withColumn("body", records)
+    matches = F.replace(F.get("body", F.lit(0)), F.lit('"'), F.lit("")) == expected
+    checked = F.when((F.size("body") == 0) | matches, F.slice("body", 2, F.size("body"))).otherwise(
+        F.raise_error(F.concat(F.lit("unexpected header: "), F.get("body", F.lit(0))))
+    )
+    return found.withColumn("records", checked).drop("body")
 
 
-def parse_landed_pages(
-    spark: SparkSession, path: str, header: list[str] | None = None
-) -> DataFrame:
-    """Parse landed page files into text records plus their ``page_id``.
+def parse_pages(pages: DataFrame, header: list[str] | None = None) -> DataFrame:
+    """Text records of the pages' bodies plus their ``page_id``.
 
-    Every file must start with ``header`` (by default the extract's 43
-    columns); a different header fails the read. Empty fields become NULL,
-    everything else is kept as delivered. System fields lose their colon.
+    Quoted commas, doubled quotes and quoted line breaks are kept. Empty
+    fields become NULL, everything else stays as delivered; a record with too
+    few or too many fields fails the job. System fields lose their colon.
     """
     header = header or CSV_HEADER
-    records = (
-        spark.read.options(
-            header="true",
-            multiLine="true",
-            sep=",",
-            quote='"',
-            escape='"',
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-            enforceSchema="false",
-            mode="FAILFAST",
-        )
-        .schema(_header_schema(header))
-        .csv(path)
-    )
-    renamed = [
-        F.col(f"`{n}`").alias(SYSTEM_FIELDS.get(n, n)) for n in header
-    ]
-    return records.select(F.col("page_id").cast("long").alias("page_id"), *renamed)
+    schema = ", ".join(f"`{SYSTEM_FIELDS.get(n, n)}` string" for n in header)
+    records = page_records(pages.select("page_id", "body"), header).select("page_id", F.explode("records").alias("record"))
+    return records.select("page_id", F.from_csv("record", schema, _CSV_OPTIONS).alias("fields")).select("page_id", "fields.*")
 
 
 def type_raw_records(text: DataFrame) -> DataFrame:
@@ -123,4 +121,3 @@ def type_raw_records(text: DataFrame) -> DataFrame:
         else:
             cols.append(c.cast(dtype).alias(name))
     return text.select(*cols)
-

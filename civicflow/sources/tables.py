@@ -41,6 +41,20 @@ def table_replace(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def named_table_replace(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` readable as the catalog table ``name``, in place of an earlier one.
+
+    Rows go to a new folder first; the name then moves to it in one step. A
+    failed write therefore leaves the earlier table as it was. The name is a
+    view over the folder, and earlier folders stay for readers that still use them.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "named", unique=True)
+    df.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

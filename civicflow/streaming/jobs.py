@@ -77,16 +77,15 @@ def start_ingest_pages(pages: DataFrame, out_dir: str, available_now: bool = Tru
     ``out_dir/raw``; record every other attempt in ``out_dir/failed_attempts``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         failed = batch.where(F.col("http_status") != 200).select(*FAILED_SCHEMA.fieldNames())
         if not failed.isEmpty():
             failed.write.mode("overwrite").parquet(batch_path(f"{out_dir}/failed_attempts", batch_id))
-        delivered = batch.where(F.col("http_status") == 200).select("page_id", "body")
-        if delivered.isEmpty():
+        is_delivered = F.col("http_status") == 200
+        if batch.where(is_delivered).isEmpty():
             return
-        landing = batch_path(f"{out_dir}/page_bodies", batch_id)
-        P.land_page_bodies(delivered, landing)
-        typed = P.type_raw_records(P.parse_landed_pages(spark, landing))
+        # A failed attempt's body is no CSV; without it the page has no records.
+        delivered = batch.select("page_id", F.when(is_delivered, F.col("body")).alias("body"))
+        typed = P.type_raw_records(P.parse_pages(delivered))
         typed.write.mode("overwrite").parquet(batch_path(f"{out_dir}/raw", batch_id))
 
     writer = pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", _checkpoint(out_dir))

@@ -9,11 +9,14 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.operators import versions
 from civicflow.plans import delivery as jobs
 from civicflow.schema import CSV_HEADER, PAGES_SCHEMA, RAW_COLUMNS
 from civicflow.sources import pages as P
+from civicflow.sources.csv_io import csv_scan, csv_sink, inferred_types, typed
+from civicflow.sources.tables import named_table_replace
 from conftest import ODD, SF01, norm_rows
 
 
@@ -80,7 +83,7 @@ def test_failed_final_attempt_fails_before_writing(spark, scratch):
         _page(3, 2, 2, 500, '{"error": true}'),
     ]
     with pytest.raises(P.DeliveryIncomplete):
-        jobs.ingest_pages(spark, _pages(spark, rows), scratch)
+        jobs.ingest_pages(_pages(spark, rows), scratch)
     assert os.listdir(scratch) == []
 
 
@@ -89,12 +92,34 @@ def test_record_spanning_lines_counts_once(spark, scratch):
     fields = ["7"] + [""] * (len(CSV_HEADER) - 1)
     fields[CSV_HEADER.index("resolution_description")] = '"line one\r\nline ""two"""'
     body = HEADER + "\n" + ",".join(fields)
-    out = jobs.ingest_pages(spark, _pages(spark, [_page(9, 3, 1, 200, body)]), scratch)
+    out = jobs.ingest_pages(_pages(spark, [_page(9, 3, 1, 200, body)]), scratch)
     row = out.first()
     assert out.count() == 1
     assert row.unique_key == 7 and row.resolution_description == 'line one\r\nline "two"'
 
 
+def test_windows_line_ends_and_blank_lines(spark, scratch):
+    blank = "," * (len(CSV_HEADER) - 1)
+    body = HEADER + "\r\n" + "1" + blank + "\r\n\r\n" + "2" + blank + "\r\n"
+    out = jobs.ingest_pages(_pages(spark, [_page(9, 3, 1, 200, body), _page(10, 4, 1, 200, "")]), scratch)
+    assert sorted(r.unique_key for r in out.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("body", ["a,b\n1,2", HEADER + "\n1,2", HEADER + '\n1,"open'], ids=["header", "short", "quote"])
+def test_malformed_pages_fail(spark, body):
+    with pytest.raises(Exception, match="(?i)header|malformed"):
+        P.parse_pages(_pages(spark, [_page(9, 3, 1, 200, body)])).collect()
+
+
+def test_deliveries_build_on_each_other(spark):
+    # Made-up base table: one request that neither the extract nor the pages know.
+    known = spark.read.parquet(f"{SF01}/request_extract.parquet").limit(1).withColumn("unique_key", F.lit(-5).cast("long"))
+    merged = jobs.merge_pages_into_extract(spark, SF01, base=known)
+    again = jobs.merge_pages_into_extract(spark, SF01, base=merged)
+    assert merged.where("unique_key = -5").count() == again.where("unique_key = -5").count() == 1
+    assert merged.count() == again.count()
+
+
 def test_page_report_counts_attempts_and_records(spark):
     rep = {(r.slice_start, r.page_no): r for r in jobs.page_fetch_report(spark, SF01).collect()}
     finals = _final_bodies(SF01)
@@ -155,8 +180,6 @@ def test_repeat_requests_window_edges(spark):
 
 
 def test_backlog_age_buckets(spark):
-    from pyspark.sql import functions as F
-
     cut = dt.date(2024, 12, 31)
     ages = [0, 7, 8, 30, 31, 90, 91, -1]
     rows = [(i, "HUO", dt.datetime.combine(cut - dt.timedelta(days=a), dt.time(12)), None) for i, a in enumerate(ages)]
@@ -192,3 +215,49 @@ def test_resolution_phrasings_mask_numbers_and_space(spark):
     df = spark.createDataFrame(rows, "unique_key bigint, complaint_type string, resolution_description string")
     got = [tuple(r) for r in versions.resolution_phrasings(df, 5).orderBy("phrasing_rank").collect()]
     assert got == [("heat", 1, "fixed on floor #. closed.", 3, 75.0), ("heat", 2, "no access.", 1, 25.0)]
+
+
+def test_inferred_types_keep_identifiers(spark):
+    # Made-up values: one column for each kind of value and its near misses.
+    columns = {
+        "whole": (["1", "-20", ""], "bigint"),
+        "huge": (["1", "99999999999999999999", None], "double"),
+        "decimal": (["1", "2.50", "-3e-4"], "double"),
+        "zip": (["10001", "07030", None], "string"),
+        "plus": (["+1", "2", "3"], "string"),
+        "local": (["2025-01-03T08:15:00", "2025-01-03T08:15:00.123456", None], "timestamp_ntz"),
+        "utc": (["2025-01-03T08:15:00Z", None, None], "timestamp"),
+        "mixed": (["2025-01-03T08:15:00Z", "2025-01-03T08:15:00", None], "string"),
+        "wrong_day": (["2025-02-30T08:15:00", None, None], "string"),
+        "line_end": (["1\n", None, None], "string"),
+        "none": ([None, "", None], "string"),
+        "key": (["1", "2", "3"], "string"),
+    }
+    rows = list(zip(*[values for values, _ in columns.values()]))
+    text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    types = inferred_types(text, keep_text=["key"])
+    assert {c: t for c, (t, _) in types.items()} == {c: t for c, (_, t) in columns.items()}
+    assert types["whole"][1] == 2 and types["none"][1] == 0
+    assert typed(text, types).first().zip == "10001"
+
+
+def test_csv_scan_infers_types(spark, scratch):
+    csv_sink(spark.createDataFrame([("07030", 1)], "zip string, n int"), f"{scratch}/t")
+    assert csv_scan(spark, f"{scratch}/t", infer=True).dtypes == [("zip", "string"), ("n", "bigint")]
+
+
+def test_load_csv_as_named_table(spark):
+    found = {r.column_name: r for r in jobs.load_csv_as_table(spark, SF01, name="delivered_test").collect()}
+    table = spark.table("delivered_test")
+    assert table.dtypes == [(c, r.data_type) for c, r in found.items()]
+    assert found["incident_zip"].data_type == found["bbl"].data_type == "string"
+    raw = jobs.ingest_extract(spark, SF01)
+    assert table.count() == raw.count() and found["closed_date"].filled == raw.where("closed_date IS NOT NULL").count()
+
+
+def test_failed_load_keeps_the_earlier_table(spark):
+    named_table_replace(spark.range(3), "kept_test")
+    with pytest.raises(Exception, match="stop here"):
+        named_table_replace(spark.range(2).select(F.raise_error(F.lit("stop here")).cast("int").alias("x")), "kept_test")
+    assert spark.table("kept_test").count() == 3
+    assert named_table_replace(spark.range(5).selectExpr("'a' AS b"), "kept_test").count() == 5
