@@ -17,7 +17,7 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_position") -> DataFrame:
-    """Number all rows from 1 in ``order``; the result is sorted by ``name``.
+    """Number all rows from 1 in ``order``; the result stays in that order.
 
     The sorted rows are checkpointed to the shared folder, so the numbering
     survives executor loss and both passes see the same partitions.
@@ -40,7 +40,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_posit
         .withColumn(name, F.col("_offset") + low + 1)
         .drop("_part", "_offset", "_mid")
     )
-    return numbered.select(name, *[c for c in numbered.columns if c != name]).orderBy(name)
+    return numbered.select(name, *[c for c in numbered.columns if c != name])
 
 
 def sort_newest_first(df: DataFrame, ts: str = "created_date", key: str = "unique_key") -> DataFrame:

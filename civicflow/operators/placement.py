@@ -10,10 +10,14 @@ one round long and a lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.functions import haversine_miles
+from civicflow.functions.geo import EARTH_RADIUS_MILES
 from civicflow.operators.geo import NoPoints
 from civicflow.operators.spatial import radius_join
 from civicflow.sources.tables import shared_dir
@@ -125,25 +129,42 @@ def kmeans_fixed_point(
 # ---------------------------------------------------------------- greedy cover
 
 
+# Positions are grouped in squares of 0.001 degrees; none lies farther from its
+# square's middle than this many miles.
+_SQUARES_PER_DEGREE = 1000
+_SQUARE_REACH = math.radians(0.5 / _SQUARES_PER_DEGREE) * math.sqrt(2) * EARTH_RADIUS_MILES + 1e-6
+
+
 def greedy_cover(points: DataFrame, cells: DataFrame, k: int = 5, miles: float = 1.0) -> DataFrame:
     """Pick up to ``k`` candidate cells one at a time, each covering the most
     points not yet covered within ``miles`` of the cell's mean position.
 
     Ties go to lower lat_bin, then lon_bin; it stops before a step that
-    would add no point. Coverage pairs come from a grid-bucketed radius join
-    of distinct positions with candidates; each step removes the newly
-    covered positions from the pairs.
+    would add no point. Squares that lie wholly within the radius of a
+    candidate count by their total; only positions in squares on its edge are
+    measured one by one. What is stored are pairs of candidates and squares,
+    whose number depends on the area, not on the points.
     """
     spark = points.sparkSession
-    pos = weighted_positions(points).withColumn("pos_id", F.monotonically_increasing_id())
-    pos = _checkpoint(pos)  # ids must not change if a partition is recomputed
+    square = [F.floor(F.col(c) * _SQUARES_PER_DEGREE).alias(n) for c, n in (("lat", "si"), ("lon", "sj"))]
+    left = _checkpoint(weighted_positions(points).select("*", *square))
+    middles = left.select("si", "sj").distinct().select(
+        "si", "sj", *[((F.col(c) + 0.5) / _SQUARES_PER_DEGREE).alias(n) for c, n in (("si", "lat"), ("sj", "lon"))]
+    )
     cands = cells.select("lat_bin", "lon_bin", F.col("avg_lat").alias("site_lat"), F.col("avg_lon").alias("site_lon"))
-    pairs = radius_join(pos, cands, miles, lat="lat", lon="lon").select("lat_bin", "lon_bin", "pos_id", "w")
-    pairs = _checkpoint(pairs)
+    near = radius_join(middles, cands, miles + _SQUARE_REACH, lat="lat", lon="lon").select(
+        *cands.columns, "si", "sj", (F.col("distance_miles") <= miles - _SQUARE_REACH).alias("whole")
+    )
+    near = _checkpoint(near)
     steps, covered = [], 0
     for step in range(1, k + 1):
+        totals = left.groupBy("si", "sj").agg(F.sum("w").alias("w"))
+        inside = near.where("whole").join(totals, ["si", "sj"]).select(*cands.columns, "w")
+        edge = near.where("NOT whole").join(left, ["si", "sj"])
+        edge = edge.where(haversine_miles("lat", "lon", F.col("site_lat"), F.col("site_lon")) <= miles)
         best = (
-            pairs.groupBy("lat_bin", "lon_bin")
+            inside.union(edge.select(*cands.columns, "w"))
+            .groupBy(*cands.columns)
             .agg(F.sum("w").alias("gain"))
             .orderBy(F.desc("gain"), "lat_bin", "lon_bin")
             .first()
@@ -152,8 +173,7 @@ def greedy_cover(points: DataFrame, cells: DataFrame, k: int = 5, miles: float =
             break
         covered += int(best.gain)
         steps.append((step, best.lat_bin, best.lon_bin, int(best.gain), covered))
-        newly = pairs.where((F.col("lat_bin") == best.lat_bin) & (F.col("lon_bin") == best.lon_bin)).select("pos_id")
-        pairs = _checkpoint(pairs.join(newly, "pos_id", "left_anti"))
+        left = left.where(haversine_miles("lat", "lon", F.lit(best.site_lat), F.lit(best.site_lon)) > miles)
     return spark.createDataFrame(
         steps, "step int, lat_bin double, lon_bin double, new_points bigint, covered_points bigint"
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.functions import round_half_away, year_label
+from civicflow.functions import haversine_miles, round_half_away, year_label
 from civicflow.operators.spatial import filter_within_radius
 
 DEFAULT_YEARS = [str(y) for y in range(2010, 2024)]
@@ -127,22 +127,12 @@ def linear_trend_wide(matrix: DataFrame, years: list[str], next_year: int) -> Da
     )
 
 
-def share_of_total(
-    part: DataFrame, whole: DataFrame, keys: list[str], part_col: str, whole_col: str, pct: str
-) -> DataFrame:
-    """Per key of ``whole``: the part's count (0 when absent), the whole's
-    count, and the part as a percentage to 2 places. Keys match NULL-safely,
-    so a NULL type is its own key."""
-    p = part.select(*[F.col(k).alias(f"_p_{k}") for k in keys], part_col)
-    cond = None
-    for k in keys:
-        term = whole[k].eqNullSafe(p[f"_p_{k}"])
-        cond = term if cond is None else cond & term
-    joined = whole.join(p, cond, "left")
-    filled = F.coalesce(F.col(part_col), F.lit(0)).cast("long")
-    return joined.select(
-        *[whole[k] for k in keys],
-        filled.alias(part_col),
-        whole[whole_col],
-        round_half_away(filled * 100 / whole[whole_col], 2).alias(pct),
+def radius_share(history: DataFrame, lat0: float, lon0: float, miles: float = 1.0) -> DataFrame:
+    """Per year and type: requests within ``miles`` of a site, all requests,
+    and the first as a percentage of the second to 2 places, in one pass."""
+    distance = haversine_miles("latitude", "longitude", F.lit(lat0), F.lit(lon0))
+    counts = history.groupBy(year_label("created_date").alias("year"), "complaint_type").agg(
+        F.count_if(distance <= miles).alias("requests_in_radius"), F.count(F.lit(1)).alias("city_requests")
     )
+    share = round_half_away(F.col("requests_in_radius") * 100 / F.col("city_requests"), 2)
+    return counts.withColumn("pct_in_radius", share)

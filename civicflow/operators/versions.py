@@ -188,8 +188,9 @@ def resolution_phrasings(latest: DataFrame, k: int = 5) -> DataFrame:
 
     Texts are compared as phrasings: digits masked as ``#``, runs of white
     space collapsed, trimmed and lower-cased, so the same template with
-    different numbers counts once. Counts combine on the map side; the
-    ranking window sorts one type's distinct phrasings, not its rows.
+    different numbers counts once. Counts combine on the map side, and totals
+    are summed apart from the ranking, so that each task passes on only its
+    own ``k`` best phrasings of a type.
     """
     text = F.col("resolution_description")
     phrasing = F.lower(F.trim(F.regexp_replace(F.regexp_replace(text, "[0-9]+", "#"), r"\s+", " ")))
@@ -198,12 +199,13 @@ def resolution_phrasings(latest: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(type_key("complaint_type").alias("type"), phrasing.alias("phrasing"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    per_type = Window.partitionBy("type")
-    ranked = counts.select(
+    totals = counts.groupBy("type").agg(F.sum("requests").alias("total"))
+    order = Window.partitionBy("type").orderBy(F.desc("requests"), F.asc("phrasing"))
+    top = counts.withColumn("phrasing_rank", F.row_number().over(order).cast("int")).where(F.col("phrasing_rank") <= k)
+    return top.join(totals, "type").select(
         "type",
-        F.row_number().over(per_type.orderBy(F.desc("requests"), F.asc("phrasing"))).cast("int").alias("phrasing_rank"),
+        "phrasing_rank",
         "phrasing",
         "requests",
-        round_half_away(F.col("requests") * 100 / F.sum("requests").over(per_type), 2).alias("share_pct"),
+        round_half_away(F.col("requests") * 100 / F.col("total"), 2).alias("share_pct"),
     )
-    return ranked.where(F.col("phrasing_rank") <= k)

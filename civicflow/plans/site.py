@@ -38,7 +38,7 @@ from civicflow.plans.sqlparts import (
     site_prefix,
 )
 from civicflow.sources.csv_io import matrix_csv_roundtrip
-from civicflow.sources.tables import table_replace
+from civicflow.sources.tables import table_replace, work_path
 
 _SITE = site_prefix()
 _YEARS_SQL = ", ".join(f"'{y}'" for y in DEFAULT.years)
@@ -92,7 +92,9 @@ FROM a CROSS JOIN b LEFT JOIN dens d ON d.lat_bin = a.lat_bin AND d.lon_bin = b.
 
 def density_matrix(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Zero-filled latitude by longitude heat-map grid over observed bins, long form."""
-    return geo.density_matrix(geo.density_cells(points(spark, tables_dir, p), p.digits))
+    cells = geo.density_cells(points(spark, tables_dir, p), p.digits)
+    # The grid uses the cells three times; stored once, the extract is read once.
+    return geo.density_matrix(table_replace(cells, work_path(spark, "density_matrix", unique=True)))
 
 
 SERVICE_RING_SQL = f"""{_SITE}
@@ -360,11 +362,8 @@ FROM c LEFT JOIN r ON c.year = r.year AND c.complaint_type IS NOT DISTINCT FROM
 
 def radius_share_of_city(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """Share of each type's yearly city volume that falls within the radius."""
-    near = _radius_counts(spark, tables_dir, p)
-    city = trends.year_type_counts(history(spark, tables_dir), name="city_requests")
-    return trends.share_of_total(
-        near, city, ["year", "complaint_type"], "requests_in_radius", "city_requests", "pct_in_radius"
-    )
+    site = find_site(spark, tables_dir, p)
+    return trends.radius_share(history(spark, tables_dir), site.lat, site.lon, p.miles)
 
 
 _SERIES_CTE = f"""series AS (

@@ -66,3 +66,13 @@ def test_bounded_site_list_is_broadcast_into_an_equi_join(spark):
     sites = spark.createDataFrame([(1, 40.78, -73.96)], "site int, site_lat double, site_lon double")
     text = plan_text(spatial.radius_join(rows, sites, 1.0, broadcast_sites=True))
     assert "BroadcastHashJoin" in text and "NestedLoop" not in text
+
+
+def test_share_of_city_reads_the_history_once(spark):
+    plan = site.radius_share_of_city(spark, SF01)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_numbering_rows_sorts_them_once(spark):
+    plan = reports.sort_newest_first(spark, SF01)._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort " not in plan  # the sorted rows are stored before they are numbered
