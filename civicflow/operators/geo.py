@@ -18,6 +18,7 @@ from civicflow.functions import (
     round_half_away,
     round_half_even,
     site_link,
+    zero_fill,
 )
 
 
@@ -118,7 +119,7 @@ def density_matrix(cells: DataFrame) -> DataFrame:
     mesh = lat_axis.crossJoin(lon_axis)
     return (
         mesh.join(cells, ["lat_bin", "lon_bin"], "left")
-        .select("lat_bin", "lon_bin", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+        .select("lat_bin", "lon_bin", zero_fill("count").alias("count"))
     )
 
 
@@ -127,7 +128,7 @@ def density_matrix_wide(cells: DataFrame, lon_bins: list[float]) -> DataFrame:
     names = [str(b) for b in lon_bins]
     wide = cells.groupBy("lat_bin").pivot("lon_bin", lon_bins).agg(F.sum("count"))
     return wide.select(
-        "lat_bin", *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias(n) for n in names]
+        "lat_bin", *[zero_fill(f"`{n}`").alias(n) for n in names]
     )
 
 

@@ -46,8 +46,3 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_posit
 def sort_newest_first(df: DataFrame, ts: str = "created_date", key: str = "unique_key") -> DataFrame:
     """Rows by ``ts`` descending with NULL first, ties by ``key`` ascending."""
     return df.orderBy(F.desc_nulls_first(ts), F.asc_nulls_last(key))
-
-
-def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
-    """The first ``k`` rows in ``order`` (planned as a per-partition top-k, no full sort)."""
-    return df.orderBy(*order).limit(k)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.functions import haversine_miles, round_half_away, year_label
+from civicflow.functions import haversine_miles, round_half_away, year_label, zero_fill
 from civicflow.operators.spatial import filter_within_radius
 
 DEFAULT_YEARS = [str(y) for y in range(2010, 2024)]
@@ -47,7 +47,7 @@ def year_matrix(counts: DataFrame, years: list[str], value: str = "requests_in_r
     wide = counts.groupBy("complaint_type").pivot("year", years).agg(F.sum(value))
     return wide.select(
         "complaint_type",
-        *[F.coalesce(F.col(f"`{y}`"), F.lit(0)).cast("long").alias(y) for y in years],
+        *[zero_fill(f"`{y}`").alias(y) for y in years],
     )
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.operators import quality
-from civicflow.operators.clean import add_closed_in_days, clean_requests, normalize_columns
+from civicflow.operators.clean import add_closed_in_days, clean_requests, filter_not_null, filter_one_of_ci, normalize_columns
+from civicflow.operators.geo import density_matrix_wide
 from civicflow.plans import cleaning as jobs
 from civicflow.schema import RAW_SCHEMA
-from civicflow.sources.csv_io import csv_scan, csv_sink
+from civicflow.sources.csv_io import csv_scan, csv_sink, land_raw
+from civicflow.sources.tables import table_scan
 from conftest import SF01
 
 
@@ -105,11 +107,43 @@ def test_csv_copy_round_trips_hard_text(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_export_writes_both_copies(spark):
+def test_export_ranks_request_types(spark):
     ranking = jobs.export_and_verify(spark, SF01).collect()
     assert ranking and ranking == sorted(ranking, key=lambda r: (-r.issues, r.complaint_type))
 
 
+def test_both_exported_copies_hold_the_clean_rows(spark, scratch):
+    clean = jobs.clean_requests(spark, SF01)
+    jobs.export_clean(clean, scratch)
+    expected = sorted(map(tuple, clean.collect()), key=repr)
+    for copy in (spark.read.parquet(f"{scratch}/parquet"), csv_scan(spark, f"{scratch}/csv", schema=clean.schema)):
+        assert sorted(map(tuple, copy.collect()), key=repr) == expected
+
+
+def test_landed_records_are_text(spark, scratch):
+    rows = spark.createDataFrame([("07030", 1, None), (' "a",\nb ', 2, 2.5)], "zip string, n int, x double")
+    landed = land_raw(rows, f"{scratch}/landed")
+    assert landed.dtypes == [("zip", "string"), ("n", "string"), ("x", "string")]
+    assert sorted(map(tuple, landed.collect())) == [(' "a",\nb ', "2", "2.5"), ("07030", "1", None)]
+
+
+def test_filters_on_values_and_nulls(spark):
+    rows = spark.createDataFrame([("Queens", 1), ("QUEENS ", 2), (None, 3), ("bronx", None)], "borough string, n int")
+    assert [r.n for r in filter_one_of_ci(rows, "borough", ["QUEENS"]).collect()] == [1]
+    assert [r.n for r in filter_not_null(rows, ["borough", "n"]).collect()] == [1, 2]
+
+
+def test_table_scan_reads_by_name(spark):
+    spark.range(3).createOrReplaceTempView("scan_test")
+    assert table_scan(spark, "scan_test").count() == 3
+
+
+def test_wide_heat_map_fills_gaps_with_zero(spark):
+    cells = spark.createDataFrame([(40.1, -73.9, 2), (40.2, -73.8, 1)], "lat_bin double, lon_bin double, count long")
+    wide = density_matrix_wide(cells, [-73.9, -73.8]).orderBy("lat_bin")
+    assert [tuple(r) for r in wide.collect()] == [(40.1, 2, 0), (40.2, 0, 1)]
+
+
 def test_single_checks_agree_with_the_report(spark):
     clean = jobs.clean_requests(spark, SF01)
     report = {r.check_name: r.violations for r in quality.quality_report(clean).collect()}
