@@ -1,16 +1,15 @@
 """Finding benchmark items inside documents, for their removal from training data.
 
-Every benchmark item has a SimHash fingerprint of its opening words, and every
-run of as many words in a document has one too. Fingerprints are cut into
-blocks; two that differ in few bits must nearly agree in one block, which a
-table lookup finds. Candidates are confirmed by the weighted similarity of
-their five-word shingles.
+A document holds an item if one of its runs of as many words resembles the item
+by the weighted similarity of their five-word shingles. Such a run can lack only
+a small share of the item's shingles, so it has at least one of any few that
+together weigh more than that share. These anchors are looked up at every word,
+and the runs around them are compared exactly: no edited item is missed.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,19 +23,12 @@ from civicflow.llm.words import doc_groups, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Fingerprints may differ in so many of their 64 bits. Of four blocks of 16
-#: bits one then differs in at most one bit.
-RADIUS = 7
-BLOCKS = 4
 #: Items that one pass over the documents looks for; more take further passes.
 ITEMS_PER_PASS = 20_000
-#: A fingerprint covers at least this share of its item's words.
-COVERED = 0.88
 
 _PUNCTUATION = re.compile(r"[\W_]+")
-_ONE_BIT = np.array([0, *(1 << np.arange(16))], np.uint16)
-#: Words that a fingerprint covers at most.
-_WIDEST = 60_000
+#: Leading bits of a shingle's hash that a table lookup tests first.
+_TABLE_BITS = 20
 
 
 def plain(text: str) -> bytes:
@@ -44,95 +36,101 @@ def plain(text: str) -> bytes:
     return _PUNCTUATION.sub(" ", text.lower()).strip().encode()
 
 
-def bit_totals(hashes: np.ndarray, widest: int) -> np.ndarray:
-    """Running number of ones of each hash bit, several counters to a 64-bit value.
+class ItemIndex:
+    """Shingles of benchmark items, their weights, and the anchors of each item.
 
-    Counters overflow into each other, but the difference of two rows is exact
-    as long as a window's own counts fit.
+    A shingle weighs 1 divided by the number of items that hold it, or 1 if none
+    does. An item of fewer than five words is one shingle.
     """
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    lanes = bits.astype(np.uint8 if widest < 256 else np.uint16, copy=False).view(np.uint64)
-    total = np.zeros((len(hashes) + 1, lanes.shape[1]), np.uint64)
-    np.cumsum(lanes, axis=0, out=total[1:])
-    return total
-
-
-def fingerprints(total: np.ndarray, width: int) -> np.ndarray:
-    """SimHash of every run of ``width`` words."""
-    ones = (total[width:] - total[:-width]).view(np.uint8 if total.shape[1] == 8 else np.uint16)
-    return np.packbits(ones > width // 2, axis=1).view(np.uint64).ravel()
-
-
-def blocks_of(prints: np.ndarray) -> np.ndarray:
-    """The fingerprints' blocks of 16 bits."""
-    return prints.view(np.uint16).reshape(-1, BLOCKS)
-
-
-def shingles(words: list) -> Counter:
-    """Runs of five words and how often each occurs; a shorter text is one run."""
-    return Counter(tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1)))
-
-
-def similarity(a: Counter, b: Counter, weight: dict) -> float:
-    """Weighted Jaccard similarity; a shingle without a weight has 1."""
-    shared = sum(weight.get(s, 1.0) * min(n, b[s]) for s, n in a.items() if s in b)
-    either = sum(weight.get(s, 1.0) * n for c in (a, b) for s, n in c.items()) - shared
-    return shared / either if either else 0.0
-
-
-class ItemIndex:
-    """Fingerprints of benchmark items, by the number of words that they cover."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        texts = [plain(t or "") for _, t in items]
-        words = words_of(texts)
-        first = words.first
+        words = words_of([plain(t or "") for _, t in items])
         self.ids = [i for i, _ in items]
-        self.words = [words.hashes[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
-        self.shingles = [shingles(w) for w in self.words]
-        held = Counter(s for own in self.shingles for s in own)
-        self.weight = {s: 1 / n for s, n in held.items()}
-        self.widths: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        left = sorted({min(len(w), _WIDEST) for w in self.words if w})
-        while left:
-            width = left[0]
-            own = [i for i, w in enumerate(self.words) if width <= min(len(w), _WIDEST) <= width / COVERED]
-            prints = np.concatenate([fingerprints(bit_totals(np.array(self.words[i][:width], np.uint64), width), width) for i in own])
-            near = np.zeros((BLOCKS, 1 << 16), bool)
-            for block in range(BLOCKS):
-                near[block, (blocks_of(prints)[:, block, None] ^ _ONE_BIT).ravel()] = True
-            self.widths[width] = np.array(own), prints, near
-            left = [n for n in left if n > width / COVERED]
+        self.sizes = np.diff(words.first)
+        widths = np.minimum(self.sizes, SHINGLE)
+        self.widths = [n for n in range(1, SHINGLE + 1) if (widths == n).any()]
+        keys, item = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for width in self.widths:
+            at, found = words.windows(width)
+            own = widths[words.doc[at]] == width
+            keys.append(found[own])
+            item.append(words.doc[at[own]])
+        self.keys, key = np.unique(np.concatenate(keys), return_inverse=True)
+        pairs, self.counts = np.unique(np.stack([np.concatenate(item), key]), axis=1, return_counts=True)
+        item, self.held = pairs
+        self.weight = 1 / np.bincount(self.held, minlength=len(self.keys))
+        self.first = np.searchsorted(item, np.arange(len(items) + 1))
+
+        weight = self.weight[self.held] * self.counts
+        self.totals = np.bincount(item, weight, minlength=len(items))
+        order = np.lexsort((self.held, -self.weight[self.held], item))
+        before = np.concatenate([np.zeros(1), np.cumsum(weight[order])])
+        before = before[:-1] - before[self.first[item]]
+        anchors = order[before <= (1 - SIMILARITY) * self.totals[item] + 1e-6]
+        anchors = anchors[np.argsort(self.held[anchors], kind="stable")]
+        self.anchors, self.anchored = self.keys[self.held[anchors]], item[anchors]
+        self.maybe = np.zeros(1 << _TABLE_BITS, bool)
+        self.maybe[self.anchors >> np.uint64(64 - _TABLE_BITS)] = True
 
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int, float]]:
         """Text, item, first word and similarity of each item found; the best place of each pair."""
-        w = words_of(texts)
-        if not self.widths or not len(w.hashes):
-            return []
-        total, first, best = bit_totals(w.hashes, max(self.widths)), w.first, {}
-        for width, (own, prints, near) in self.widths.items():
-            if len(w.hashes) < width:
-                continue
-            found = fingerprints(total, width)
-            maybe = np.zeros(len(found), bool)
-            for block, column in enumerate(blocks_of(found).T):
-                maybe |= near[block].take(column)
-            maybe &= w.doc[: len(found)] == w.doc[width - 1 :]
-            at = np.flatnonzero(maybe)
-            for i, item in enumerate(own.tolist()):
-                for start in at[np.bitwise_count(found[at] ^ prints[i]) <= RADIUS].tolist():
-                    doc = int(w.doc[start])
-                    run = w.hashes[start : min(start + len(self.words[item]), first[doc + 1])].tolist()
-                    alike = similarity(self.shingles[item], shingles(run), self.weight)
-                    if alike >= SIMILARITY and alike > best.get((doc, item), (0, 0.0))[1]:
-                        best[doc, item] = int(start - first[doc]), alike
-        return [(doc, item, *place) for (doc, item), place in best.items()]
+        w, result = words_of(texts), []
+        for width in self.widths:
+            at, keys = w.windows(width)
+            hit = np.flatnonzero(self.maybe[keys >> np.uint64(64 - _TABLE_BITS)])
+            low, high = (np.searchsorted(self.anchors, keys[hit], side) for side in ("left", "right"))
+            n = high - low
+            hit = np.repeat(hit, n)
+            item = self.anchored[np.arange(len(hit)) + np.repeat(low - np.cumsum(n) + n, n)]
+            own = np.minimum(self.sizes[item], SHINGLE) == width
+            hit, item = hit[own], item[own]
+            doc = w.doc[at[hit]]
+            order = np.lexsort((hit, item, doc))
+            hit, item, doc = hit[order], item[order], doc[order]
+            new = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(item, prepend=-1))
+            bounds = np.searchsorted(w.doc[at], np.arange(len(texts) + 1))
+            for a, b in zip(new.tolist(), [*new[1:].tolist(), len(hit)]):
+                d, i = int(doc[a]), int(item[a])
+                reach = int(self.sizes[i]) - width
+                start = max(int(bounds[d]), int(hit[a]) - reach)
+                place, alike = self._best_run(i, keys[start : min(int(bounds[d + 1]), int(hit[b - 1]) + reach + 1)], reach + 1)
+                if alike >= SIMILARITY:
+                    result.append((d, i, start + place - int(bounds[d]), alike))
+        return result
+
+    def _best_run(self, item: int, keys: np.ndarray, length: int) -> tuple[int, float]:
+        """Start and similarity of the run of ``length`` shingles most like ``item``; runs may be cut off at both ends."""
+        key = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[key] == keys
+        weight = np.where(known, self.weight[key], 1.0)
+        held = self.held[self.first[item] : self.first[item + 1]]
+        at = np.flatnonzero(known)
+        own = np.minimum(np.searchsorted(held, key[at]), len(held) - 1)
+        inside = held[own] == key[at]
+        at, own = at[inside], own[inside]
+
+        # A shingle that the item has n times counts in runs that hold fewer than n earlier ones.
+        order = np.argsort(own, kind="stable")
+        at, own = at[order], own[order]
+        nth = np.arange(len(at)) - self.counts[self.first[item] + own]
+        full = (nth >= 0) & (own[nth] == own)
+        since = np.maximum(at - length + 1, np.where(full, at[nth] + 1, -length))
+        starts = np.arange(1 - length, len(keys))
+        gain = np.bincount(since + length - 1, weight[at], minlength=len(starts) + 1)
+        loss = np.bincount(at + length, weight[at], minlength=len(starts) + 1)
+        shared = np.cumsum(gain - loss)[: len(starts)]
+        total = np.concatenate([np.zeros(1), np.cumsum(weight)])
+        run = total[np.minimum(starts + length, len(keys))] - total[np.maximum(starts, 0)]
+        alike = np.round(shared / (self.totals[item] + run - shared), 9)
+        best = int(np.argmax(alike))
+        return max(int(starts[best]), 0), float(alike[best])
 
 
 def find_items(df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text: str = "text") -> DataFrame:
     """Benchmark items that documents hold: ``id_col``, ``item_col``, ``first_word``, ``similarity``.
 
     One row per document row and item found, at the place that matches best.
+    Items may be edited, as long as the similarity is at least 0.8.
     Case and punctuation don't count. Items without a word, and documents that
     are null or empty, match nothing.
     """

@@ -98,6 +98,36 @@ def test_benchmark_items_are_found_and_others_are_not(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(range(120)) - {i for i, _ in expected}
 
 
+def test_edited_benchmark_items_match_comparing_all_runs(spark):
+    """Made-up items with new opening words, a replaced or inserted stretch, or scattered new words."""
+    rng = random.Random(6)
+    new = lambda n: [f"n{rng.randrange(10**6)}" for _ in range(n)]
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+    items = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in [4, 15, 25, 40, 59, 100] * 2]
+    rows, expected = [], {}
+    for i, item in enumerate(items):
+        n = len(item)
+        for k in range(1, n // 6 + 2, 1 + n // 50):
+            scattered = list(item)
+            for at in rng.sample(range(n), min(k, 3)):
+                scattered[at : at + 1] = new(1)
+            half = n // 2
+            for edited in (new(k) + item[k:], item[:half] + new(k) + item[half + k :], item[:half] + new(k) + item[half:], scattered):
+                words = new(rng.randrange(9)) + edited + new(rng.randrange(9))
+                alike = 0.0
+                for start in range(1 - n, len(words)):
+                    run = shingles(words[max(start, 0) : start + n])
+                    shared = (run & shingles(item)).total()
+                    alike = max(alike, shared / (run.total() + shingles(item).total() - shared))
+                if alike >= 0.8:
+                    expected[len(rows), i] = pytest.approx(alike)
+                rows.append((len(rows), " ".join(words)))
+    assert sum(alike < 0.9 for alike in (e.expected for e in expected.values())) > 30
+    asked = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_items(spark.createDataFrame(rows, "doc_id long, text string"), asked).collect()
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == expected
+
+
 def test_language_model_counts_and_segmentations(docs, texts):
     rows = {r["doc_id"]: r for r in lattice_lm.score_documents(docs, PIECES, held_out="doc_id % 4 = 1").collect()}
     counts = Counter(w for i, t in texts.items() if i % 4 != 1 for w in [*t.split(), None])
