@@ -1,9 +1,10 @@
 """Toxicity scores that see through disguised spelling.
 
 Words may be disguised with look-alike symbols (``l0ser``), repeated letters
-(``looooser``) or spacing (``l o s e r``). Each disguised token spans a lattice
-of possible letters; a character model picks its likeliest reading by Viterbi
-search. The restored text is then scored with word beginnings and whole words
+(``looooser``), spacing (``l o s e r``) or several of these. Each disguised token
+spans a lattice of possible letters; a character model picks its likeliest
+reading by Viterbi search. Symbols at a token's ends may be letters or
+punctuation, and spaced letters one word or several, so both are read. The restored text is then scored with word beginnings and whole words
 learned from labelled documents.
 """
 
@@ -35,10 +36,16 @@ MIN_SUPPORT = 3
 TOXIC_PER_CLEAN = 4
 
 _LETTER = r"[^\W\d_]"
+_SPACED = rf"(?:{_LETTER}(?![0-9@$]*{_LETTER})|[01345789@$!|+](?![0-9]|[@$!|+]*{_LETTER}))"
 _DISGUISED = re.compile(
-    rf"(?<!\S)(?:{_LETTER}(?:[ .*_-]{_LETTER}(?!{_LETTER})){{2,}}"  # spaced letters
-    rf"|\S*?(?:[0-9@$!|+*]\S*?{_LETTER}|({_LETTER})\1\1)\S*)"  # symbols before a letter, or a letter three times
+    rf"(?<!\S)(?:{_SPACED}(?:[ .*_-]{_SPACED}){{2,}}"  # spaced letters or look-alikes
+    rf"|(?=\S*?[0-9@$!|+*])(?=\S*?{_LETTER})\S+"  # symbols and letters
+    rf"|\S*?({_LETTER})\1\1\S*)"  # a letter three times
 )
+_PUNCTUATION = " *.,;:?'\"()-_"
+#: What may surround a disguised word, on its left and on its right.
+_BEFORE = (_PUNCTUATION, _PUNCTUATION + "".join(LOOKALIKES))
+_AFTER = (_PUNCTUATION, _PUNCTUATION + "!|+", _PUNCTUATION + "!|+$@", _PUNCTUATION + "".join(LOOKALIKES))
 _OTHER = re.compile(r"[\W\d_]+")
 _CACHED_TOKENS = 200_000
 
@@ -74,17 +81,19 @@ def readings(token: str) -> list[tuple[str, ...]]:
     return places
 
 
-def decode(token: str, model: CharModel) -> str:
-    """The reading of ``token`` that the character model finds likeliest."""
+def decode(token: str, model: CharModel, several: bool = False) -> str:
+    """The reading of ``token`` that the character model finds likeliest, as one word or as ``several``."""
     best = {"  ": (0.0, "", None)}
     trail = []
     for options in readings(token):
+        if several:
+            options += tuple(f"{letters} " for letters in options)
         step: dict[str, tuple[float, str, str | None]] = {}
         for context, (cost, _, _) in best.items():
             for letters in options:
                 total, at = cost, context
                 for c in letters:
-                    total, at = total + model.cost(at, c), at[1] + c
+                    total, at = total + model.cost(at, c), "  " if c == " " else at[1] + c
                 if at not in step or total < step[at][0]:
                     step[at] = (total, letters, context)
         trail.append(step)
@@ -111,16 +120,25 @@ class Restorer:
         text = text.lower()
         found = []
         for m in _DISGUISED.finditer(text):
-            token = m[0].lstrip("*.,;:?'\"()-_").rstrip("!|+$@*.,;:?'\"()-_")
-            if token.isalpha() and not re.search(r"(.)\1\1", token) or token.isdigit():
-                continue
+            token = m[0]
             if token not in self.known:
                 if len(self.known) >= _CACHED_TOKENS:
                     self.known.clear()
-                self.known[token] = decode(token, self.model)
+                self.known[token] = self.read(token)
             found.append(self.known[token])
         return f" {_OTHER.sub(' ', text)} {' '.join(found)} "
 
+    def read(self, token: str) -> str:
+        """The readings of ``token`` with and without the symbols at its ends, apart from plain words."""
+        found = set()
+        for word in {token.lstrip(before).rstrip(after) for before in _BEFORE for after in _AFTER}:
+            if not re.search(_LETTER, word) or word.isalpha() and not re.search(r"(.)\1\1", word):
+                continue
+            found.add(decode(word, self.model))
+            if re.match(r".[ .*_-]", word):
+                found.add(decode(word, self.model, several=True))
+        return " ".join(sorted(found))
+
 
 def features(restored: str) -> set[str]:
     """Whole words (`` word ``) and word beginnings of two letters or more (`` wor``)."""

@@ -163,6 +163,21 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.drop_toxic(odd, model).count() == 3
 
 
+def test_toxicity_reads_look_alikes_at_any_place(spark):
+    """Made-up prose and mild insults, plain in the labelled documents and disguised afterwards."""
+    rng = random.Random(9)
+    plain = ["river", "stone", "walks", "under", "green", "light", "table", "seven"]
+    insults = ["idiot", "worthless", "loser"]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + [insults[i // 4 % 3]] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
+    disguised = ["idio7", "worthle$$", "l 0 s e r", "1 d 1 0 t", "you idio7!", "a l o s e r!", "room 5 l o s e r", "l0ser!!"]
+    harmless = ["river 1 2 3", "stone!", "table7 $5", "1.2.3 a b c", "s e v e n"]
+    odd = spark.createDataFrame(list(enumerate(disguised + harmless)), "doc_id long, text string")
+    toxic = {r["doc_id"] for r in toxicity.score(odd, model).collect() if r["score"] >= 0.5}
+    assert toxic == set(range(len(disguised)))
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     cut = repeats.drop_repeated_passages(odd_docs).collect()
     assert sorted(r["n_words"] for r in cut) == [0, 0, 0, 6, 6, 6, 7, 60_000]
