@@ -186,10 +186,15 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return result.select(F.col("id").cast(kind).alias(id_col), F.col("class_id").cast(kind).alias("class_id"), "n_links")
 
 
-def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``df`` with one document of each near-duplicate class: the one whose id names it."""
-    found = near_duplicates(df, id_col=id_col, **options)
-    others = found.filter(~F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.col(id_col).alias("gone"))
-    rows = df.select(F.col(id_col).alias("id"), whole_row(df).alias("row"))
-    kept = rows.join(others.distinct(), F.col("id").eqNullSafe(F.col("gone")), "left_anti")
-    return kept.select(*[F.col("row")[c].alias(c) for c in df.columns])
+def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``df`` with one row of each near-duplicate class: the one with the smallest id.
+
+    Each row is judged by its own text: one of repeated rows stays, and different
+    texts with one id don't affect each other. Rows without an id or a word all stay.
+    """
+    rows = stored(df.select(F.monotonically_increasing_id().alias("number"), whole_row(df).alias("row")), "numbered_rows")
+    own_id, text = F.col("row")[id_col], F.col("row")[text_col]
+    found = near_duplicates(rows.select("number", F.when(own_id.isNotNull(), text).alias("text")), "number", **options)
+    classes = rows.select("number", own_id.alias("id")).join(found, "number").groupBy("class_id")
+    kept = classes.agg(F.min(F.struct("id", "number")).alias("least")).select(F.col("least.number").alias("number"))
+    return rows.join(kept, "number", "left_semi").select(*[F.col("row")[c].alias(c) for c in df.columns])

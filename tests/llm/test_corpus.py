@@ -72,6 +72,13 @@ def test_near_duplicates_match_comparing_all_pairs(docs, texts, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} == set(low.values())
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, second = "a b c d e f g", "t u v w x y z"
+    rows = [(2, first), (2, second), (1, second), (3, first), (3, first)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, second), (2, first)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     roots = {r["id"]: r["root"] for r in components(edges).collect()}
@@ -185,6 +192,8 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     assert sorted((str(r["doc_id"]), r["n_links"]) for r in classes) == [
         ("1", 1), ("1", 1), ("2", 0), ("3", 0), ("4", 0), ("5", 0), ("6", 0), ("None", 0),
     ]
+    kept = near_duplicates.keep_one_of_each(odd_docs).collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["1", "2", "3", "4", "5", "6", "None"]
     items = spark.createDataFrame([(7, "one two three four five six")], "item_id long, text string")
     assert decontaminate.find_items(odd_docs, items).count() == 3
     assert decontaminate.drop_contaminated(odd_docs, items).columns == odd_docs.columns
