@@ -1,10 +1,10 @@
 """Groups of documents whose five-word shingles are nearly the same.
 
-A forest of prefix tries holds MinHash signatures: each tree has its own hash
-functions, and documents that share a prefix of their labels in any tree are
-candidates. A short prefix finds more pairs and a long one fewer false ones, so
-the prefix is shortened only until pairs at the threshold are found with the
-target recall. Candidates are confirmed by their exact Jaccard similarity.
+Texts get several labels, each a hash of a fixed number of MinHash values, and
+those that share any label are candidates. Few values per label find more pairs
+and many give fewer false ones, so a label has as many as still find pairs at the
+threshold with the target recall. Candidates are confirmed by their exact Jaccard
+similarity.
 
 Exact copies are one text throughout. Candidates meet in the connected group
 that their shared prefixes form; large groups are compared block by block, and
