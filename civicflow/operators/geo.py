@@ -156,3 +156,37 @@ def hotspot_link(site: DataFrame, prefix: str = MAP_PREFIX) -> DataFrame:
     """The site as six-decimal ``lat,lon`` text and a map link."""
     query, link = site_link("avg_lat", "avg_lon", prefix)
     return site.select(query.alias("map_query"), link.alias("link"))
+
+
+def building_positions(rows: DataFrame) -> DataFrame:
+    """``bbl`` with ``at``, the position (latitude, longitude) that most of its rows have.
+
+    Ties go to the lower latitude, then the lower longitude. Rows combine to one
+    per position before the shuffle, so a busy building costs no more than others.
+    """
+    counts = rows.where(F.col("bbl").isNotNull() & has_position()).groupBy("bbl", "latitude", "longitude").count()
+    rank = F.struct((-F.col("count")).alias("rank"), "latitude", "longitude")
+    return counts.groupBy("bbl").agg(F.min(rank).alias("at"))
+
+
+def has_position():
+    """Both coordinates are there and not both 0."""
+    return (
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    )
+
+
+def locate_requests(latest: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every request with its own position, else its building's, and where the position comes from.
+
+    ``positions`` is a result of :func:`building_positions`. Only requests
+    without a position are joined with it.
+    """
+    entered = latest.where(has_position()).select("unique_key", "latitude", "longitude", F.lit("entered").alias("position_source"))
+    lacking = latest.where(~has_position()).select("unique_key", "bbl")
+    found = lacking.where(F.col("bbl").isNotNull()).join(positions, "bbl", "left").select("unique_key", "at")
+    unknown = lacking.where(F.col("bbl").isNull()).select("unique_key", F.lit(None).cast(positions.schema["at"].dataType).alias("at"))
+    source = F.when(F.col("at").isNull(), "none").otherwise("building")
+    return entered.unionByName(
+        found.unionByName(unknown).select("unique_key", "at.latitude", "at.longitude", source.alias("position_source"))
+    )

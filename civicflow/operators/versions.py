@@ -31,6 +31,29 @@ def merge_versions(current: DataFrame, incoming: DataFrame, key: str = "unique_k
     return latest_versions(current.unionByName(incoming), key)
 
 
+def apply_slices(table: DataFrame, records: DataFrame, slice_col: str = "slice_start", key: str = "unique_key") -> DataFrame:
+    """What each slice of a delivery adds to and changes in ``table`` when they are applied in order.
+
+    ``table`` has one row per ``key``. Per slice and key only the latest version
+    matters. It is inserted if neither the table nor an earlier slice has the
+    key, updates it if it is newer than all of these, and is skipped otherwise.
+    Slices are not applied one by one: a key's versions are compared in slice
+    order within one shuffle. One row per slice with ``records``, ``inserted``,
+    ``updated`` and ``skipped``.
+    """
+    version = version_order()
+    per_key = records.groupBy(slice_col, key).agg(F.max(version).alias("version"), F.count(F.lit(1)).alias("records"))
+    stored = table.select(F.col(key), version.alias("stored"))
+    earlier = Window.partitionBy(key).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    seen = per_key.join(stored, key, "left").withColumn("known", F.greatest("stored", F.max("version").over(earlier)))
+    return seen.groupBy(slice_col).agg(
+        F.sum("records").alias("records"),
+        F.count_if(F.col("known").isNull()).alias("inserted"),
+        F.count_if(F.col("version") > F.col("known")).alias("updated"),
+        F.count_if(F.col("version") <= F.col("known")).alias("skipped"),
+    )
+
+
 def duplicate_rows_report(df: DataFrame, key: str = "unique_key") -> DataFrame:
     """Totals of rows, distinct rows (NULLs equal), repeated rows, distinct
     keys, and keys that appear in at least two distinct rows.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import equals_ci, round_half_away, type_key
 from civicflow.operators import ordering, versions
 from civicflow.operators.clean import filter_time_between
-from civicflow.plans.common import DEFAULT, Params, extract, output_dir, pages
+from civicflow.plans.common import DEFAULT, Params, extract, history, output_dir, pages
 from civicflow.plans.sqlparts import r2
 from civicflow.schema import RAW_NAMES
 from civicflow.sources import pages as P
@@ -16,6 +16,10 @@ from civicflow.sources.csv_io import inferred_types, typed
 from civicflow.sources.tables import named_table_replace, table_replace, work_path
 
 
+LATEST_REQUEST_VERSIONS_SQL = """SELECT * FROM request_extract
+QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY updated_at DESC NULLS LAST) = 1"""
+
+
 def final_status(pages_df: DataFrame) -> DataFrame:
     """Status of each page's highest attempt; reads no page bodies."""
     return pages_df.groupBy(*P.PAGE_KEY).agg(
@@ -88,6 +92,72 @@ def merge_pages_into_extract(
     return table_replace(merged, work_path(spark, "merge_pages_into_extract", unique=True))
 
 
+def apply_deliveries(pages_df: DataFrame, name: str) -> DataFrame:
+    """Apply the daily slices of a delivery to the stored request table ``name``, in order.
+
+    Fails before anything is written unless every page was finally delivered.
+    The table is rewritten once, by the latest version of each request, and takes
+    the place of the earlier one as a whole; a slice applied again therefore
+    changes nothing. Returns what each slice added and changed, with the table's
+    rows after it.
+    """
+    spark = pages_df.sparkSession
+    finals = P.final_attempts(pages_df)
+    P.require_delivered(final_status(pages_df))
+    slices = finals.select("page_id", "slice_start")
+    text = P.parse_pages(finals).join(slices, "page_id")
+    typed_rows = P.type_raw_records(text, keep=["slice_start"])
+    records = table_replace(typed_rows, work_path(spark, "delivered_slices", unique=True))
+    table = spark.table(name)
+    changes = versions.apply_slices(table, records)
+    rows = table.count()
+    log = table_replace(
+        slices.select("slice_start").distinct().join(changes, "slice_start", "left").na.fill(0),
+        work_path(spark, "delivery_log", unique=True),
+    )
+    named_table_replace(versions.merge_versions(table.select(*RAW_NAMES), records.select(*RAW_NAMES)), name)
+    so_far = Window.orderBy("slice_start")  # one row per day of the delivery
+    return log.select("*", (F.lit(rows) + F.sum("inserted").over(so_far)).alias("table_rows"))
+
+
+def apply_daily_deliveries(
+    spark: SparkSession, tables_dir: str, p: Params = DEFAULT, name: str = "current_requests"
+) -> DataFrame:
+    """Store the extract as the request table ``name`` and apply the delivery to it day by day.
+
+    Returns the log of what each day added and changed. Use
+    :func:`apply_deliveries` for the deliveries after it: they build on the stored table.
+    """
+    delivered = pages(spark, tables_dir)
+    P.require_delivered(final_status(delivered))
+    named_table_replace(versions.latest_versions(extract(spark, tables_dir).select(*RAW_NAMES)), name)
+    return apply_deliveries(delivered, name)
+
+
+BACKFILL_HISTORY_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL})
+SELECT unique_key, created_date, complaint_type, descriptor, borough, incident_zip, bbl, latitude, longitude FROM latest
+UNION ALL
+SELECT DISTINCT ON (unique_key) unique_key, created_date, complaint_type, descriptor, borough, incident_zip, bbl, latitude, longitude
+FROM request_history WHERE unique_key NOT IN (SELECT unique_key FROM request_extract)"""
+
+
+def backfill_history(
+    spark: SparkSession, tables_dir: str, p: Params = DEFAULT, name: str = "extended_history", base: DataFrame | None = None
+) -> DataFrame:
+    """Store the request history, extended by the newer extract, as the table ``name``.
+
+    A request in the extract takes its latest version there; the others keep
+    their history row. ``base`` is the history to extend, such as an earlier result.
+    """
+    base = history(spark, tables_dir) if base is None else base
+    columns = base.columns
+    newer = versions.latest_versions(extract(spark, tables_dir).select(*columns, "updated_at")).select(*columns)
+    row = F.struct(*columns)
+    both = base.select(row.alias("row"), F.lit(0).alias("newer")).unionByName(newer.select(row.alias("row"), F.lit(1).alias("newer")))
+    kept = both.groupBy("row.unique_key").agg(F.max_by("row", "newer").alias("row")).select("row.*")
+    return named_table_replace(kept, name)
+
+
 def load_csv_as_table(
     spark: SparkSession,
     tables_dir: str,
@@ -108,10 +178,6 @@ def load_csv_as_table(
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, filled bigint")
 
 
-LATEST_REQUEST_VERSIONS_SQL = """SELECT * FROM request_extract
-QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY updated_at DESC NULLS LAST) = 1"""
-
-
 def latest_request_versions(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
     """The raw extract collapsed to the latest version of each request."""
     return versions.latest_versions(extract(spark, tables_dir))

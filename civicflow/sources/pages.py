@@ -106,12 +106,13 @@ def parse_pages(pages: DataFrame, header: list[str] | None = None) -> DataFrame:
     return records.select("page_id", F.from_csv("record", schema, _CSV_OPTIONS).alias("fields")).select("page_id", "fields.*")
 
 
-def type_raw_records(text: DataFrame) -> DataFrame:
+def type_raw_records(text: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Type text records to the raw extract schema.
 
     Zone-less times become ``timestamp_ntz`` with their microseconds; times
     ending in ``Z`` become UTC instants; keys and state-plane coordinates
-    become bigint and positions double. Text columns are untouched.
+    become bigint and positions double. Text columns are untouched. ``keep``
+    names further columns to carry along.
     """
     cols = []
     for name, dtype in RAW_COLUMNS:
@@ -120,4 +121,4 @@ def type_raw_records(text: DataFrame) -> DataFrame:
             cols.append(c.alias(name))
         else:
             cols.append(c.cast(dtype).alias(name))
-    return text.select(*cols)
+    return text.select(*(keep or []), *cols)

@@ -44,14 +44,31 @@ def table_replace(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def named_table_replace(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` readable as the catalog table ``name``, in place of an earlier one.
 
-    Rows go to a new folder first; the name then moves to it in one step. A
-    failed write therefore leaves the earlier table as it was. The name is a
-    view over the folder, and earlier folders stay for readers that still use them.
+    Rows go to a new folder first; only then does the name move to it. A failed
+    write therefore leaves the earlier table as it was. The name becomes a view
+    over the folder, and earlier folders stay for readers that still use them.
+
+    The earlier table may be of any kind. A view is replaced in one step. A
+    table that holds its own rows is kept as ``<name>_replaced_<id>``, so that
+    nothing is deleted that this call did not write; it gets its name back if
+    the new one can't be made. A temporary view would hide the new table and goes.
     """
     spark = df.sparkSession
     path = work_path(spark, "named", unique=True)
     df.write.parquet(path)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    full = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    aside = None
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+        aside = f"{full}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {full} RENAME TO {aside}")
+    try:
+        spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{path}`")
+    except Exception:
+        if aside:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {full}")
+        raise
+    if full != name:
+        spark.catalog.dropTempView(name)
     return spark.table(name)
 
 

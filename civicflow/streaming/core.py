@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.schema import PAGES_SCHEMA, RAW_SCHEMA
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
+#: Empty file that marks a batch's folder as completely written.
+_WRITTEN = "_WRITTEN"
 
 
 def _file_stream(
@@ -57,13 +59,26 @@ def newest_batch(spark: SparkSession, table: str, before: int | None = None) ->
         return None
     found = []
     for status in files.listStatus(path):
-        name, done = status.getPath().getName(), spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("batch_id=") and files.exists(done):
+        name = status.getPath().getName()
+        # Spark's own marker counts too, for tables written before this library set one.
+        done = (spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), m) for m in (_WRITTEN, "_SUCCESS"))
+        if name.startswith("batch_id=") and any(map(files.exists, done)):
             found.append(int(name.partition("=")[2]))
     found = [b for b in found if before is None or b < before]
     return batch_path(table, max(found)) if found else None
 
 
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one batch's folder, replacing an earlier try, and mark it complete last.
+
+    The marker doesn't depend on Spark's ``_SUCCESS`` files, which a cluster may switch off.
+    """
+    folder = batch_path(table, batch_id)
+    df.write.mode("overwrite").parquet(folder)
+    marker = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder, _WRITTEN)
+    marker.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).create(marker).close()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until the query has processed everything available, then fail
     loudly if it stopped with an error."""

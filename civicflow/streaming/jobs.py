@@ -40,6 +40,7 @@ from civicflow.streaming.core import (
     read_or_empty,
     run_available,
     table_stream,
+    write_batch,
 )
 
 
@@ -155,7 +156,7 @@ def merge_latest(batch: DataFrame, table: str, batch_id: int, buckets: int = _BU
         incoming.unpersist()
     folders |= {b: f"{written}/key_bucket={b}" for b in touched}
     record = spark.createDataFrame(list(folders.items()), "key_bucket int, folder string").coalesce(1)
-    record.write.mode("overwrite").parquet(batch_path(f"{table}/record", batch_id))
+    write_batch(record, f"{table}/record", batch_id)
     new = _read_folders(spark, table, [folders[b] for b in touched])
     return touched, new.withColumn("key_bucket", _bucket(buckets))
 
@@ -422,7 +423,7 @@ def start_open_backlog(
             F.count(F.lit(1)).alias("open_requests")
         )
         kept = _latest_snapshot(spark, counts, batch_id).where(~F.col("key_bucket").isin(touched))
-        kept.unionByName(fresh).write.mode("overwrite").parquet(batch_path(counts, batch_id))
+        write_batch(kept.unionByName(fresh), counts, batch_id)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", _checkpoint(out_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

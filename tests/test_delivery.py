@@ -261,3 +261,83 @@ def test_failed_load_keeps_the_earlier_table(spark):
         named_table_replace(spark.range(2).select(F.raise_error(F.lit("stop here")).cast("int").alias("x")), "kept_test")
     assert spark.table("kept_test").count() == 3
     assert named_table_replace(spark.range(5).selectExpr("'a' AS b"), "kept_test").count() == 5
+
+
+@pytest.mark.parametrize("kind", ["table", "view", "temporary view"])
+def test_a_named_table_of_any_kind_is_replaced(spark, kind):
+    name = "any_kind_" + kind[:4]
+    old = spark.range(3)
+    if kind == "table":
+        old.write.saveAsTable(name)
+    elif kind == "view":
+        named_table_replace(old, name)
+    else:
+        old.createOrReplaceTempView(name)
+    assert spark.table(name).count() == 3
+    assert named_table_replace(spark.range(5).selectExpr("'a' AS b"), name).count() == 5
+    assert spark.table(name).columns == ["b"]
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_replaced_")]
+    assert [spark.table(t).count() for t in kept] == [3] * (kind == "table")
+
+
+def test_a_table_gets_its_name_back_if_the_new_one_fails(spark, monkeypatch):
+    spark.range(4).write.saveAsTable("restored_test")
+    run = type(spark).sql
+
+    def fail_on_view(self, statement, *args, **kwargs):
+        if statement.startswith("CREATE"):
+            raise RuntimeError("stop here")
+        return run(self, statement, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", fail_on_view)
+    with pytest.raises(RuntimeError, match="stop here"):
+        named_table_replace(spark.range(2), "restored_test")
+    assert spark.table("restored_test").count() == 4
+
+
+def test_daily_slices_equal_applying_them_one_by_one(spark):
+    log = {r.slice_start: tuple(r)[1:] for r in jobs.apply_daily_deliveries(spark, SF01, name="daily_test").collect()}
+    version = lambda t: (t is not None, t)
+    stored = {}
+    for key, updated in duckdb.sql(f"SELECT unique_key, epoch_us(updated_at) FROM '{SF01}/request_extract.parquet'").fetchall():
+        stored[key] = max(stored.get(key, (False, None)), version(updated), key=lambda v: (v[0], v[1] or 0))
+    finals = _final_bodies(SF01)
+    for start, day in finals.groupby("slice_start"):
+        records = [_typed(r) for body in day.body for r in _parse(body)[1]]
+        newest = {}
+        for r in records:
+            micros = None if r[-1] is None else round(r[-1].replace(tzinfo=dt.timezone.utc).timestamp() * 10**6)
+            newest[r[0]] = max(newest.get(r[0], (False, None)), version(micros), key=lambda v: (v[0], v[1] or 0))
+        done = {"inserted": 0, "updated": 0, "skipped": 0}
+        for key, v in newest.items():
+            newer = key in stored and (v[0], v[1] or 0) > (stored[key][0], stored[key][1] or 0)
+            done["inserted" if key not in stored else "updated" if newer else "skipped"] += 1
+            if key not in stored or newer:
+                stored[key] = v
+        assert log.pop(start.to_pydatetime()) == (len(records), *done.values(), len(stored))
+    assert not log
+    rows = lambda df: sorted(map(repr, df.collect()))
+    final = rows(jobs.merge_pages_into_extract(spark, SF01))
+    assert rows(spark.table("daily_test")) == final
+    again = jobs.apply_deliveries(spark.read.parquet(f"{SF01}/extract_pages.parquet"), "daily_test").collect()
+    assert sum(r.inserted + r.updated for r in again) == 0
+    assert rows(spark.table("daily_test")) == final
+
+
+def test_an_incomplete_delivery_leaves_the_stored_table(spark):
+    # Made-up pages: the only page of the second day fails, the first day has no records.
+    first, failed = _page(1, 1, 1, 200, HEADER + "\n"), _page(2, 2, 1, 503, "busy")
+    known = spark.read.parquet(f"{SF01}/request_extract.parquet").limit(1)
+    named_table_replace(known, "incomplete_test")
+    with pytest.raises(P.DeliveryIncomplete):
+        jobs.apply_deliveries(_pages(spark, [first, failed]), "incomplete_test")
+    assert spark.table("incomplete_test").count() == 1
+    log = jobs.apply_deliveries(_pages(spark, [first]), "incomplete_test").collect()
+    assert [tuple(r)[1:] for r in log] == [(0, 0, 0, 0, 1)]
+
+
+def test_backfilling_again_changes_nothing(spark):
+    first = jobs.backfill_history(spark, SF01, name="backfill_test")
+    rows = sorted(map(repr, first.collect()))
+    again = jobs.backfill_history(spark, SF01, name="backfill_test", base=first)
+    assert sorted(map(repr, again.collect())) == rows

@@ -81,6 +81,22 @@ def test_a_stop_during_a_merge_and_its_replay_lose_nothing(spark, scratch):
     assert _same(jobs.upserted_table(spark, scratch), delivery.latest_request_versions(spark, SF01))
 
 
+def test_streams_keep_all_rows_without_success_files(spark, scratch):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        _arrivals(f"{SF01}/request_extract.parquet", f"{scratch}/in", 3)
+        for start in (jobs.start_upsert_requests, jobs.start_open_backlog):
+            src = core.extract_stream(spark, f"{scratch}/in", files_per_batch=1)
+            core.run_available(start(src, f"{scratch}/{start.__name__}"))
+    finally:
+        hadoop.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    upserted = jobs.upserted_table(spark, f"{scratch}/start_upsert_requests")
+    assert _same(upserted, delivery.latest_request_versions(spark, SF01))
+    backlog = jobs.open_backlog_table(spark, f"{scratch}/start_open_backlog")
+    assert _same(backlog, delivery.open_backlog(spark, SF01).select("borough", "open_requests"))
+
+
 def test_backlog_is_empty_once_the_last_request_closes(spark, scratch):
     row = spark.read.schema(RAW_SCHEMA).parquet(f"{SF01}/request_extract.parquet").filter(
         "closed_date IS NULL AND lower(complaint_type) LIKE '%elevator%' AND updated_at IS NOT NULL"
