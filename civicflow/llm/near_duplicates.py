@@ -1,14 +1,11 @@
 """Groups of documents whose five-word shingles are nearly the same.
 
-Texts get several labels, each a hash of a fixed number of MinHash values, and
-those that share any label are candidates. Few values per label find more pairs
-and many give fewer false ones, so a label has as many as still find pairs at the
-threshold with the target recall. Candidates are confirmed by their exact Jaccard
-similarity.
-
-Exact copies are one text throughout. Candidates meet in the connected group
-that their shared prefixes form; large groups are compared block by block, and
-only counts and spanning links leave a task, never all pairs.
+MinHash sketches sort the texts into a forest of tries; those that meet under a
+prefix and agree in most of their sketches are candidates. Candidates are
+confirmed by their exact Jaccard similarity.
+
+Exact copies are one text throughout. Large groups are compared block by block,
+and only counts and spanning links leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -17,124 +14,41 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import components
+from civicflow.llm.forest import probable_links
+from civicflow.llm.shingles import Shingles, confirmed_links
 from civicflow.llm.tables import stored, whole_row
-from civicflow.llm.words import Words, doc_groups, mix, words_of
+from civicflow.llm.words import doc_groups, mix
 
-SHINGLE = 5
+SHINGLES = Shingles(5)
 SIMILARITY = 0.8
-TREES = 24
-LABEL_LENGTH = 12
+#: MinHash values in a text's sketch, one byte of each.
+VALUES = 144
 RECALL = 0.999
-#: Distinct texts of a candidate group that one task compares with as many others.
-BLOCK_TEXTS = 500
-_COLUMNS = 8192
-
-
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest label prefix that still finds pairs of this similarity with this recall."""
-    length = LABEL_LENGTH
-    while length > 1 and 1 - (1 - similarity**length) ** TREES < recall:
-        length -= 1
-    return length
-
-
-def shingle_sets(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts and the text of each; fewer than five words are one shingle."""
-    at, keys = w.windows(SHINGLE)
-    doc = w.doc[at]
-    sizes = np.diff(w.first)
-    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
-    whole = [hash_of(w.hashes[a : a + n]) for a, n in zip(w.first[short], sizes[short])]
-    keys, doc = np.concatenate([keys, np.array(whole, np.uint64)]), np.concatenate([doc, short])
-    order = np.lexsort((keys, doc))
-    keys, doc = keys[order], doc[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
-    return keys[new], doc[new]
 
 
-def hash_of(hashes: np.ndarray) -> int:
-    total = np.zeros(1, np.uint64)
-    for h in hashes:
-        total = mix(total + h)
-    return int(total[0])
-
-
-def _sketches(docs: DataFrame, length: int) -> DataFrame:
-    """Per document with a word: a digest of its words, and its label prefix in every tree as one number."""
-    seeds = np.random.default_rng(7).integers(1, 2**63, (TREES, length), dtype=np.uint64)
+def _sketches(docs: DataFrame) -> DataFrame:
+    """Per document with a word: a digest of its words, and its MinHash sketch."""
+    seeds = np.random.default_rng(7).integers(1, 2**63, VALUES, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in doc_groups(batches):
-            keys, doc = shingle_sets(words_of(texts))
+            keys, doc = SHINGLES.sets(SHINGLES.words(texts))
             if not len(keys):
                 continue
             full = np.unique(doc)
             starts = np.searchsorted(doc, full)
-            labels = np.zeros((len(full), TREES), np.uint64)
-            for tree in range(TREES):
-                for seed in seeds[tree]:
-                    least = np.minimum.reduceat((keys ^ seed) * (seed | np.uint64(1)), starts)
-                    labels[:, tree] = mix(labels[:, tree] + least)
+            least = [np.minimum.reduceat((keys ^ seed) * (seed | np.uint64(1)), starts) for seed in seeds]
+            sketches = mix(np.stack(least, axis=1)).astype(np.uint8)
             digests = [hashlib.blake2b(b" ".join(texts[i].split()), digest_size=16).digest() for i in full.tolist()]
-            prefixes = pa.ListArray.from_arrays(
-                pa.array(np.arange(len(full) + 1) * TREES, pa.int32()), pa.array(labels.view(np.int64).ravel())
-            )
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(full)), pa.array(digests, pa.binary()), prefixes], ["id", "digest", "labels"]
-            )
-
-    return docs.mapInArrow(run, "id long, digest binary, labels array<long>")
-
-
-def _links(keys: np.ndarray, doc: np.ndarray, n: int, similarity: float) -> np.ndarray:
-    """Which pairs of ``n`` texts are similar enough, from their distinct shingles."""
-    _, column, held = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = np.cumsum(held > 1) - 1
-    inside = held[column] > 1
-    row, column = doc[inside], shared[column[inside]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((n, n), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        a, b = np.searchsorted(column, [start, start + _COLUMNS])
-        part = np.zeros((n, _COLUMNS), np.float32)
-        part[row[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    sizes = np.bincount(doc, minlength=n)
-    either = sizes[:, None] + sizes - common
-    linked = common >= similarity * either - 1e-6 * either
-    np.fill_diagonal(linked, False)
-    return linked
-
-
-def _compare(members: DataFrame, similarity: float) -> DataFrame:
-    """Similar documents and spanning links, from rows dealt to ``root``, ``i``, ``j``."""
-
-    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        _, i, j = key
-        group = group.drop_duplicates("id").sort_values("id")
-        keys, doc = shingle_sets(words_of([(t or "").encode() for t in group["text"]]))
-        linked = _links(keys, doc, len(group), similarity)
-        if i != j:  # each block by itself is compared elsewhere
-            own = group["block"].to_numpy()
-            linked &= own[:, None] != own
-        low = np.arange(len(group))
-        while True:
-            least = np.minimum(low, np.where(linked, low, len(low)).min(axis=1, initial=len(low)))
-            if (least == low).all():
-                break
-            low = least
-        ids = group["id"].to_numpy()
-        return pd.DataFrame({"id": ids, "low": ids[low], "links": linked @ group["copies"].to_numpy()})
-
-    return members.groupBy("root", "i", "j").applyInPandas(run, "id long, low long, links long")
+            columns = [rows.column(0).take(pa.array(full)), pa.array(digests, pa.binary()), pa.array([x.tobytes() for x in sketches], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "sketch"])
+
+    return docs.mapInArrow(run, "id long, digest binary, sketch binary")
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -145,27 +59,16 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     among all documents that such links connect, the document's own if it has
     none. Ids are integers. Texts without a word and rows without an id are
     left alone: no links, and their own id as class. Repeated rows count as copies.
+    If rows share an id but not the text, only one of the texts is compared;
+    :func:`keep_one_of_each` judges such rows apart.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(docs.filter("id IS NOT NULL"), prefix_length(similarity)), "sketches")
+    sketches = stored(_sketches(docs.filter("id IS NOT NULL")), "sketches")
     texts = stored(
-        sketches.groupBy("digest").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("labels").alias("labels")),
+        sketches.groupBy("digest").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")),
         "texts",
     )
-    labels = texts.select("text_id", F.posexplode("labels").alias("tree", "prefix"))
-    shared = labels.groupBy("tree", "prefix").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).filter("low != high")
-    candidates = components(labels.join(shared, ["tree", "prefix"]).select("text_id", "low").distinct())
-    blocks = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    members = (
-        candidates.join(blocks, "root")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("i", F.least("block", "other"))
-        .withColumn("j", F.greatest("block", "other"))
-        .join(texts.select(F.col("text_id").alias("id"), "copies"), "id")
-        .select("id", "root", "block", "i", "j", "copies")
-    )
-    found = stored(_compare(docs.join(members, "id"), similarity), "near_links")
+    found = confirmed_links(docs, texts, probable_links(texts, VALUES, similarity, RECALL), SHINGLES, similarity)
     classes = components(found.select("id", "low")).withColumnRenamed("root", "class_id")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     judged = (

@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm import (
+    conversation_trie,
     decontaminate,
+    importance,
     lattice_lm,
     line_dedup,
     near_duplicates,
     quality_ledger,
     repeats,
     source_mix,
+    super_minhash,
     token_prefixes,
     toxicity,
     url_rules,
 )
+from civicflow.llm.tables import stored
 from civicflow.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -116,3 +120,30 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shingles per document, and the component of near duplicates that it belongs to."""
+    return super_minhash.duplicate_components(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn for their likeness to the benchmark's texts."""
+    return importance.draw(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), 25)
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations, what sharing it saves, and a digest of those that end there."""
+    sequences = stored(conversation_trie.turn_sequences(turns, conversations), "conversations")
+    ends = conversation_trie.end_digests(sequences)
+    nodes = conversation_trie.prefix_nodes(sequences).join(ends, "node", "left")
+    return nodes.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from civicflow.llm import decontaminate, lattice_lm, near_duplicates, repeats, toxicity
+from civicflow.llm import decontaminate, forest, lattice_lm, near_duplicates, repeats, shingles, toxicity
 from civicflow.llm.components import components
 from corpus_rows import no_docs, odd_docs
 
@@ -57,7 +57,8 @@ def test_repeated_passages_match_comparing_all_windows(docs, texts):
 
 
 def test_near_duplicates_match_comparing_all_pairs(docs, texts, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)  # so that groups span several blocks
+    monkeypatch.setattr(shingles, "BLOCK_TEXTS", 7)  # so that groups span several blocks
+    monkeypatch.setattr(forest, "CROWD", 5)
     sets = {i: {tuple(t.split()[a : a + 5]) for a in range(max(1, len(t.split()) - 4))} if t else set() for i, t in texts.items()}
     links, low = Counter(), {i: i for i in texts}
     pairs = [(a, b) for a in texts for b in texts if a < b and sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
