@@ -186,8 +186,9 @@ def score_documents(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
     docs = df.select(
         F.col(id_col).alias("id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), F.col(text_col).alias("text")
     )
-    chunks = stored(_pack(docs, slot_bits(df)), "lm_chunks")
-    parts = chunks.select("chunk", F.explode("parts").alias("part")).select("chunk", "part.*")
+    bits = slot_bits(df, text_col)
+    chunks = stored(_pack(docs, bits), "lm_chunks")
+    parts = chunks.select("chunk", F.explode("parts").alias("part")).select("chunk", "part.*").repartition(2**bits, "slot")
     uses = {r["piece"]: r["n"] for r in _count_pieces(parts, vocabulary).collect()}  # at most the vocabulary's size
     ends = chunks.agg(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
     distinct, total = uses.pop(-2, 0) + (ends > 0), uses.pop(-1, 0) + ends

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.tables import whole_row
+from civicflow.llm.tables import stored, whole_row
 
 WINDOW_LINES = 3
 
@@ -69,3 +69,16 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.array_join(F.transform(kept, lambda i: F.col("all")[i]), "\n")
     )
     return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in df.columns])
+
+
+def split_copies(df: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """``df`` without the documents that repeat earlier ones in ``share`` of their lines or more, and these documents.
+
+    Rows that share an id, or have none, count as one document.
+    """
+    lines = df.select(F.col(id_col).alias("id"), F.size(F.split(text_col, "\n")).alias("n")).groupBy("id").agg(F.sum("n").alias("n"))
+    found = repeated_lines(df, id_col, text_col).select(F.col("id").alias("found_id"), F.size("lines").alias("repeated"))
+    mostly = lines.join(found, F.col("id").eqNullSafe(F.col("found_id"))).filter(F.col("repeated") >= share * F.col("n"))
+    copies = stored(mostly.select("found_id"), "mostly_copied")
+    same = df[id_col].eqNullSafe(copies["found_id"])
+    return df.join(copies, same, "left_anti"), df.join(copies, same, "left_semi")

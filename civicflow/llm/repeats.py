@@ -85,8 +85,8 @@ def _marked(packed: DataFrame, bits: int, dtype: type, mark: Callable[[np.ndarra
         return pd.DataFrame({"id": own[starts], "keys": [keys[a:b].tobytes() for a, b in zip(starts.tolist(), ends)]})
 
     columns = packed.columns
-    answers = packed.groupBy("slot").applyInPandas(judge, _PACKED)
-    return answers.groupBy("slot").applyInPandas(gather, "id long, keys binary")
+    answers = packed.repartition(2**bits, "slot").groupBy("slot").applyInPandas(judge, _PACKED)
+    return answers.repartition(2**bits, "slot").groupBy("slot").applyInPandas(gather, "id long, keys binary")
 
 
 def _short(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -196,7 +196,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
     (the kept words, joined by one blank), one row per input row. A null text
     has no words. Rows that share an id count as the same document.
     """
-    bits = slot_bits(df)
+    bits = slot_bits(df, text_col)
     docs = df.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
     copies = _earlier_copies(docs, _block_hits(docs, bits), bits)
 

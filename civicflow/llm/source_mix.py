@@ -2,7 +2,9 @@
 
 Each source gets a target size and so a repetition rate. A document is taken
 ``floor(rate)`` times, plus once more with a probability equal to the rest,
-decided by a seeded hash of its id, so that reruns agree.
+decided by a seeded hash of its id, so that reruns agree. A single draw can miss
+the target of a source with few or very unequal documents by far. So several
+seeds are tried in one pass, and each source keeps the one that comes nearest.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from civicflow.llm.tables import stored, whole_row
 from civicflow.llm.words import WORD_PATTERN
 from civicflow.operators.ordering import global_row_number
 
+#: Seeds that each source chooses from.
+SEEDS = 64
+
 
 def word_count(text: Column) -> Column:
     """Words of a text; 0 for null."""
@@ -64,22 +69,30 @@ def document_copies(
 ) -> DataFrame:
     """How often the mix takes each row: ``row`` (all columns), ``size``, ``source_size``, ``target``, ``copies``.
 
-    A null source is a source of its own and a null text has size 0. Rows that
-    share an id are decided alike.
+    ``seed`` is the first of ``SEEDS`` that are tried. A null source is a source
+    of its own and a null text has size 0. Rows that share an id are decided alike.
     """
-    rows = df.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        word_count(F.col(text_col)).alias("size"),
-        whole_row(df).alias("row"),
-    )
-    sizes = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "source_sizes")
-    targets = stored(source_targets(stored(cyclic_weights(sizes, weights), "source_weights"), share, max_rate), "source_targets")
-    joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    slim = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")]
+    sized = stored(df.select(*slim), "text_sizes")
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source_sizes")
+    targets = source_targets(stored(cyclic_weights(sizes, weights), "source_weights"), share, max_rate)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(float(2**53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return joined.select("row", "size", "source_size", "target", copies.alias("copies"))
+    rates = stored(targets.select(F.col("source").alias("of"), "source_size", "target", rate.alias("rate")), "source_rates")
+
+    whole, rest = F.floor("rate"), F.col("rate") - F.floor("rate")
+    of_source = F.col("source").eqNullSafe(F.col("of"))
+    again = [F.sum(F.when(_draw(F.lit(s)) < rest, F.col("size")).otherwise(0)) for s in range(seed, seed + SEEDS)]
+    tried = sized.join(rates, of_source).groupBy("of", "source_size", "target", "rate").agg(F.array(*again).alias("again"))
+    missed = F.transform("again", lambda n, i: F.struct(F.abs(whole * F.col("source_size") + n - F.col("target")).alias("by"), (i + seed).alias("seed")))
+    chosen = stored(tried.select("of", "source_size", "target", "rate", F.array_min(missed)["seed"].alias("seed")), "source_seeds")
+
+    rows = df.select(*slim, whole_row(df).alias("row")).join(chosen, of_source)
+    return rows.select("row", "size", "source_size", "target", (whole + (_draw(F.col("seed")) < rest).cast("long")).alias("copies"))
+
+
+def _draw(seed: Column) -> Column:
+    """A number from 0 up to 1 that the row's ``id`` and the seed decide."""
+    return F.shiftrightunsigned(F.xxhash64("id", seed), 11) / F.lit(float(2**53))
 
 
 def mix_sources(df: DataFrame, weights: list[float], share: float, **options) -> DataFrame:

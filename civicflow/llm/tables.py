@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from civicflow.sources.tables import table_replace, work_path
 
+#: Bytes of text whose words share a slot.
+SLOT_BYTES = 8 << 20
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
@@ -22,6 +25,11 @@ def whole_row(df: DataFrame, without: str | None = None) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in df.columns if c != without])
 
 
-def slot_bits(df: DataFrame) -> int:
-    """Bits of a hash that deal rows to about as many slots as the session's shuffle partitions."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+def slot_bits(df: DataFrame, text_col: str = "text") -> int:
+    """Bits of a hash that deal the words of all texts to slots of about ``SLOT_BYTES`` of text each.
+
+    The number of slots follows the measured size of the texts, so what a task
+    holds at once doesn't grow with them.
+    """
+    size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(1, (size // SLOT_BYTES).bit_length())

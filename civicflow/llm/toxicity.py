@@ -4,8 +4,9 @@ Words may be disguised with look-alike symbols (``l0ser``), repeated letters
 (``looooser``), spacing (``l o s e r``) or several of these. Each disguised token
 spans a lattice of possible letters; a character model picks its likeliest
 reading by Viterbi search. Symbols at a token's ends may be letters or
-punctuation, and spaced letters one word or several, so both are read. The restored text is then scored with word beginnings and whole words
-learned from labelled documents.
+punctuation, and spaced letters one word or several, so both are read. The
+restored text is then scored with word beginnings and whole words learned from
+labelled documents.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SAMPLE_DOCS = 20_000
 #: Toxic sample documents that a feature needs, and how many for each clean one.
 MIN_SUPPORT = 3
 TOXIC_PER_CLEAN = 4
+#: What a text without any toxic feature scores at most, however few the labels.
+MOST_WITHOUT = 0.25
 
 _LETTER = r"[^\W\d_]"
 _SPACED = rf"(?:{_LETTER}(?![0-9@$]*{_LETTER})|[01345789@$!|+](?![0-9]|[@$!|+]*{_LETTER}))"
@@ -158,22 +161,23 @@ class ToxicityModel:
     base: float
 
 
-def _counted(sample: DataFrame, keys) -> dict[str, int]:
-    """Texts of the bounded ``sample`` in which each of ``keys(texts)`` occurs, summed over its partitions."""
+def _counted(sample: DataFrame, keys, least: int = MIN_SUPPORT) -> dict[str, int]:
+    """Texts of the bounded ``sample`` in which each of ``keys(texts)`` occurs, summed over its partitions, from ``least``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = keys(t or "" for b in batches for t in b.column(0).to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["key", "n"])
 
     rows = sample.select("text").mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return {r["key"]: r["n"] for r in rows.filter(F.col("n") >= MIN_SUPPORT).collect()}
+    return {r["key"]: r["n"] for r in rows.filter(F.col("n") >= least).collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Learn from up to ``max_docs`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1; rows with null are left
-    out). Only texts and labels are used.
+    out). Only texts and labels are used. If there are too few labels to tell
+    a toxic feature, no text is called toxic.
     """
     chosen = (
         labels.select(F.col(id_col).alias("id"), "toxic")
@@ -206,13 +210,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     toxic, clean = sample.filter("toxic = 1"), sample.filter("toxic = 0")
     n_toxic = _counted(toxic, occurrences(None))
-    n_clean = _counted(clean, occurrences(set(n_toxic)))
+    n_clean = _counted(clean, occurrences(set(n_toxic)), least=1)
     precise = {
         f: n / (n + n_clean.get(f, 0) + 1) for f, n in n_toxic.items() if n >= TOXIC_PER_CLEAN * n_clean.get(f, 0)
     }
     kept, missed = _cover(toxic, precise, n_clean, chars)
     total = sample.count()
-    return ToxicityModel(chars, {f: precise[f] for f in kept}, (missed + 0.5) / (total + 1) if total else 0.5)
+    return ToxicityModel(chars, {f: precise[f] for f in kept}, min((missed + 0.5) / (total + 1), MOST_WITHOUT))
 
 
 def _cover(toxic: DataFrame, precise: dict[str, float], n_clean: dict[str, int], chars: CharModel) -> tuple[list[str], int]:

@@ -15,6 +15,9 @@ from civicflow.llm.queries import MIX_SHARE, SOURCE_WEIGHTS
 from civicflow.llm.tables import stored
 from civicflow.sources.tables import read_table
 
+#: Share of repeated lines from which a document is judged as a whole.
+MOSTLY_COPIED = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts; it learns from the labelled ones."""
@@ -23,13 +26,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of three lines or more that occur earlier."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the passages of three lines or more that occur earlier.
+
+    Documents that are mostly such passages are left out of this and stay whole:
+    they may be near copies, which the next stage can only tell from the whole text.
+    """
+    others, copies = line_dedup.split_copies(docs, MOSTLY_COPIED)
+    return _measured(line_dedup.drop_repeated_lines(others)).unionByName(copies)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of each near-duplicate class, now without any passage that an earlier one has."""
+    kept = stored(near_duplicates.keep_one_of_each(docs), "without_near_duplicates")
+    return _measured(line_dedup.drop_repeated_lines(kept))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

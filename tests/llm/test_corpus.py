@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -9,6 +10,8 @@ from collections import Counter
 
 import pytest
 
+from sentencepiece import SentencePieceProcessor
+
 from civicflow.llm import decontaminate, forest, lattice_lm, near_duplicates, repeats, shingles, toxicity
 from civicflow.llm.components import components
 from corpus_rows import no_docs, odd_docs
@@ -106,6 +109,15 @@ def test_benchmark_items_are_found_and_others_are_not(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(range(120)) - {i for i, _ in expected}
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    """Made-up rows that share an id, or have none, where one of them holds the item."""
+    item = "one two three four five six seven"
+    rows = [(1, f"before {item} after"), (1, "a clean text"), (None, item), (None, "another clean text"), (2, None)]
+    asked = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), asked).collect()
+    assert {tuple(r) for r in kept} == {rows[1], rows[3], rows[4]}
+
+
 def test_edited_benchmark_items_match_comparing_all_runs(spark):
     """Made-up items with new opening words, a replaced or inserted stretch, or scattered new words."""
     rng = random.Random(6)
@@ -136,6 +148,17 @@ def test_edited_benchmark_items_match_comparing_all_runs(spark):
     assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == expected
 
 
+def chance(word: str, count: int, model: lattice_lm.SubwordModel) -> float:
+    """A word's probability: its own discounted share, and that of all ways to cut it into pieces."""
+    text, spelled = "▁" + word, 0.0
+    for cuts in itertools.product((False, True), repeat=len(text) - 1):
+        at = [0, *[i for i, cut in enumerate(cuts, 1) if cut], len(text)]
+        parts = [text[a:b] for a, b in zip(at, at[1:])]
+        if all(p in model.pieces for p in parts):
+            spelled += math.exp(sum(model.pieces[p] for p in parts))
+    return max(count - lattice_lm.DISCOUNT, 0) / model.total + lattice_lm.DISCOUNT * model.distinct / model.total * spelled
+
+
 def test_language_model_counts_and_segmentations(docs, texts):
     rows = {r["doc_id"]: r for r in lattice_lm.score_documents(docs, PIECES, held_out="doc_id % 4 = 1").collect()}
     counts = Counter(w for i, t in texts.items() if i % 4 != 1 for w in [*t.split(), None])
@@ -146,6 +169,14 @@ def test_language_model_counts_and_segmentations(docs, texts):
         assert rows[i]["base_score"] == pytest.approx(base)
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(tokens), sum(counts[w] > 0 for w in tokens))
         assert rows[i]["train_tokens"] == total and rows[i]["score"] < 0
+    seen = SentencePieceProcessor(model_file=PIECES)
+    words = {w: n for w, n in counts.items() if w}
+    uses = Counter(p for w in words for p in seen.encode(w))
+    with open(PIECES, "rb") as f:
+        learned = lattice_lm.SubwordModel.learn(f.read(), uses, total, distinct)
+    end = math.log(counts[None] / total)
+    for i, t in texts.items():
+        assert rows[i]["score"] == pytest.approx((sum(math.log(chance(w, counts[w], learned)) for w in t.split()) + end) / math.log(10), rel=1e-5)
     pieces = {"▁a": -1.0, "b": -2.0, "▁ab": -2.5, "▁": -3.0, "ab": -1.5}
     model = lattice_lm.SubwordModel(pieces, [-5.0] * 256, 0, 0)
     assert model.spelled("ab") == pytest.approx(math.log(math.exp(-3) + math.exp(-2.5) + math.exp(-4.5) + math.exp(-10)))
@@ -171,6 +202,14 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.drop_toxic(odd, model).count() == 3
 
 
+@pytest.mark.parametrize("toxic,clean", [(0, 0), (1, 1), (3, 2)])
+def test_too_few_labels_call_nothing_toxic(spark, toxic, clean):
+    """Made-up documents that all share their words."""
+    docs = spark.createDataFrame([(i, "river stone walks under green light") for i in range(10)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < toxic)) for i in range(toxic + clean)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, toxicity.fit(docs, labels)).count() == 10
+
+
 def test_toxicity_reads_look_alikes_at_any_place(spark):
     """Made-up prose and mild insults, plain in the labelled documents and disguised afterwards."""
     rng = random.Random(9)
@@ -186,6 +225,20 @@ def test_toxicity_reads_look_alikes_at_any_place(spark):
     assert toxic == set(range(len(disguised)))
 
 
+def test_decoding_finds_the_likeliest_of_all_readings():
+    """Every reading of made-up disguised words, spelled out and costed one by one."""
+    words = ["loser", "stone", "silly", "tall", "bees", "geese", "idiot", "bills"]
+    trios = Counter(x for w in words for x in toxicity.char_trios(w))
+    pairs = Counter()
+    for trio, n in trios.items():
+        pairs[trio[:2]] += n
+    model = toxicity.CharModel(dict(trios), dict(pairs))
+    cost = lambda word: sum(model.cost(x[:2], x[2]) for x in toxicity.char_trios(word))
+    for token in ["l0ser", "5t0ne", "s1||y", "1d10t", "b!!!ls", "+a|1", "geeeese", "8ee5"]:
+        every = {"".join(p) for p in itertools.product(*toxicity.readings(token))}
+        assert cost(toxicity.decode(token, model)) == pytest.approx(min(map(cost, every)))
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     cut = repeats.drop_repeated_passages(odd_docs).collect()
     assert sorted(r["n_words"] for r in cut) == [0, 0, 0, 6, 6, 6, 7, 60_000]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -119,6 +120,22 @@ def test_targets_reshare_what_capped_sources_leave(spark):
     assert got["b"] == pytest.approx(2950 * 2 / 3) and got["c"] == pytest.approx(2950 / 3)
 
 
+def test_every_source_comes_near_its_target(spark):
+    """Made-up sources of 12 to 3,000 documents whose sizes differ widely."""
+    rng = random.Random(5)
+    sizes = [(f"s{k}", int(rng.paretovariate(1.2) * 20)) for k, n in enumerate([12, 15, 30, 300, 3000]) for _ in range(n)]
+    docs = spark.createDataFrame([(i, "w " * min(n, 900), s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    rows = [tuple(r) for r in source_mix.document_copies(docs, [5, 2, 1], 1.5).select("row.doc_id", "row.source", "size", "target", "copies").collect()]
+    target = {s: t for _, s, _, t, _ in rows}
+    taken = {s: sum(n * c for _, of, n, _, c in rows if of == s) for s in target}
+    assert taken == {s: pytest.approx(t, rel=0.05) for s, t in target.items()}
+    for _, s, _, t, copies in rows:  # every document is taken as often as the rate says, rounded up or down
+        rate = t / sum(n for _, of, n, _, _ in rows if of == s)
+        assert int(rate) <= copies <= int(rate) + 1
+    again = source_mix.document_copies(docs.repartition(7), [5, 2, 1], 1.5).select("row.doc_id", "copies").collect()
+    assert {tuple(r) for r in again} == {(i, c) for i, _, _, _, c in rows}
+
+
 def test_mix_takes_each_document_as_its_copies_say(spark, odd_docs, no_docs):
     rows = [(i, "w " * (i % 7 + 1), "en", f"s{i % 3}", None) for i in range(3000)]
     docs = spark.createDataFrame(rows, odd_docs.schema)
