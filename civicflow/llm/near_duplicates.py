@@ -100,4 +100,4 @@ def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = near_duplicates(rows.select("number", F.when(own_id.isNotNull(), text).alias("text")), "number", **options)
     classes = rows.select("number", own_id.alias("id")).join(found, "number").groupBy("class_id")
     kept = classes.agg(F.min(F.struct("id", "number")).alias("least")).select(F.col("least.number").alias("number"))
-    return rows.join(kept, "number", "left_semi").select(*[F.col("row")[c].alias(c) for c in df.columns])
+    return rows.join(stored(kept, "kept_rows"), "number", "left_semi").select(*[F.col("row")[c].alias(c) for c in df.columns])

@@ -37,8 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class, now without any passage that an earlier one has."""
-    kept = stored(near_duplicates.keep_one_of_each(docs), "without_near_duplicates")
-    return _measured(line_dedup.drop_repeated_lines(kept))
+    return _measured(line_dedup.drop_repeated_lines(near_duplicates.keep_one_of_each(docs)))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
