@@ -147,8 +147,9 @@ def _matches(df: DataFrame, items: DataFrame, text_col: str, item_text: str) ->
     anchors = index.select("number", F.explode("anchors").alias("key"))
     met = stored(_anchors_met(df.select(text_key, F.col(text_col).alias("text")), anchors, widths), "anchors_met")
     asked = met.join(index, "number").groupBy("text_key").agg(F.collect_list(F.struct("number", "size", "shingles")).alias("items"))
-    rows = df.select(whole_row(df).alias("row"), text_key, F.col(text_col).alias("text")).join(asked, "text_key")
-    rows = rows.select("row", "text_key", "items", "text")
+    rows = df.select(whole_row(df).alias("row"), text_key, F.col(text_col).alias("text"))
+    rows = rows.join(met.select("text_key"), "text_key", "left_semi")  # before the shuffle, if the keys are few
+    rows = rows.join(asked, "text_key").select("row", "text_key", "items", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, texts in doc_groups(batches):
@@ -202,7 +203,8 @@ def drop_contaminated(df: DataFrame, items: DataFrame, text_col: str = "text", i
     Every row is judged by its own text, whatever its id.
     """
     asked = _numbered(items.select(F.col(item_text).alias("text")))
-    found = _matches(df.select(text_col), asked, text_col, "text").select(F.col("text_key").alias("found")).distinct()
+    found = _matches(df.select(text_col), asked, text_col, "text").select(F.col("text_key").alias("found"))
+    found = stored(found.distinct(), "contaminated_texts")
     rows = df.select(text_digest(F.col(text_col)).alias("text_key"), whole_row(df).alias("row"))
     clean = rows.join(found, F.col("text_key") == F.col("found"), "left_anti")
     return clean.select(*[F.col("row")[c].alias(c) for c in df.columns])
