@@ -32,7 +32,8 @@ _PAIRS = 1 << 20
 
 def trees_needed(length: int, similarity: float, recall: float) -> int:
     """Trees in which texts of this similarity share a prefix of this length at least once."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**length))
+    missed = max(1 - similarity**length, 1e-9)  # equal texts miss none
+    return math.ceil(math.log(1 - recall) / math.log(missed))
 
 
 def short_length(values: int, similarity: float, recall: float) -> int:
