@@ -1,5 +1,5 @@
-"""Request versions and request history per building: latest versions,
-merges, repeated rows, open backlog and its age, status mismatches, due-date
+"""Request versions and request history per building: latest versions, their
+time spans, merges, repeated rows, open backlog by day and age, status mismatches, due-date
 breaches and repeat requests."""
 
 from __future__ import annotations
@@ -54,6 +54,30 @@ def apply_slices(table: DataFrame, records: DataFrame, slice_col: str = "slice_s
     )
 
 
+def version_spans(rows: DataFrame, key: str = "unique_key", updated: str = "updated_at") -> DataFrame:
+    """Every version of each request with the time span in which it held.
+
+    Rows equal in ``key`` and ``updated`` are copies of one version, so adding
+    rows that are already there changes nothing. Versions follow each other by
+    ``updated``, NULL first. ``valid_to`` is NULL and ``is_current`` true for the
+    last one. ``changed_columns`` names the columns that differ from the version
+    before, joined by commas; it is NULL for the first version.
+    """
+    columns = rows.columns
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first(updated))
+    before = F.lag(F.struct(*columns)).over(in_order)
+    spans = rows.dropDuplicates([key, updated]).select(
+        "*",
+        before.alias("_before"),
+        F.col(updated).alias("valid_from"),
+        F.lead(updated).over(in_order).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"),
+    )
+    changes = [F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in columns if c != updated]
+    changed = F.when(F.col("_before").isNotNull(), F.concat_ws(",", *changes))
+    return spans.withColumn("changed_columns", changed).drop("_before")
+
+
 def duplicate_rows_report(df: DataFrame, key: str = "unique_key") -> DataFrame:
     """Totals of rows, distinct rows (NULLs equal), repeated rows, distinct
     keys, and keys that appear in at least two distinct rows.
@@ -94,6 +118,35 @@ def open_backlog(latest: DataFrame, category: str = "elevator") -> DataFrame:
     )
 
 
+def daily_backlog(latest: DataFrame) -> DataFrame:
+    """Requests opened, closed and left open per type on every day from the first opening to the last.
+
+    A request that closes before it opens counts as closed on its opening day.
+    Requests become counts per type and day first, so the running total reads
+    one row per day however many requests there are.
+    """
+    opened, closed = F.to_date("created_date"), F.to_date("closed_date")
+    events = F.array(
+        F.struct(opened.alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.when(closed.isNotNull(), F.greatest(opened, closed)).alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )
+    changes = (
+        latest.where("complaint_type IS NOT NULL AND created_date IS NOT NULL")
+        .select(type_key("complaint_type").alias("type"), F.inline(events))
+        .where("day IS NOT NULL")
+        .groupBy("type", "day")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    )
+    calendar = changes.where("opened > 0").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))  # one row
+    days = changes.select("type").distinct().crossJoin(F.broadcast(calendar)).select("type", F.explode("days").alias("day"))
+    so_far = Window.partitionBy("type").orderBy("day")
+    return (
+        days.join(changes, ["type", "day"], "left")
+        .na.fill(0, ["opened", "closed"])
+        .withColumn("open_requests", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+    )
+
+
 def status_mismatches(latest: DataFrame) -> DataFrame:
     """Count rows whose status and close date disagree, per kind and status."""
     closed_text = F.upper(F.trim("status")) == "CLOSED"

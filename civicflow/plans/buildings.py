@@ -1,10 +1,10 @@
-"""Jobs that look at what happens in one building: repair episodes, further offers on a visit, positions."""
+"""Jobs that look at what happens in one building: repair episodes, further offers on a visit, positions, forecasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import geo, spans
+from civicflow.operators import forecast, geo, spans
 from civicflow.operators.versions import latest_versions
 from civicflow.plans import delivery
 from civicflow.plans.common import DEFAULT, Params, extract, history
@@ -83,3 +83,12 @@ def locate_requests(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -
     place = ["bbl", "latitude", "longitude"]
     positions = geo.building_positions(raw.select(*place).unionByName(history(spark, tables_dir).select(*place)))
     return geo.locate_requests(latest_versions(raw), positions)
+
+
+def building_fault_forecast(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, year: int = 2023) -> DataFrame:
+    """Each building's elevator requests in a year, forecast from the years before it.
+
+    Shows where to offer maintenance contracts; the year's actual count tells how good the forecast is.
+    """
+    requests = history(spark, tables_dir).select("unique_key", "bbl", "complaint_type", "created_date").dropDuplicates(["unique_key"])
+    return forecast.building_forecast(requests, year, p.point_type)

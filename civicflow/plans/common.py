@@ -15,6 +15,7 @@ from civicflow.sources.tables import read_table, work_path
 EXTRACT = "request_extract"
 HISTORY = "request_history"
 PAGES = "extract_pages"
+SECOND_CITY = "second_city_requests"
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,7 @@ def output_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 __all__ = [
     "DEFAULT",
+    "SECOND_CITY",
     "Params",
     "Site",
     "clean",

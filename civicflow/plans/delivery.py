@@ -134,6 +134,27 @@ def apply_daily_deliveries(
     return apply_deliveries(delivered, name)
 
 
+def add_versions(table: DataFrame, pages_df: DataFrame) -> DataFrame:
+    """All versions in ``table`` and in a delivery, with their spans, stored as a table of its own.
+
+    ``table`` holds raw rows, or is the result of an earlier call. Fails before
+    anything is written unless every page was finally delivered.
+    """
+    delivered = P.type_raw_records(parse_delivery(pages_df))
+    spans = versions.version_spans(table.select(*RAW_NAMES).unionByName(delivered))
+    return table_replace(spans, work_path(table.sparkSession, "request_versions", unique=True))
+
+
+def request_version_history(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Every state of each request with the time span in which it held.
+
+    Reports of an earlier day can be made again from the versions that held then.
+    """
+    return add_versions(extract(spark, tables_dir), pages(spark, tables_dir)).select(
+        "unique_key", "valid_from", "valid_to", "is_current", "status", "closed_date", "changed_columns"
+    )
+
+
 BACKFILL_HISTORY_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL})
 SELECT unique_key, created_date, complaint_type, descriptor, borough, incident_zip, bbl, latitude, longitude FROM latest
 UNION ALL
@@ -195,6 +216,27 @@ def open_backlog(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> D
     return versions.open_backlog(latest, p.category)
 
 
+DAILY_BACKLOG_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+requests AS (
+    SELECT lower(trim(complaint_type, ' \t\n\x0b\f\r')) AS type, CAST(created_date AS DATE) AS opened,
+           CASE WHEN closed_date IS NOT NULL THEN CAST(greatest(created_date, closed_date) AS DATE) END AS closed
+    FROM latest WHERE complaint_type IS NOT NULL
+),
+days AS (SELECT CAST(unnest(generate_series(min(opened), max(opened), INTERVAL 1 DAY)) AS DATE) AS day FROM requests)
+SELECT t.type, d.day,
+       COUNT(*) FILTER (r.opened = d.day) AS opened,
+       COUNT(*) FILTER (r.closed = d.day) AS closed,
+       COUNT(*) FILTER (r.opened <= d.day AND (r.closed IS NULL OR r.closed > d.day)) AS open_requests
+FROM (SELECT DISTINCT type FROM requests) t CROSS JOIN days d LEFT JOIN requests r ON r.type = t.type AND r.opened <= d.day
+GROUP BY t.type, d.day"""
+
+
+def daily_backlog(spark: SparkSession, tables_dir: str, p: Params = DEFAULT) -> DataFrame:
+    """Requests of each type opened, closed and left open on every day, to see when work piled up."""
+    raw = extract(spark, tables_dir).select("unique_key", "updated_at", "complaint_type", "created_date", "closed_date")
+    return versions.daily_backlog(versions.latest_versions(raw))
+
+
 DUPLICATE_ROWS_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM request_extract),
 k AS (SELECT unique_key, COUNT(*) AS v FROM d GROUP BY unique_key)
 SELECT (SELECT COUNT(*) FROM request_extract) AS total_rows,

@@ -1,13 +1,19 @@
-"""Site placement jobs over the chosen points."""
+"""Site placement jobs over the chosen points, and daily drives from a hub."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicflow.operators import geo, placement
-from civicflow.plans.common import DEFAULT, Params, points
+from civicflow.functions import type_key
+from civicflow.operators import geo, placement, routes
+from civicflow.operators.versions import latest_versions
+from civicflow.plans.common import DEFAULT, Params, extract, points
 from civicflow.plans.sqlparts import CELLS_CTE, clean_rows, points_cte
 
+#: Latitude and longitude of the repair hub.
+HUB = (40.822139, -73.940240)
+
 
 def kmeans_hub_sites(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, k: int = 5) -> DataFrame:
     """Five repair hubs at the centres of a stable k-means split of the points."""
@@ -47,3 +53,11 @@ def hotspot_regions(
     """Connected regions of touching dense cells, one row per dense cell."""
     cells = geo.grid_bins(points(spark, tables_dir, p), p.digits)
     return placement.dense_regions(cells, min_points, p.digits)
+
+
+def daily_repair_routes(spark: SparkSession, tables_dir: str, p: Params = DEFAULT, hub: tuple[float, float] = HUB) -> DataFrame:
+    """Each day's drive from the hub past all buildings that reported elevator faults that day."""
+    raw = extract(spark, tables_dir).select("unique_key", "updated_at", "complaint_type", "created_date", "latitude", "longitude")
+    faults = latest_versions(raw).where(type_key("complaint_type") == p.point_type)
+    located = faults.where("latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)")
+    return routes.daily_routes(located.select(F.to_date("created_date").alias("day"), "latitude", "longitude"), hub)

@@ -19,7 +19,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF001 = os.path.join(DATA_ROOT, "sf0.001")
 SF01 = os.path.join(DATA_ROOT, "sf0.01")
 ODD = os.path.join(DATA_ROOT, "odd")
-TABLES = ["request_extract", "request_history", "extract_pages"]
+TABLES = ["request_extract", "request_history", "extract_pages", "second_city_requests"]
 
 
 @pytest.fixture(scope="session")

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from civicflow.plans import buildings, cleaning, delivery, placement, reports, site
+from civicflow.plans import buildings, cities, cleaning, delivery, placement, reports, site
 from civicflow.streaming import jobs as streaming
 from conftest import ODD, SF01, assert_matches_sql
 
-MODULES = [buildings, reports, site, cleaning, delivery, placement, streaming]
+MODULES = [buildings, cities, reports, site, cleaning, delivery, placement, streaming]
 CASES = [
     (m, n[: -len("_SQL")].lower())
     for m in MODULES
