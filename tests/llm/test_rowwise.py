@@ -70,6 +70,41 @@ def test_measures_match_counting_by_hand(parts):
     assert [tuple(r[:5]) for r in got.tolist()] == [measures_by_hand(t) for t in texts]
 
 
+def failed_by_hand(text: str) -> set[str]:
+    """Names of the rules that a text fails, in whole numbers so that limits are exact."""
+    words = WORD.findall(text)
+    n = len(words)
+    _, characters, symbols, repeated_lines, repeated_words = measures_by_hand(text)
+    stutters = sum(a == b for a, b in zip(words, words[1:]))
+    lines = sum(bool(WORD.search(x)) for x in text.split("\n"))
+    verdicts = {
+        "too_short": n < 20,
+        "repeated_words": repeated_words * 100 > n * 30,
+        "symbols": symbols * 10 > n * 2,
+        "shouting": text.count("!") * 10 > n * 3,
+        "repeated_lines": repeated_lines * 10 > lines * 6,
+        "stuttering": stutters * 10 > n * 3,
+        "word_length": not 2 * n <= characters <= 25 * n,
+    }
+    return {rule for rule, fails in verdicts.items() if fails}
+
+
+def test_every_rule_and_verdict_equals_counting_by_hand(spark):
+    rng = random.Random(8)
+    texts = ["", "a " * 19, "two words", "the same\n" * 30]
+    for _ in range(400):
+        words = rng.choice([["ab!", "cd", "e"], ["one", "#two", "three", "four$"], [f"word{i}" for i in range(60)], ["x" * 40, "yy"], ["a", "b", "ç"]])
+        texts.append("".join(rng.choice(words) + rng.choice([" ", " ", " ", "\n"]) for _ in range(rng.randrange(15, 60))))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ledger = quality_ledger.rule_ledger(df).withColumn("kept", quality_ledger.passes(quality_ledger.POLICIES["v1"]))
+    found = set()
+    for row in ledger.collect():
+        failed = failed_by_hand(texts[row["doc_id"]])
+        assert row["failures"] == quality_ledger.policy_mask(list(failed)) and row["kept"] == (not failed)
+        found |= failed or {"kept"}
+    assert found == {*quality_ledger.RULES, "kept"}
+
+
 def test_ledger_policies_and_ablations(odd_docs, no_docs):
     ledger = quality_ledger.rule_ledger(odd_docs)
     rows = {r["doc_id"]: r for r in ledger.collect()}
