@@ -34,15 +34,16 @@ def _line_windows(lines: Column) -> Column:
     )
 
 
-def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def line_windows(docs: DataFrame) -> DataFrame:
+    """All windows of ``docs`` (``id``, ``text``): the ``id``, two hashes of the lines, and their positions ``at``."""
+    return docs.select("id", F.explode(_line_windows(F.split("text", "\n"))).alias("w")).select("id", "w.*")
+
+
+def repeated_lines(windows: DataFrame) -> DataFrame:
     """Positions of the lines to remove, as ``id`` and ``lines``, for documents that have any.
 
-    First means the smallest ``id_col`` (null before all), then the earliest
-    line. Rows that share an id count as the same document.
+    First means the smallest ``id``, then the earliest line.
     """
-    windows = df.select(
-        F.col(id_col).alias("id"), F.explode(_line_windows(F.split(text_col, "\n"))).alias("w")
-    ).select("id", "w.*")
     place = F.struct("id", F.col("at")[0].alias("at"))
     first = (
         windows.groupBy("key", "check")
@@ -54,31 +55,33 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return later.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("lines"))
 
 
-def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` with the repeated passages cut from ``text_col``, and all else as it was.
+def without_lines(text: Column, lines: Column) -> Column:
+    """``text`` without the lines at these positions; all of it if ``lines`` is null."""
+    all_lines = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), lines)
+    return F.when(lines.isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: all_lines[i]), "\n"))
 
-    One output row per input row. A null text stays null; texts of fewer than
-    three lines, and texts without repeats, stay as they are.
-    """
-    lines = F.split(text_col, "\n")
-    docs = df.select(F.col(id_col).alias("id"), whole_row(df, text_col).alias("row"), lines.alias("all"))
-    found = repeated_lines(df, id_col, text_col).withColumnRenamed("id", "found_id")
-    joined = docs.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.col("lines"))
-    text = F.when(F.col("lines").isNull(), F.array_join("all", "\n")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.col("all")[i]), "\n")
-    )
-    return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in df.columns])
 
+def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", spared: float | None = None) -> DataFrame:
+    """``df`` with the repeated passages cut from ``text_col``, and all else as it was.
 
-def split_copies(df: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """``df`` without the documents that repeat earlier ones in ``share`` of their lines or more, and these documents.
+    The occurrence that stays is the one with the smallest ``id_col`` (null
+    before all), then the earliest. One output row per input row. A null text
+    stays null; texts of fewer than three lines, and texts without repeats, stay
+    as they are. Different texts that share an id are judged apart; repeated
+    rows count as one document and so stay alike.
 
-    Rows that share an id, or have none, count as one document.
+    Documents that would lose the share ``spared`` of their lines or more are
+    copies as a whole. They stay untouched, and no other text is cut for them.
     """
-    lines = df.select(F.col(id_col).alias("id"), F.size(F.split(text_col, "\n")).alias("n")).groupBy("id").agg(F.sum("n").alias("n"))
-    found = repeated_lines(df, id_col, text_col).select(F.col("id").alias("found_id"), F.size("lines").alias("repeated"))
-    mostly = lines.join(found, F.col("id").eqNullSafe(F.col("found_id"))).filter(F.col("repeated") >= share * F.col("n"))
-    copies = stored(mostly.select("found_id"), "mostly_copied")
-    same = df[id_col].eqNullSafe(copies["found_id"])
-    return df.join(copies, same, "left_anti"), df.join(copies, same, "left_semi")
+    own_id = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    docs = df.select(own_id.alias("id"), F.col(text_col).alias("text"), whole_row(df, text_col).alias("row"))
+    windows = line_windows(docs)
+    if spared is not None:
+        windows = stored(windows, "line_windows")
+        lengths = docs.select("id", F.size(F.split("text", "\n")).alias("n"))
+        copies = repeated_lines(windows).join(lengths, "id").filter(F.size("lines") >= spared * F.col("n"))
+        windows = windows.join(stored(copies.select("id").distinct(), "mostly_copied"), "id", "left_anti")
+    joined = docs.join(repeated_lines(windows), "id", "left")
+    text = without_lines(F.col("text"), F.col("lines"))
+    return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in df.columns])

@@ -89,15 +89,26 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return result.select(F.col("id").cast(kind).alias(id_col), F.col("class_id").cast(kind).alias("class_id"), "n_links")
 
 
-def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``df`` with one row of each near-duplicate class: the one with the smallest id.
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, each whole as ``row``, stored under a ``number`` of their own."""
+    return stored(df.select(F.monotonically_increasing_id().alias("number"), whole_row(df).alias("row")), "numbered_rows")
+
+
+def first_of_each(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The ``number`` of one row of each near-duplicate class: the one with the smallest id.
 
-    Each row is judged by its own text: one of repeated rows stays, and different
-    texts with one id don't affect each other. Rows without an id or a word all stay.
+    ``rows`` come from :func:`numbered`. Each is judged by its own text: one of
+    repeated rows is among them, and different texts with one id don't affect
+    each other. Rows without an id or a word all are.
     """
-    rows = stored(df.select(F.monotonically_increasing_id().alias("number"), whole_row(df).alias("row")), "numbered_rows")
     own_id, text = F.col("row")[id_col], F.col("row")[text_col]
     found = near_duplicates(rows.select("number", F.when(own_id.isNotNull(), text).alias("text")), "number", **options)
     classes = rows.select("number", own_id.alias("id")).join(found, "number").groupBy("class_id")
-    kept = classes.agg(F.min(F.struct("id", "number")).alias("least")).select(F.col("least.number").alias("number"))
-    return rows.join(stored(kept, "kept_rows"), "number", "left_semi").select(*[F.col("row")[c].alias(c) for c in df.columns])
+    return stored(classes.agg(F.min(F.struct("id", "number")).alias("least")).select(F.col("least.number").alias("number")), "kept_rows")
+
+
+def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``df`` with the rows that :func:`first_of_each` names."""
+    rows = numbered(df)
+    kept = first_of_each(rows, id_col, text_col, **options)
+    return rows.join(kept, "number", "left_semi").select(*[F.col("row")[c].alias(c) for c in df.columns])

@@ -15,7 +15,7 @@ from civicflow.llm.queries import MIX_SHARE, SOURCE_WEIGHTS
 from civicflow.llm.tables import stored
 from civicflow.sources.tables import read_table
 
-#: Share of repeated lines from which a document is judged as a whole.
+#: Share of repeated lines from which a document counts as a copy as a whole.
 MOSTLY_COPIED = 0.5
 
 
@@ -31,13 +31,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Documents that are mostly such passages are left out of this and stay whole:
     they may be near copies, which the next stage can only tell from the whole text.
     """
-    others, copies = line_dedup.split_copies(docs, MOSTLY_COPIED)
-    return _measured(line_dedup.drop_repeated_lines(others)).unionByName(copies)
+    return _measured(line_dedup.drop_repeated_lines(docs, spared=MOSTLY_COPIED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, now without any passage that an earlier one has."""
-    return _measured(line_dedup.drop_repeated_lines(near_duplicates.keep_one_of_each(docs)))
+    """One document of each near-duplicate class, now without any passage that an earlier one has.
+
+    What stays and what is cut is found from ids and hashes, so that the texts
+    themselves are joined with it once.
+    """
+    rows = near_duplicates.numbered(docs)
+    kept = near_duplicates.first_of_each(rows)
+    texts = rows.select(F.struct("row.doc_id", "number").alias("id"), F.col("row.text").alias("text"))
+    windows = line_dedup.line_windows(texts).join(kept.select(F.col("number").alias("kept")), F.col("id.number") == F.col("kept"), "left_semi")
+    cuts = line_dedup.repeated_lines(stored(windows, "line_windows")).select("id.number", "lines")
+    judged = rows.join(stored(kept.join(cuts, "number", "left"), "cuts"), "number")
+    text = line_dedup.without_lines(F.col("row.text"), F.col("lines"))
+    return _measured(judged.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

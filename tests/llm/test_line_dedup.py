@@ -38,3 +38,24 @@ def test_odd_rows_stay(odd_docs, no_docs):
     key = lambda r: tuple(map(str, r))
     assert sorted(got.collect(), key=key) == sorted(odd_docs.collect(), key=key)
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    shared = "a\nb\nc"
+    rows = [(None, f"{shared}\nd\ne\nf"), (None, f"x\ny\nz\n{shared}"), (1, f"{shared}\nown"), (2, "p\nq\nr"), (2, "p\nq\nr")]
+    got = [tuple(r) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum(shared in text for _, text in got) == 1
+    assert sorted(text.replace(shared, "").strip("\n") for _, text in got) == ["d\ne\nf", "own", "p\nq\nr", "p\nq\nr", "x\ny\nz"]
+
+
+def test_copies_as_a_whole_can_be_spared(spark):
+    lines = [f"line {i}" for i in range(12)]
+    docs = {
+        1: lines,
+        2: [*lines[:11], "edited"],
+        3: [*lines[:3], *[f"own {i}" for i in range(9)]],
+        4: [*[f"new {i}" for i in range(9)], *lines[9:]],
+    }
+    df = spark.createDataFrame([(i, "\n".join(t)) for i, t in docs.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_lines(df, spared=0.5).collect()}
+    assert got == {1: docs[1], 2: docs[2], 3: docs[3][3:], 4: docs[4][:9]}
