@@ -9,6 +9,8 @@ from civicflow.sources.tables import table_replace, work_path
 
 #: Bytes of text whose words share a slot.
 SLOT_BYTES = 8 << 20
+#: Bits that mark which keys a join will find, in words of 64.
+_KEY_BITS = 1 << 24
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -33,3 +35,19 @@ def slot_bits(df: DataFrame, text_col: str = "text") -> int:
     """
     size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     return max(1, (size // SLOT_BYTES).bit_length())
+
+
+def probably_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among those of ``keys``, and a few others.
+
+    Hashes of the keys mark bits in a table of bounded size, small enough to
+    broadcast. A join with ``keys`` afterwards then shuffles few rows in vain,
+    which counts where rows hold long texts.
+    """
+    if df.schema[key].dataType != keys.schema[key].dataType:
+        return df  # a join may match values that hash differently
+    slot = F.pmod(F.xxhash64(key), F.lit(_KEY_BITS))
+    marks = keys.select(F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int").alias("bit"))
+    marks = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("_bits"))
+    joined = df.withColumn("_word", F.shiftright(slot, 6)).join(F.broadcast(marks), "_word")
+    return joined.filter(F.getbit("_bits", slot % 64) == 1).select(*df.columns)

@@ -19,20 +19,18 @@ from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.llm.tables import stored, whole_row
+from civicflow.llm.tables import probably_among, stored, whole_row
 
 #: Letters that a symbol or digit may stand for.
 LOOKALIKES = {
     "0": "o", "1": "li", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "li", "+": "t",
 }
-#: Labelled documents that the model learns from at most.
-SAMPLE_DOCS = 20_000
-#: Toxic sample documents that a feature needs, and how many for each clean one.
+#: Toxic documents that a feature needs, and how many for each clean one.
 MIN_SUPPORT = 3
 TOXIC_PER_CLEAN = 4
 #: What a text without any toxic feature scores at most, however few the labels.
@@ -143,13 +141,16 @@ class Restorer:
         return " ".join(sorted(found))
 
 
-def features(restored: str) -> set[str]:
-    """Whole words (`` word ``) and word beginnings of two letters or more (`` wor``)."""
-    found = set()
-    for word in set(restored.split()):
-        found.add(f" {word} ")
-        found.update(f" {word[:n]}" for n in range(2, min(len(word), 8) + 1))
-    return found
+def features(words: Column) -> Column:
+    """Whole words (`` word ``) and word beginnings of two letters or more (`` wor``), each once."""
+    forms = F.transform(
+        words,
+        lambda w: F.array_append(
+            F.transform(F.sequence(F.lit(1), F.least(F.length(w), F.lit(8))), lambda n: F.concat(F.lit(" "), F.substring(w, 1, n))),
+            F.concat(F.lit(" "), w, F.lit(" ")),
+        ),
+    )
+    return F.filter(F.array_distinct(F.flatten(forms)), lambda f: F.length(f) > 2)
 
 
 @dataclass
@@ -161,90 +162,97 @@ class ToxicityModel:
     base: float
 
 
-def _counted(sample: DataFrame, keys, least: int = MIN_SUPPORT) -> dict[str, int]:
-    """Texts of the bounded ``sample`` in which each of ``keys(texts)`` occurs, summed over its partitions, from ``least``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = keys(t or "" for b in batches for t in b.column(0).to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["key", "n"])
+def _pairs(found: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["key", "n"])
 
-    rows = sample.select("text").mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return {r["key"]: r["n"] for r in rows.filter(F.col("n") >= least).collect()}
 
+def _learn_chars(texts: DataFrame) -> CharModel:
+    """The character model of all words of ``texts``; a word counts by the logarithm of the texts that have it."""
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learn from up to ``max_docs`` labelled documents, chosen by a hash of their id.
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = Counter(w for t in b.column(0).to_pylist() for w in set(_OTHER.sub(" ", (t or "").lower()).split()))
+            yield _pairs(found)
 
-    ``labels`` has ``id_col`` and ``toxic`` (0 or 1; rows with null are left
-    out). Only texts and labels are used. If there are too few labels to tell
-    a toxic feature, no text is called toxic.
-    """
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), "toxic")
-        .filter("id IS NOT NULL AND toxic IS NOT NULL")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_docs)
-    )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = stored(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity_sample")
+    def trios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found: Counter = Counter()
+            for word, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                for trio in char_trios(word):
+                    found[trio] += n.bit_length()
+            yield _pairs(found)
 
-    def trios(texts: Iterator[str]) -> Counter:
-        words = {w for t in texts for w in _OTHER.sub(" ", t.lower()).split()}
-        return Counter(x for w in words for x in char_trios(w))
+    def summed(rows: DataFrame, count) -> DataFrame:
+        return rows.mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    counts = _counted(sample, trios)
+    counts = {r["key"]: r["n"] for r in summed(summed(texts.select("text"), words), trios).filter(F.col("n") >= MIN_SUPPORT).collect()}
     pairs: dict[str, int] = defaultdict(int)
     for trio, n in counts.items():
         pairs[trio[:2]] += n
-    chars = CharModel(counts, dict(pairs))
-
-    def occurrences(among: set[str] | None):
-        def count(texts: Iterator[str]) -> Counter:
-            restore, found = Restorer(chars), Counter()
-            for t in texts:
-                own = features(restore(t))
-                found.update(own if among is None else own & among)
-            return found
-
-        return count
-
-    toxic, clean = sample.filter("toxic = 1"), sample.filter("toxic = 0")
-    n_toxic = _counted(toxic, occurrences(None))
-    n_clean = _counted(clean, occurrences(set(n_toxic)), least=1)
-    precise = {
-        f: n / (n + n_clean.get(f, 0) + 1) for f, n in n_toxic.items() if n >= TOXIC_PER_CLEAN * n_clean.get(f, 0)
-    }
-    kept, missed = _cover(toxic, precise, n_clean, chars)
-    total = sample.count()
-    return ToxicityModel(chars, {f: precise[f] for f in kept}, min((missed + 0.5) / (total + 1), MOST_WITHOUT))
-
-
-def _cover(toxic: DataFrame, precise: dict[str, float], n_clean: dict[str, int], chars: CharModel) -> tuple[list[str], int]:
-    """Few precise features that explain the toxic documents, and how many stay unexplained.
-
-    Takes the feature that explains most of what is left, less twice the clean
-    documents that have it, again and again; among near equals the longest. Words that merely come with copies of one
-    toxic text explain nothing new and drop out.
-    """
-    names = set(precise)
+    return CharModel(counts, dict(pairs))
 
-    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_features(texts: DataFrame, chars: CharModel) -> DataFrame:
+    """``doc``, ``toxic`` and ``feature`` for every feature of the restored ``texts``."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(chars)
         for b in batches:
-            own = [sorted(features(restore(t or "")) & names) for t in b.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.list_(pa.string()))], ["found"])
+            found = [list(set(restore(t or "").split())) for t in b.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.list_(pa.string()))], ["doc", "toxic", "words"])
+
+    restored = texts.select("doc", "toxic", "text").mapInArrow(words, "doc long, toxic boolean, words array<string>")
+    return restored.select("doc", "toxic", F.explode(features(F.col("words"))).alias("feature"))
 
-    docs = [set(r["found"]) for r in toxic.select("text").mapInArrow(matches, "found array<string>").collect()]
-    kept = []
+
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn from all labelled documents.
+
+    ``labels`` has ``id_col`` and ``toxic`` (0 or 1; rows with null are left
+    out). Only texts and labels are used. If there are too few labels to tell
+    a toxic feature, no text is called toxic.
+    """
+    known = labels.select(F.col(id_col).alias("id"), (F.col("toxic") == 1).alias("toxic")).filter("id IS NOT NULL AND toxic IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    labelled = probably_among(texts, known, "id").join(known.hint("merge"), "id")  # labels may be too many to broadcast
+    labelled = stored(labelled.select(F.monotonically_increasing_id().alias("doc"), "toxic", "text"), "labelled_texts")
+    chars = _learn_chars(labelled)
+
+    counts = _with_features(labelled, chars).groupBy("feature").agg(F.count_if("toxic").alias("n"), F.count_if(~F.col("toxic")).alias("n_clean"))
+    precise = counts.filter((F.col("n") >= MIN_SUPPORT) & (F.col("n") >= TOXIC_PER_CLEAN * F.col("n_clean")))
+    weighted = precise.select("feature", "n_clean", (F.col("n") / (F.col("n") + F.col("n_clean") + 1)).alias("weight"))
+    toxic = labelled.filter("toxic")
+    found = _with_features(toxic, chars).join(stored(weighted, "toxic_features"), "feature")
+    weights, explained = _cover(stored(found.select("doc", "feature", "n_clean", "weight"), "toxic_matches"))
+    return ToxicityModel(chars, weights, min((toxic.count() - explained + 0.5) / (labelled.count() + 1), MOST_WITHOUT))
+
+
+def _cover(found: DataFrame) -> tuple[dict[str, float], int]:
+    """Few precise features that explain the toxic documents, with their weights, and how many documents they explain.
+
+    A feature ranks by the documents left that have it, less twice the clean
+    ones; among near equals (5%) the longest goes first. Each round takes every
+    feature that ranks first in all documents that have it, which is what taking
+    one at a time would come to. Words that merely come with copies of one toxic
+    text explain nothing new and drop out.
+    """
+    weights: dict[str, float] = {}
+    explained = 0
+    gain = F.col("n") - 2 * F.col("n_clean")
+    rank = F.struct(F.floor(F.log(gain) / -math.log(0.95)), F.length("feature"), "weight", "feature")
     while True:
-        left = Counter(f for d in docs for f in d)
-        left = {f: n - 2 * n_clean.get(f, 0) for f, n in left.items()}
-        most = max(left.values(), default=0)
-        if most < MIN_SUPPORT - 1:
-            return kept, len(docs)
-        best = max((f for f, n in left.items() if n >= 0.95 * most), key=lambda f: (len(f), precise[f], f))
-        kept.append(best)
-        docs = [d for d in docs if best not in d]
+        sizes = found.groupBy("feature").agg(F.count("*").alias("n"), F.first("n_clean").alias("n_clean"), F.first("weight").alias("weight"))
+        ranked = sizes.filter(gain >= MIN_SUPPORT - 1).select("feature", "n", rank.alias("rank"))
+        left = found.join(ranked, "feature")
+        best = left.groupBy("doc").agg(F.max("rank").alias("best"))
+        first = best.groupBy("best").agg(F.count("*").alias("docs")).select(F.col("best.feature").alias("feature"), F.col("best.weight").alias("weight"), "docs")
+        taken = first.join(ranked, "feature").filter("docs = n").select("feature", "weight", "n").collect()
+        if not taken:
+            return weights, explained
+        weights |= {r["feature"]: r["weight"] for r in taken}
+        explained += sum(r["n"] for r in taken)
+        done = found.filter(F.col("feature").isin([r["feature"] for r in taken])).select("doc")
+        found = stored(found.join(done, "doc", "left_anti"), "toxic_matches")
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

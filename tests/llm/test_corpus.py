@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentencepiece import SentencePieceProcessor
 
@@ -202,6 +203,18 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.drop_toxic(odd, model).count() == 3
 
 
+def test_toxicity_learns_from_every_label(spark):
+    """Made-up insults, each in five of 60,000 documents, so that no part of the labels shows them all."""
+    insults = [a + b for a in ("zorg", "blim", "quaf", "drub") for b in ("face", "head", "nose")]
+    rare = F.array(*map(F.lit, insults))[(F.col("doc_id") / 1000 % 12).cast("int")]
+    toxic = F.col("doc_id") % 1000 == 7
+    text = F.concat(F.lit("river stone walks "), F.when(toxic, rare).otherwise("under"))
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    model = toxicity.fit(docs, docs.select("doc_id", toxic.cast("int").alias("toxic")))
+    odd = spark.createDataFrame(list(enumerate([*insults, "river"])), "doc_id long, text string")
+    assert [r["score"] >= 0.5 for r in toxicity.score(odd, model).orderBy("doc_id").collect()] == [True] * 12 + [False]
+
+
 @pytest.mark.parametrize("toxic,clean", [(0, 0), (1, 1), (3, 2)])
 def test_too_few_labels_call_nothing_toxic(spark, toxic, clean):
     """Made-up documents that all share their words."""
