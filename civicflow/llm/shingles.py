@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import components
-from civicflow.llm.tables import stored
+from civicflow.llm.tables import probably_among, stored
 from civicflow.llm.words import Words, mix, words_of
 
 #: Distinct texts of a candidate group that one task compares with as many others.
@@ -113,4 +113,5 @@ def confirmed_links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, sh
         .join(texts.select(F.col("text_id").alias("id"), "copies"), "id")
         .select("id", "root", "block", "i", "j", "copies")
     )
-    return stored(_compare(docs.join(members, "id"), shingles, similarity), "near_links")
+    compared = probably_among(docs, groups, "id").join(members, "id")
+    return stored(_compare(compared, shingles, similarity), "near_links")

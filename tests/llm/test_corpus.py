@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from civicflow.llm import decontaminate, forest, lattice_lm, near_duplicates, repeats, shingles, toxicity
 from civicflow.llm.components import components
+from civicflow.llm.tables import probably_among
 from corpus_rows import no_docs, odd_docs
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -183,6 +184,14 @@ def test_language_model_counts_and_segmentations(docs, texts):
     assert model.spelled("ab") == pytest.approx(math.log(math.exp(-3) + math.exp(-2.5) + math.exp(-4.5) + math.exp(-10)))
 
 
+def test_texts_without_candidates_are_left_out_before_the_join(spark):
+    docs = spark.range(20_000).withColumn("text", F.lit("river stone"))
+    keys = spark.createDataFrame([(i,) for i in [*range(0, 20_000, 50), None, -1]], "id long")
+    found = [r["id"] for r in probably_among(docs, keys, "id").collect()]
+    assert set(found) >= set(range(0, 20_000, 50)) and len(found) == len(set(found)) < 500
+    assert probably_among(docs, keys.select(F.col("id").cast("string")), "id").count() == 20_000
+
+
 def test_toxicity_sees_through_disguises(spark):
     """Made-up insults in made-up prose; a fifth of the documents is held out."""
     rng = random.Random(8)
