@@ -12,12 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The same words as a regular expression for Spark's own functions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text that one group of documents holds, unless one text is longer.
 GROUP_BYTES = 1 << 20
+#: Bytes of text whose words are hashed at once, unless one word is longer.
+_STRETCH_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -30,7 +33,7 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2**64."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(max(n, 2 * GROUP_BYTES), base, np.uint64)
+            steps = np.full(max(n, 2 * _STRETCH_BYTES), base, np.uint64)
             steps[0] = 1
             _powers[i] = np.cumprod(steps)
     return _powers[0][:n], _powers[1][:n]
@@ -75,6 +78,21 @@ class Words:
         return at, mix((total[at + width] - total[at]) * inverse[at])
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words' bytes, found stretch by stretch, as sums over all ``data`` take many times its size."""
+    hashes = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + _STRETCH_BYTES)))
+        low = starts[a] - 1
+        part = data[low : ends[b - 1]]
+        power, inverse = _base_powers(len(part))
+        total = np.cumsum(_BYTE[part] * power)
+        hashes[a:b] = mix((total[ends[a:b] - 1 - low] - total[starts[a:b] - 1 - low]) * inverse[starts[a:b] - low])
+        a = b
+    return hashes
+
+
 def words_of(texts: list[bytes]) -> Words:
     """Find and hash the words of all ``texts``."""
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
@@ -83,9 +101,7 @@ def words_of(texts: list[bytes]) -> Words:
     space = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
-    power, inverse = _base_powers(len(data))
-    total = np.cumsum(_BYTE[data] * power)
-    hashes = mix((total[ends - 1] - total[starts - 1]) * inverse[starts])
+    hashes = _word_hashes(data, starts, ends)
     doc = np.searchsorted(bounds, starts, "right") - 1
     return Words(data, starts, ends, hashes, doc, bounds)
 
@@ -104,12 +120,16 @@ def doc_groups(
     Yields the rows and their texts as UTF-8; a null text is empty.
     """
     for batch in batches:
-        texts = [b"" if t is None else t.encode() for t in batch.column(batch.num_columns - 1).to_pylist()]
+        column = batch.column(batch.num_columns - 1)
         start = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > size:
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, length in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+            if held and held + length > size:
+                yield batch.slice(start, i - start), _utf8(column.slice(start, i - start))
                 start, held = i, 0
-            held += len(text) + 1
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+            held += length + 1
+        if start < batch.num_rows:
+            yield batch.slice(start), _utf8(column.slice(start))
+
+
+def _utf8(texts: pa.Array) -> list[bytes]:
+    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]

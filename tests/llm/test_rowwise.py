@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from civicflow.llm import quality_ledger, source_mix, token_prefixes, url_rules
 from civicflow.llm.queries import URL_RULES
+from civicflow.llm.words import words_of
 from corpus_rows import no_docs, odd_docs
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -185,3 +187,14 @@ def test_mix_takes_each_document_as_its_copies_say(spark, odd_docs, no_docs):
     odd = source_mix.document_copies(odd_docs, [5, 2, 1], 1.5)
     assert odd.count() == 8 and odd.filter("copies > 2").count() == 0
     assert source_mix.mix_sources(no_docs, [5], 1.5).count() == 0
+
+
+def test_finding_words_takes_little_memory():
+    """Four megabytes at once, with one word longer than the rest of its text."""
+    texts = [b"river stone walks under green light " * 100] * 1000 + [b"x" * 400_000 + b" river"]
+    tracemalloc.start()
+    found = words_of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(map(len, texts))
+    assert found.hashes[-1] == found.hashes[0] == words_of([b"river"]).hashes[0]
