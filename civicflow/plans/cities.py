@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators import cities
 from civicflow.operators.versions import latest_versions
+from civicflow.plans import delivery
 from civicflow.plans.common import DEFAULT, SECOND_CITY, Params, extract, output_dir
-from civicflow.plans.delivery import LATEST_REQUEST_VERSIONS_SQL
 from civicflow.sources.tables import read_table, table_replace
 
 _TRIMMED = "lower(trim({}, ' \t\n\x0b\f\r'))"
 _NUMBER = "CASE WHEN regexp_full_match({0}, '-?[0-9]+,[0-9]+') THEN CAST(replace({0}, ',', '.') AS DOUBLE) END"
 
-UNITE_CITIES_SQL = f"""WITH latest AS ({LATEST_REQUEST_VERSIONS_SQL}),
+UNITE_CITIES_SQL = f"""WITH latest AS ({delivery.LATEST_REQUEST_VERSIONS_SQL}),
 united AS (
     SELECT 'first' AS city, unique_key, created_date, closed_date, {_TRIMMED.format('complaint_type')} AS complaint_type, descriptor,
            borough, incident_zip, bbl, open_data_channel_type, latitude, longitude
