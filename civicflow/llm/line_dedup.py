@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.tables import stored, whole_row
+from civicflow.llm.tables import joined_where_found, probably_among, stored, whole_row
 
 WINDOW_LINES = 3
 
@@ -34,9 +34,16 @@ def _line_windows(lines: Column) -> Column:
     )
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """All windows of ``docs`` (``id``, ``text``): the ``id``, two hashes of the lines, and their positions ``at``."""
-    return docs.select("id", F.explode(_line_windows(F.split("text", "\n"))).alias("w")).select("id", "w.*")
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Windows of ``docs`` (``id``, ``text``) that occur more than once, and a few others.
+
+    Each has the ``id``, two hashes of the lines, and their positions ``at``. To
+    find them, only one hash of every window is shuffled.
+    """
+    windows = docs.select("id", F.explode(_line_windows(F.split("text", "\n"))).alias("w")).select("id", "w.*")
+    windows = stored(windows, "line_windows")
+    repeated = windows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    return stored(probably_among(windows, repeated, "key"), "repeated_windows")
 
 
 def repeated_lines(windows: DataFrame) -> DataFrame:
@@ -76,12 +83,11 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     own_id = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     docs = df.select(own_id.alias("id"), F.col(text_col).alias("text"), whole_row(df, text_col).alias("row"))
-    windows = line_windows(docs)
+    windows = repeated_windows(docs)
     if spared is not None:
-        windows = stored(windows, "line_windows")
         lengths = docs.select("id", F.size(F.split("text", "\n")).alias("n"))
         copies = repeated_lines(windows).join(lengths, "id").filter(F.size("lines") >= spared * F.col("n"))
         windows = windows.join(stored(copies.select("id").distinct(), "mostly_copied"), "id", "left_anti")
-    joined = docs.join(repeated_lines(windows), "id", "left")
+    joined = joined_where_found(docs, stored(repeated_lines(windows), "repeated_lines"), "id")
     text = without_lines(F.col("text"), F.col("lines"))
     return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in df.columns])

@@ -37,17 +37,34 @@ def slot_bits(df: DataFrame, text_col: str = "text") -> int:
     return max(1, (size // SLOT_BYTES).bit_length())
 
 
-def probably_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is among those of ``keys``, and a few others.
+def _marked(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``df`` with ``_found``, which is false only where ``key`` isn't among those of ``keys``.
 
-    Hashes of the keys mark bits in a table of bounded size, small enough to
-    broadcast. A join with ``keys`` afterwards then shuffles few rows in vain,
-    which counts where rows hold long texts.
+    Hashes of the keys mark bits in a table of bounded size, small enough to broadcast.
     """
-    if df.schema[key].dataType != keys.schema[key].dataType:
-        return df  # a join may match values that hash differently
+    if df.schema[key].dataType.simpleString() != keys.schema[key].dataType.simpleString():
+        return df.withColumn("_found", F.lit(True))  # a join may match values that hash differently
     slot = F.pmod(F.xxhash64(key), F.lit(_KEY_BITS))
     marks = keys.select(F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int").alias("bit"))
     marks = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("_bits"))
-    joined = df.withColumn("_word", F.shiftright(slot, 6)).join(F.broadcast(marks), "_word")
-    return joined.filter(F.getbit("_bits", slot % 64) == 1).select(*df.columns)
+    joined = df.withColumn("_word", F.shiftright(slot, 6)).join(F.broadcast(marks), "_word", "left")
+    return joined.withColumn("_found", F.coalesce(F.getbit("_bits", slot % 64) == 1, F.lit(False)))
+
+
+def probably_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among those of ``keys``, and a few others.
+
+    A join with ``keys`` afterwards then shuffles few rows in vain, which counts
+    where rows hold long texts.
+    """
+    return _marked(df, keys, key).filter("_found").select(*df.columns)
+
+
+def joined_where_found(df: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """``df`` left joined with ``found``, which has rows for some of the keys only.
+
+    Rows that find nothing stay in their partition, but for a few, so their texts
+    are not shuffled. Both tables are read more than once and should be stored.
+    """
+    others = _marked(df, found, key).filter("NOT _found").select(*df.columns)
+    return probably_among(df, found, key).join(found, key, "left").unionByName(others, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm import decontaminate, line_dedup, near_duplicates, source_mix, toxicity
 from civicflow.llm.queries import MIX_SHARE, SOURCE_WEIGHTS
-from civicflow.llm.tables import stored
+from civicflow.llm.tables import joined_where_found, stored
 from civicflow.sources.tables import read_table
 
 #: Share of repeated lines from which a document counts as a copy as a whole.
@@ -37,15 +37,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class, now without any passage that an earlier one has.
 
-    What stays and what is cut is found from ids and hashes, so that the texts
-    themselves are joined with it once.
+    What goes and what is cut is found from ids and hashes. Only texts that this
+    concerns are joined with it.
     """
     rows = near_duplicates.numbered(docs)
     kept = near_duplicates.first_of_each(rows)
     texts = rows.select(F.struct("row.doc_id", "number").alias("id"), F.col("row.text").alias("text"))
-    windows = line_dedup.line_windows(texts).join(kept.select(F.col("number").alias("kept")), F.col("id.number") == F.col("kept"), "left_semi")
-    cuts = line_dedup.repeated_lines(stored(windows, "line_windows")).select("id.number", "lines")
-    judged = rows.join(stored(kept.join(cuts, "number", "left"), "cuts"), "number")
+    windows = line_dedup.repeated_windows(texts).join(kept.select(F.col("number").alias("kept")), F.col("id.number") == F.col("kept"), "left_semi")
+    cuts = line_dedup.repeated_lines(stored(windows, "kept_windows")).select("id.number", "lines")
+    gone = rows.select("number", F.lit(True).alias("gone")).join(kept, "number", "left_anti")
+    changes = stored(gone.unionByName(cuts, allowMissingColumns=True), "changes")
+    judged = joined_where_found(rows, changes, "number").filter("gone IS NULL")
     text = line_dedup.without_lines(F.col("row.text"), F.col("lines"))
     return _measured(judged.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from civicflow.llm import decontaminate, forest, lattice_lm, near_duplicates, repeats, shingles, toxicity
 from civicflow.llm.components import components
-from civicflow.llm.tables import probably_among
+from civicflow.llm.tables import joined_where_found, probably_among
 from corpus_rows import no_docs, odd_docs
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -192,6 +192,15 @@ def test_texts_without_candidates_are_left_out_before_the_join(spark):
     assert probably_among(docs, keys.select(F.col("id").cast("string")), "id").count() == 20_000
 
 
+def test_rows_that_find_nothing_are_joined_too(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [None, *range(50), 7]], "id long, text string")
+    found = spark.createDataFrame([(7, "x"), (9, None), (99, "y"), (None, "z")], "id long, more string")
+    for keys in (found, found.withColumn("id", F.col("id").cast("int")), found.limit(0)):
+        got, expected = joined_where_found(docs, keys, "id"), docs.join(keys, "id", "left")
+        assert got.columns == expected.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_toxicity_sees_through_disguises(spark):
     """Made-up insults in made-up prose; a fifth of the documents is held out."""
     rng = random.Random(8)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from civicflow.llm.line_dedup import drop_repeated_lines
 from corpus_rows import no_docs, odd_docs
 
@@ -59,3 +61,18 @@ def test_copies_as_a_whole_can_be_spared(spark):
     df = spark.createDataFrame([(i, "\n".join(t)) for i, t in docs.items()], "doc_id long, text string")
     got = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_lines(df, spared=0.5).collect()}
     assert got == {1: docs[1], 2: docs[2], 3: docs[3][3:], 4: docs[4][:9]}
+
+
+def test_texts_that_keep_all_lines_are_not_shuffled(spark):
+    own = [F.concat(F.lit(f"line {i} of "), F.col("doc_id").cast("string")) for i in range(3)]
+    copied = F.when(F.col("doc_id") % 10 == 0, "a\nb\nc")
+    docs = spark.range(0, 200, 1, 4).toDF("doc_id").withColumn("text", F.concat_ws("\n", *own, copied))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = drop_repeated_lines(docs).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r["doc_id"] for r in got) == list(range(200))
+    assert [r["doc_id"] for r in got if "a\nb\nc" in r["text"]] == [0]
+    placed = {(r["doc_id"] // 50, r["part"]) for r in got if r["doc_id"] % 10}
+    assert len(placed) == len({part for _, part in placed}) == 4
