@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.llm.tables import probably_among, stored, whole_row
+from civicflow.llm.tables import probably_among, stored
+from civicflow.llm.words import doc_groups
 
 #: Letters that a symbol or digit may stand for.
 LOOKALIKES = {
@@ -49,6 +50,8 @@ _BEFORE = (_PUNCTUATION, _PUNCTUATION + "".join(LOOKALIKES))
 _AFTER = (_PUNCTUATION, _PUNCTUATION + "!|+", _PUNCTUATION + "!|+$@", _PUNCTUATION + "".join(LOOKALIKES))
 _OTHER = re.compile(r"[\W\d_]+")
 _CACHED_TOKENS = 200_000
+#: Different words that a task counts before it hands them on.
+_COUNTED_WORDS = 100_000
 
 
 @dataclass
@@ -170,9 +173,14 @@ def _learn_chars(texts: DataFrame) -> CharModel:
     """The character model of all words of ``texts``; a word counts by the logarithm of the texts that have it."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
         for b in batches:
-            found = Counter(w for t in b.column(0).to_pylist() for w in set(_OTHER.sub(" ", (t or "").lower()).split()))
-            yield _pairs(found)
+            for t in b.column(0):
+                found.update(set(_OTHER.sub(" ", (t.as_py() or "").lower()).split()))
+                if len(found) >= _COUNTED_WORDS:
+                    yield _pairs(found)
+                    found.clear()
+        yield _pairs(found)
 
     def trios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -192,16 +200,21 @@ def _learn_chars(texts: DataFrame) -> CharModel:
     return CharModel(counts, dict(pairs))
 
 
-def _with_features(texts: DataFrame, chars: CharModel) -> DataFrame:
-    """``doc``, ``toxic`` and ``feature`` for every feature of the restored ``texts``."""
+def restored_words(batches: Iterator[pa.RecordBatch], chars: CharModel) -> Iterator[pa.RecordBatch]:
+    """``doc``, ``toxic`` and the different ``words`` of each restored text, the third column of ``batches``.
+
+    Words take many times the space of their text, so a few texts at a time are handed on.
+    """
+    restore = Restorer(chars)
+    for b, texts in doc_groups(batches):
+        words = pa.array([list(set(restore(t.decode()).split())) for t in texts], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), words], ["doc", "toxic", "words"])
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(chars)
-        for b in batches:
-            found = [list(set(restore(t or "").split())) for t in b.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.list_(pa.string()))], ["doc", "toxic", "words"])
 
-    restored = texts.select("doc", "toxic", "text").mapInArrow(words, "doc long, toxic boolean, words array<string>")
+def _with_features(texts: DataFrame, chars: CharModel) -> DataFrame:
+    """``doc``, ``toxic`` and ``feature`` for every feature of the restored ``texts``."""
+    words = "doc long, toxic boolean, words array<string>"
+    restored = texts.select("doc", "toxic", "text").mapInArrow(lambda batches: restored_words(batches, chars), words)
     return restored.select("doc", "toxic", F.explode(features(F.col("words"))).alias("feature"))
 
 
@@ -255,6 +268,25 @@ def _cover(found: DataFrame) -> tuple[dict[str, float], int]:
         found = stored(found.join(done, "doc", "left_anti"), "toxic_matches")
 
 
+class Scorer:
+    """The chance that a text is toxic, from 0 to 1."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+        self.restore = Restorer(model.chars)
+        self.search = ahocorasick.Automaton()
+        for feature, weight in model.weights.items():
+            self.search.add_word(feature, (feature, weight))
+        self.search.make_automaton()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        return pa.array((self.chance(t.as_py() or "") for t in texts), pa.float64())
+
+    def chance(self, text: str) -> float:
+        found = dict(hit for _, hit in self.search.iter(self.restore(text))) if self.model.weights else {}
+        return 1 - (1 - self.model.base) * math.prod(1 - p for p in found.values())
+
+
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``score`` from 0 to 1 for every row: the chance that the text is toxic.
 
@@ -263,23 +295,18 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(model.chars)
-        search = ahocorasick.Automaton()
-        for feature, weight in model.weights.items():
-            search.add_word(feature, (feature, weight))
-        search.make_automaton()
+        scores = Scorer(model)
         for batch in batches:
-            scores = []
-            for text in batch.column(1).to_pylist():
-                found = dict(hit for _, hit in search.iter(restore(text or ""))) if model.weights else {}
-                scores.append(1 - (1 - model.base) * math.prod(1 - p for p in found.values()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores(batch.column(1))], schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more; null and empty texts stay."""
-    row = whole_row(docs)
-    scored = score(docs.select(row.alias("row"), F.col(text_col).alias("text")), model, "row")
-    return scored.filter(F.col("score") < threshold).select(*[F.col("row")[c].alias(c) for c in docs.columns])
+
+    @F.arrow_udf("double")
+    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(Scorer(model), batches)
+
+    return docs.filter(chance(text_col) < threshold)

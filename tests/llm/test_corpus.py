@@ -6,8 +6,11 @@ import itertools
 import math
 import os
 import random
+import string
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +244,22 @@ def test_too_few_labels_call_nothing_toxic(spark, toxic, clean):
     assert toxicity.drop_toxic(docs, toxicity.fit(docs, labels)).count() == 10
 
 
+def test_restoring_words_takes_no_more_memory_for_more_texts():
+    """Made-up texts of many different words, all in one batch."""
+    rng = random.Random(10)
+    texts = [" ".join("".join(rng.sample(string.ascii_lowercase, 8)) for _ in range(3000)) for _ in range(120)]
+
+    def peak(n: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"doc": range(n), "toxic": [False] * n, "text": texts[:n]})
+        tracemalloc.start()
+        assert sum(b.num_rows for b in toxicity.restored_words(iter([batch]), toxicity.CharModel({}, {}))) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(120) < 1.5 * peak(40)
+
+
 def test_toxicity_reads_look_alikes_at_any_place(spark):
     """Made-up prose and mild insults, plain in the labelled documents and disguised afterwards."""
     rng = random.Random(9)
